@@ -9,6 +9,7 @@ import tempfile
 import time
 
 import duckdb
+import pandas as pd
 import pytest
 
 os.environ["TZ"] = "UTC"
@@ -39,6 +40,7 @@ def spark():
                .appName("tradeflow-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", ckpt)
                .config("spark.driver.memory", "4g")
@@ -50,18 +52,18 @@ def spark():
 
 
 def duck(sql: str, folder: str):
-    """Run DuckDB SQL over the project tables of ``folder``; returns a pandas frame."""
+    """Run DuckDB SQL over the project tables of ``folder``; returns a list of row tuples."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in PROJECT_TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    return con.execute(sql).fetchall()
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
@@ -78,10 +80,10 @@ def _norm(v):
 
 def rows_of(frame) -> list[tuple]:
     """Rows of a Spark DataFrame or pandas frame as normalized tuples."""
-    if hasattr(frame, "toPandas") and not hasattr(frame, "iloc"):
-        data = [tuple(r) for r in frame.collect()]
+    if isinstance(frame, list):
+        data = [tuple(r) for r in frame]
     else:
-        data = [tuple(r) for r in frame.astype(object).itertuples(index=False, name=None)]
+        data = [tuple(r) for r in frame.collect()]
     return [tuple(_norm(v) for v in r) for r in data]
 
 

@@ -86,7 +86,7 @@ def _fields(text: Column):
 def _wall_micros(parts, extra_us: Column) -> Column:
     """Micros since the epoch of a UTC wall-clock time, or null if impossible."""
     y, mo, d, h, mi, s = (p.cast("int") for p in parts)
-    day = F.try_to_date(F.concat_ws("-", parts[0], parts[1], parts[2]), F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(F.concat_ws("-", parts[0], parts[1], parts[2]), "yyyy-MM-dd")
     ok = (h < 24) & (mi < 60) & (s < 60) & day.isNotNull()
     us = (F.unix_date(day).cast("bigint") * F.lit(US_PER_DAY)
           + h.cast("bigint") * F.lit(US_PER_HOUR)
