@@ -35,7 +35,7 @@ STAGED_SCHEMA = T.StructType(TRADE_SCHEMA.fields + [T.StructField("time", T.Time
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 # Options shared by the writer and the reader so that a round trip is exact:
-# RFC 4180 quote doubling, UTC timestamps with six fraction digits.
+# RFC 4180 quote doubling, UTC timestamps with six fraction digits, spaces kept.
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -43,6 +43,8 @@ _CSV_OPTIONS = {
     "timestampFormat": CSV_TIMESTAMP_FORMAT,
     "timestampNTZFormat": CSV_TIMESTAMP_FORMAT,
     "timeZone": "UTC",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
