@@ -91,10 +91,16 @@ def read_tiered(spark: SparkSession, uri: str, data_keys: Sequence[tuple[str, st
     ``data_keys`` are key columns kept inside the files, ``partition_keys`` the
     ones that became folders, each as (name, type).
     """
+    return csvio.read_csv(spark, uri, read_tiered_schema(partition_keys, data_keys))
+
+
+def read_tiered_schema(partition_keys: Sequence[tuple[str, str]] = (("tier", "int"),),
+                       data_keys: Sequence[tuple[str, str]] = ()) -> T.StructType:
+    """Schema of written tiered output: key columns in the files, result columns, then partition folders."""
     fields = [T.StructField(n, _KEY_TYPES[t]) for n, t in data_keys]
     fields = [f for f in fields if f.name != "tier"] + _result_fields()
     fields += [T.StructField(n, _KEY_TYPES[t]) for n, t in partition_keys]
-    return csvio.read_csv(spark, uri, T.StructType(fields))
+    return T.StructType(fields)
 
 
 def run_tiered_cvd(trades: DataFrame, output_uri: str, rules: TierRules = AS_WRITTEN) -> DataFrame:
