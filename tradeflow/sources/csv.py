@@ -89,10 +89,17 @@ def write_csv(df: DataFrame, uri: str, partition_by: Sequence[str] = (), sort_by
     writer.csv(uri)
 
 
+# The writer renders null as an unquoted empty field and an empty string as "".
+# The reader maps unquoted empty fields to this marker, which it then reads as
+# null, so that "" comes back as an empty string rather than as null.
+_READ_NULL_MARKER = "\u0000"
+
+
 def read_csv(spark: SparkSession, uri: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by :func:`write_csv` back under a declared schema.
 
     Partition folders are recognised; their columns take the types in ``schema``.
+    Nulls and empty strings are told apart.
     """
     return (spark.read.options(**_CSV_OPTIONS).option("multiLine", "true")
-            .schema(schema).csv(uri))
+            .option("nullValue", _READ_NULL_MARKER).schema(schema).csv(uri))
