@@ -23,10 +23,23 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     their codec; a gzip file is one split.  A leading UTF-8 byte-order mark is
     removed by the text reader.
     """
-    raw = (spark.read.option("lineSep", "\n").text(list(paths) if not isinstance(paths, str) else paths)
-           .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_key"),
-                   F.col("_metadata.file_block_start").alias("__split"),
-                   F.monotonically_increasing_id().alias("__pos")))
+    text = spark.read.option("lineSep", "\n").text(list(paths) if not isinstance(paths, str) else paths)
+    return number_lines(with_split(text))
+
+
+def with_split(text: DataFrame) -> DataFrame:
+    """Text-source rows as (line, file_key, __split): the line, its file and its split's offset."""
+    return text.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_key"),
+                       F.col("_metadata.file_block_start").alias("__split"))
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Number the lines of each file, given rows in file order within each split.
+
+    Must be applied directly on a text scan (a batch read, or one micro-batch
+    of a text stream), where rows of a split keep their order in the task.
+    """
+    raw = raw.withColumn("__pos", F.monotonically_increasing_id())
     w = Window.partitionBy("file_key", "__split").orderBy("__pos")
     local = raw.withColumn("__local", F.row_number().over(w))
     splits = raw.groupBy("file_key", "__split").agg(F.count(F.lit(1)).alias("__n"))
