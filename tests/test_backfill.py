@@ -4,22 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck, rows_of, tables_dir
-from tradeflow.plans import backfill, incremental, manifest, ticks
+from tradeflow.plans import backfill, cvd, incremental, manifest, ticks
 from tradeflow.sources.tables import run_dir, table
 
 
-def _per_file_sql():
-    from tradeflow.plans.cvd import _tiered_sql
-    sql = _tiered_sql("market_trades", "0", "volume > 10", "CASE WHEN side_sum < -1 THEN -1 ELSE side_sum END")
-    sql = sql.replace('SELECT "timestamp" -', 'SELECT source_file, "timestamp" -').replace("GROUP BY 1", "GROUP BY 1, 2")
-    sql = sql.replace("PARTITION BY tier", "PARTITION BY source_file, tier")
-    return sql.replace("SELECT CAST(tier AS INTEGER)", "SELECT source_file, CAST(tier AS INTEGER)")
-
-
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_backfill_matches_sql(spark, folder):
     d = tables_dir(folder)
-    assert_same_rows(backfill.backfill_cvd_job(spark, d), duck(_per_file_sql(), d), key_len=3)
+    assert_same_rows(backfill.backfill_cvd_job(spark, d), duck(cvd.BACKFILL_CVD_SQL, d), key_len=3)
 
 
 def test_resume_skips_done_files_and_logs_attempts(spark):

@@ -51,7 +51,8 @@ def reason(c):
 
 
 def lines_of(folder):
-    return pq.read_table(f"{tables_dir(folder)}/trade_csv_lines.parquet").to_pylist()
+    rows = pq.read_table(f"{tables_dir(folder)}/trade_csv_lines.parquet").to_pylist()
+    return list({(r["file_key"], r["line_no"]): r for r in rows}.values())
 
 
 def expected_parse(rows):

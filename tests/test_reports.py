@@ -46,3 +46,21 @@ def test_report_matches_sql(spark, name, folder):
 def test_join_tick_metrics_equals_tick_bars(spark, folder):
     d = tables_dir(folder)
     assert_same_rows(ticks.join_tick_metrics_job(spark, d), ticks.tick_bars_job(spark, d))
+
+
+MORE = {
+    "tick_bars": (ticks.tick_bars_job, ticks.TICK_BARS_SQL, 1),
+    "symbol_tick_bars": (ticks.symbol_tick_bars_job, ticks.SYMBOL_TICK_BARS_SQL, 3),
+    "minute_bars": (ticks.minute_bars_job, ticks.MINUTE_BARS_SQL, 3),
+    "tiered_cvd_by_symbol": (cvd.tiered_cvd_by_symbol_job, cvd.TIERED_CVD_BY_SYMBOL_SQL, 4),
+    "daily_tiered_cvd": (cvd.daily_tiered_cvd_job, cvd.DAILY_TIERED_CVD_SQL, 3),
+    "tiered_cvd_deduplicated": (dedupe.tiered_cvd_deduplicated_job, dedupe.TIERED_CVD_DEDUPLICATED_SQL, 2),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(MORE))
+def test_tick_and_tier_variants_match_sql(spark, name, folder):
+    job, sql, key = MORE[name]
+    d = tables_dir(folder)
+    assert_same_rows(job(spark, d), duck(sql, d), key_len=key)

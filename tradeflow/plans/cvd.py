@@ -161,19 +161,30 @@ def daily_tiered_cvd_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return back.select("trade_date", *RESULT_COLUMNS)
 
 
-def _tiered_sql(trades: str, non_buy: str, tier4: str, direction: str, extra_where: str = "") -> str:
+def tiered_sql(source: str = "market_trades", keys: Sequence[str] = (), signed: bool = False,
+               where: str = "", daily: bool = False) -> str:
+    """Reference SQL (DuckDB) for the tiered CVD: plain windows over the whole series.
+
+    ``keys`` are extra series columns of ``source``; ``daily`` restarts every
+    UTC day of the tick; ``signed`` selects the conventional preset.
+    """
+    k = "".join(f"{c}, " for c in keys)
+    non_buy, tier4 = ("-1", "volume >= 10") if signed else ("0", "volume > 10")
+    direction = ("CASE WHEN side_sum < -1 THEN -1 WHEN side_sum > 1 THEN 1 ELSE side_sum END" if signed
+                 else "CASE WHEN side_sum < -1 THEN -1 ELSE side_sum END")
+    day = "CAST(make_timestamp(tick_us) AS DATE) AS trade_date, " if daily else ""
+    part = k + ("trade_date, " if daily else "")
+    groups = ", ".join(str(i + 1) for i in range(len(keys) + 1))
     return f"""
 WITH ticks AS (
-  SELECT "timestamp" - ((("timestamp" % 1000) + 1000) % 1000) AS tick_us,
-         sum(amount) AS volume,
-         avg(price) AS mean_price,
-         sum(price * amount) AS notional,
+  SELECT {k}"timestamp" - ((("timestamp" % 1000) + 1000) % 1000) AS tick_us,
+         sum(amount) AS volume, avg(price) AS mean_price, sum(price * amount) AS notional,
          CAST(sum(CASE WHEN side = 'buy' THEN 1 ELSE {non_buy} END) AS BIGINT) AS side_sum
-  FROM {trades}
-  WHERE "timestamp" IS NOT NULL {extra_where}
-  GROUP BY 1
+  FROM {source} AS src
+  WHERE "timestamp" IS NOT NULL {where}
+  GROUP BY {groups}
 ), tiered AS (
-  SELECT *,
+  SELECT {day}*,
          CASE WHEN volume < 1 THEN 1 WHEN volume >= 1 AND volume < 5 THEN 2
               WHEN volume >= 5 AND volume < 10 THEN 3 WHEN {tier4} THEN 4 END AS tier,
          CAST({direction} AS BIGINT) AS direction
@@ -183,22 +194,22 @@ WITH ticks AS (
          sum(volume) OVER w AS cum_volume,
          sum(direction * volume) OVER w AS cvd
   FROM tiered WHERE tier IS NOT NULL
-  WINDOW w AS (PARTITION BY tier ORDER BY tick_us RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+  WINDOW w AS (PARTITION BY {part}tier ORDER BY tick_us RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 )
-SELECT CAST(tier AS INTEGER) AS tier, make_timestamp(tick_us) AS tick_time, volume, mean_price, notional,
+SELECT {part}CAST(tier AS INTEGER) AS tier, make_timestamp(tick_us) AS tick_time, volume, mean_price, notional,
        side_sum, cum_volume, direction, delta, cvd,
        CASE WHEN min(cvd) OVER t < max(cvd) OVER t
             THEN (cvd - avg(cvd) OVER t) / stddev_samp(cvd) OVER t END AS cvd_z
 FROM series
-WINDOW t AS (PARTITION BY tier)
+WINDOW t AS (PARTITION BY {part}tier)
 """
 
 
-# Reference SQL (DuckDB) for the pooled tiered CVD under each preset.
-TIERED_CVD_SQL = _tiered_sql("market_trades", "0", "volume > 10", "CASE WHEN side_sum < -1 THEN -1 ELSE side_sum END")
-TIERED_CVD_SIGNED_SQL = _tiered_sql(
-    "market_trades", "-1", "volume >= 10",
-    "CASE WHEN side_sum < -1 THEN -1 WHEN side_sum > 1 THEN 1 ELSE side_sum END")
-TIERED_CVD_PERPETUALS_SQL = _tiered_sql(
-    "market_trades", "0", "volume > 10", "CASE WHEN side_sum < -1 THEN -1 ELSE side_sum END",
-    "AND source_file IN (SELECT file_key FROM trade_files WHERE market = 'PERPETUALS')")
+# Reference SQL (DuckDB) for the tiered CVD variants.
+TIERED_CVD_SQL = tiered_sql()
+TIERED_CVD_SIGNED_SQL = tiered_sql(signed=True)
+TIERED_CVD_PERPETUALS_SQL = tiered_sql(
+    where="AND source_file IN (SELECT file_key FROM trade_files WHERE market = 'PERPETUALS')")
+TIERED_CVD_BY_SYMBOL_SQL = tiered_sql(keys=["exchange", "symbol"])
+DAILY_TIERED_CVD_SQL = tiered_sql(daily=True)
+BACKFILL_CVD_SQL = tiered_sql(keys=["source_file"])

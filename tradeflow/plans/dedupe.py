@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.plans.cvd import RESULT_COLUMNS, tiered_cvd
+from tradeflow.plans.cvd import RESULT_COLUMNS, tiered_cvd, tiered_sql
 from tradeflow.plans.reports import TRADE_COLUMNS
 from tradeflow.sources.tables import run_dir, table
 
@@ -65,3 +65,5 @@ WITH k AS (
 )
 SELECT exchange, symbol, "timestamp", local_timestamp, id, side, price, amount, source_file FROM k WHERE rk = 1
 """
+
+TIERED_CVD_DEDUPLICATED_SQL = tiered_sql(source="(" + DEDUPE_TRADES_SQL + ")")

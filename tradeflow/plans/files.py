@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.functions.csvlines import clean_line, is_data
+from tradeflow.plans.ingest import line_table
 from tradeflow.sources.tables import table
 
 LISTING_COLUMNS = ["file_key", "exchange", "market", "trade_date", "chunk", "listed_at", "size_bytes", "etag"]
@@ -38,8 +39,8 @@ def trade_file_coverage(files: DataFrame, trades: DataFrame, lines: DataFrame, s
 
 
 def trade_file_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trade_file_coverage(*(table(spark, tables_dir, n)
-                                 for n in ["trade_files", "market_trades", "trade_csv_lines", "staged_trades"]))
+    return trade_file_coverage(table(spark, tables_dir, "trade_files"), table(spark, tables_dir, "market_trades"),
+                               line_table(spark, tables_dir), table(spark, tables_dir, "staged_trades"))
 
 
 TRADE_FILE_COVERAGE_SQL = """
@@ -50,7 +51,7 @@ WITH l AS (
   SELECT file_key, sum(n) AS trade_rows FROM (
     SELECT source_file AS file_key, count(*) AS n FROM market_trades GROUP BY 1
     UNION ALL
-    SELECT file_key, count(*) FROM trade_csv_lines
+    SELECT file_key, count(*) FROM (SELECT DISTINCT file_key, line_no, line FROM trade_csv_lines)
     WHERE regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{FEFF}', '') NOT IN
           ('', 'exchange,symbol,timestamp,local_timestamp,id,side,price,amount') GROUP BY 1
     UNION ALL

@@ -37,6 +37,11 @@ QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
+def line_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw-lines table with copies of a (file_key, line_no) row kept once."""
+    return table(spark, tables_dir, "trade_csv_lines").dropDuplicates(["file_key", "line_no"])
+
+
 def _classified(lines: DataFrame) -> DataFrame:
     return lines.withColumn("__clean", cl.clean_line("line"))
 
@@ -69,7 +74,7 @@ def ingest_trades(lines: DataFrame, uri: str) -> DataFrame:
 
 
 def ingest_trades_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest_trades(table(spark, tables_dir, "trade_csv_lines"), run_dir(spark, "ingest_trades"))
+    return ingest_trades(line_table(spark, tables_dir), run_dir(spark, "ingest_trades"))
 
 
 def line_reasons(lines: DataFrame) -> DataFrame:
@@ -106,7 +111,7 @@ def validate_trade_files(lines: DataFrame, uri: str) -> DataFrame:
 
 
 def validate_trade_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validate_trade_files(table(spark, tables_dir, "trade_csv_lines"), run_dir(spark, "validate_trade_files"))
+    return validate_trade_files(line_table(spark, tables_dir), run_dir(spark, "validate_trade_files"))
 
 
 def quarantine_summary(lines: DataFrame) -> DataFrame:
@@ -116,7 +121,7 @@ def quarantine_summary(lines: DataFrame) -> DataFrame:
 
 
 def quarantine_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quarantine_summary(table(spark, tables_dir, "trade_csv_lines"))
+    return quarantine_summary(line_table(spark, tables_dir))
 
 
 def raw_file_profile(lines: DataFrame) -> DataFrame:
@@ -137,7 +142,7 @@ def raw_file_profile(lines: DataFrame) -> DataFrame:
 
 
 def raw_file_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return raw_file_profile(table(spark, tables_dir, "trade_csv_lines"))
+    return raw_file_profile(line_table(spark, tables_dir))
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
@@ -168,4 +173,4 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
 
 def scan_csv_inferred_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return infer_column_types(table(spark, tables_dir, "trade_csv_lines"))
+    return infer_column_types(line_table(spark, tables_dir))

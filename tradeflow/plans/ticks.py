@@ -115,3 +115,30 @@ def minute_bars(trades: DataFrame) -> DataFrame:
 
 def minute_bars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return minute_bars(table(spark, tables_dir, "market_trades"))
+
+
+# Reference SQL (DuckDB) for the tick and bar tables.
+TICK_BARS_SQL = """
+SELECT make_timestamp("timestamp" - ((("timestamp" % 1000) + 1000) % 1000)) AS tick_time, sum(amount) AS volume,
+       avg(price) AS mean_price, sum(price * amount) AS notional,
+       CAST(count(*) FILTER (WHERE side = 'buy') AS BIGINT) AS side_sum
+FROM market_trades WHERE "timestamp" IS NOT NULL GROUP BY 1
+"""
+
+SYMBOL_TICK_BARS_SQL = """
+SELECT exchange, symbol, make_timestamp("timestamp" - ((("timestamp" % 1000) + 1000) % 1000)) AS tick_time,
+       count(*) AS trade_count, sum(amount) AS volume, sum(price * amount) AS notional, avg(price) AS mean_price,
+       CASE WHEN sum(amount) FILTER (WHERE price IS NOT NULL) <> 0
+            THEN sum(price * amount) / sum(amount) FILTER (WHERE price IS NOT NULL) END AS vwap,
+       count(*) FILTER (WHERE side = 'buy') AS buy_count, count(*) FILTER (WHERE side = 'sell') AS sell_count
+FROM market_trades WHERE "timestamp" IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+MINUTE_BARS_SQL = """
+SELECT exchange, symbol, make_timestamp("timestamp" - ((("timestamp" % 60000000) + 60000000) % 60000000))
+         AS minute_start,
+       count(*) AS trade_count, sum(amount) AS volume, sum(price * amount) AS notional, max(price) AS high_price,
+       min(price) AS low_price, coalesce(sum(amount) FILTER (WHERE side = 'buy'), 0) AS buy_volume,
+       coalesce(sum(amount) FILTER (WHERE side = 'sell'), 0) AS sell_volume
+FROM market_trades WHERE "timestamp" IS NOT NULL GROUP BY 1, 2, 3
+"""
