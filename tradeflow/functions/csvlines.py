@@ -57,48 +57,45 @@ def split_fields(clean) -> Column:
     return F.split(_col(clean), ",", -1)
 
 
-def _unquoted(fields: Column, i: int) -> Column:
-    f = F.try_element_at(fields, F.lit(i + 1))
-    inner = F.regexp_extract(f, r'^"(.*)"$', 1)
-    return F.when(f.rlike(r'^".*"$'), inner).otherwise(f)
+def field_values(clean) -> Column:
+    """The fields of a line as an array: wrapping double quotes removed, empty fields null."""
+    def one(f):
+        u = F.when(f.rlike(r'^".*"$'), F.regexp_extract(f, r'^"(.*)"$', 1)).otherwise(f)
+        return F.when(u != "", u)
+    return F.transform(split_fields(clean), one)
 
 
 def is_quoted(fields: Column) -> Column:
-    """Any field of the line is wrapped in double quotes."""
+    """Any field of the split line is wrapped in double quotes."""
     return F.exists(fields, lambda f: f.rlike(r'^".*"$'))
 
 
-def unquoted_fields(clean) -> list[Column]:
-    """The eight fields of a data line, quotes removed, empty fields as null."""
-    fields = split_fields(clean)
-    out = []
-    for i in range(FIELD_COUNT):
-        v = _unquoted(fields, i)
-        out.append(F.when(v != "", v))
-    return out
+def values_at(values) -> list[Column]:
+    """The eight values of a :func:`field_values` array (null beyond its end)."""
+    values = _col(values)
+    return [F.try_element_at(values, F.lit(i + 1)) for i in range(FIELD_COUNT)]
 
 
-def line_reason(clean) -> Column:
-    """First validation reason that applies to a data line, or ``ok``."""
-    fields = split_fields(clean)
-    vals = unquoted_fields(clean)
-    ts, lts, price, amount = vals[2], vals[3], vals[6], vals[7]
+def line_reason(field_count, values) -> Column:
+    """First validation reason for a data line, from its field count and :func:`field_values`."""
+    v = values_at(values)
+    ts, lts, price, amount = v[2], v[3], v[6], v[7]
 
-    def bad_int(v):
-        return v.isNotNull() & ~is_decimal_integer(v)
+    def bad_int(x):
+        return x.isNotNull() & ~is_decimal_integer(x)
 
-    def bad_num(v):
-        return v.isNotNull() & ~is_decimal_number(v)
+    def bad_num(x):
+        return x.isNotNull() & ~is_decimal_number(x)
 
-    return (F.when(F.size(fields) != FIELD_COUNT, F.lit(REASON_FIELD_COUNT))
+    return (F.when(_col(field_count) != FIELD_COUNT, F.lit(REASON_FIELD_COUNT))
             .when(ts.isNull(), F.lit(REASON_MISSING_TIMESTAMP))
             .when(bad_int(ts) | bad_int(lts) | bad_num(price) | bad_num(amount), F.lit(REASON_BAD_NUMBER))
             .otherwise(F.lit(REASON_OK)))
 
 
-def typed_fields(clean) -> list[Column]:
-    """The eight fields typed as the trade schema, unparseable values null."""
-    ex, sym, ts, lts, tid, side, price, amount = unquoted_fields(clean)
+def typed_fields(values) -> list[Column]:
+    """The eight values typed as the trade schema, unparseable values null."""
+    ex, sym, ts, lts, tid, side, price, amount = values_at(values)
     return [
         ex.alias("exchange"),
         sym.alias("symbol"),

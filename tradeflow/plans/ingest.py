@@ -43,7 +43,9 @@ def line_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _classified(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("__clean", cl.clean_line("line"))
+    """Lines with their cleaned text, field count and unquoted field values, each computed once."""
+    c = lines.withColumn("__clean", cl.clean_line("line"))
+    return c.withColumns({"__n": F.size(cl.split_fields("__clean")), "__v": cl.field_values("__clean")})
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -53,8 +55,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     millisecond, as a timestamp.
     """
     c = _classified(lines)
-    data = c.where(cl.is_data("__clean") & (F.size(cl.split_fields("__clean")) == cl.FIELD_COUNT))
-    typed = data.select(F.col("file_key").alias("source_file"), "line_no", *cl.typed_fields("__clean"))
+    data = c.where(cl.is_data("__clean") & (F.col("__n") == cl.FIELD_COUNT))
+    typed = data.select(F.col("file_key").alias("source_file"), "line_no", *cl.typed_fields("__v"))
     return typed.withColumn("time", floor_to_millis("timestamp")).select(*STAGED_COLUMNS)
 
 
@@ -80,7 +82,7 @@ def ingest_trades_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_reasons(lines: DataFrame) -> DataFrame:
     """Every data line with its validation reason (``ok`` for a good line)."""
     c = _classified(lines)
-    return c.where(cl.is_data("__clean")).withColumn("reason", cl.line_reason("__clean"))
+    return c.where(cl.is_data("__clean")).withColumn("reason", cl.line_reason("__n", "__v"))
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
@@ -98,7 +100,7 @@ def validate_trade_files(lines: DataFrame, uri: str) -> DataFrame:
     """
     spark = lines.sparkSession
     reasons = line_reasons(lines)
-    good = reasons.where(F.col("reason") == cl.REASON_OK).drop("reason", "__clean")
+    good = reasons.where(F.col("reason") == cl.REASON_OK).drop("reason", "__clean", "__n", "__v")
     write_staged(parse_lines(good), f"{uri}/trades")
     bad = reasons.where(F.col("reason") != cl.REASON_OK).select("file_key", "line_no", "line", "reason")
     bad.write.mode("overwrite").partitionBy("file_key").parquet(f"{uri}/quarantine")
@@ -133,7 +135,7 @@ def raw_file_profile(lines: DataFrame) -> DataFrame:
         F.count_if(cl.is_header("__clean")).alias("header_lines"),
         F.count_if(cl.is_blank("__clean")).alias("blank_lines"),
         F.count_if(data).alias("data_lines"),
-        F.count_if(data & (F.size(cl.split_fields("__clean")) != cl.FIELD_COUNT)).alias("bad_lines"),
+        F.count_if(data & (F.col("__n") != cl.FIELD_COUNT)).alias("bad_lines"),
         F.count_if(F.col("line").endswith("\r")).alias("crlf_lines"),
         F.coalesce(F.max(F.when(F.col("line_no") == 1, F.col("line").startswith("﻿"))),
                    F.lit(False)).alias("has_bom"),
@@ -152,8 +154,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     costs one scan whatever the number of files.
     """
     c = _classified(lines)
-    data = c.where(cl.is_data("__clean") & (F.size(cl.split_fields("__clean")) == cl.FIELD_COUNT))
-    vals = cl.unquoted_fields("__clean")
+    data = c.where(cl.is_data("__clean") & (F.col("__n") == cl.FIELD_COUNT))
+    vals = cl.values_at("__v")
     aggs = []
     for i, v in enumerate(vals):
         present = v.isNotNull()
