@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.functions.time import US_PER_HOUR, floor_div
+from tradeflow.sources.tables import shared_dir
 
 
 def assign_tiers(value, edges: Sequence[float] = (1.0, 5.0, 10.0), top_inclusive: bool = False) -> Column:
@@ -32,6 +33,20 @@ def assign_tiers(value, edges: Sequence[float] = (1.0, 5.0, 10.0), top_inclusive
     return expr.when(top, F.lit(len(edges) + 1)).cast("int")
 
 
+# Largest per-block or per-series table (in rows) that is broadcast to every task.
+BROADCAST_MAX_ROWS = 500_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when a count shows at most ``max_rows`` rows.
+
+    Used for tables whose size depends on the data's time span or number of
+    series (one row per block or per series).  The count runs on that small
+    aggregated table only.  Beyond the bound the join stays a shuffle join.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on ``keys`` treating null keys as equal; keeps the left key columns."""
     if not keys:
@@ -39,12 +54,49 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
         return _null_safe_join(left.withColumn(one, F.lit(1)), right.withColumn(one, F.lit(1)), [one], how).drop(one)
     renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
-    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__r_{k}")) for k in keys])
-    return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
+    nullable = {f.name: f.nullable for f in left.schema.fields}
+    nullable.update({k: nullable.get(k, True) or f.nullable for f in right.schema.fields for k in [f.name]
+                     if k in keys})
+    conds = [F.col(k).eqNullSafe(F.col(f"__r_{k}")) if nullable.get(k, True) else F.col(k) == F.col(f"__r_{k}")
+             for k in keys]
+    return left.join(renamed, reduce(lambda a, b: a & b, conds), how).drop(*[f"__r_{k}" for k in keys])
+
+
+def _blocked(df: DataFrame, sums: Mapping[str, str], order: str, by: Sequence[str], block: int,
+             materialize: bool):
+    """Rows with their running sums within each (series, block).
+
+    With ``materialize`` the windowed rows are written once to the shared
+    checkpoint folder (a reliable checkpoint, which also survives the loss of
+    an executor), so the per-block totals and the final join both read them
+    instead of recomputing the input; the checkpoint keeps the (series, block)
+    partitioning, so the totals need no shuffle.
+    """
+    blk = "__block"
+    d = df.withColumn(blk, F.coalesce(floor_div(order, block), F.lit(0).cast("bigint")))
+    keys = [*by, blk]
+    w_local = (Window.partitionBy(*keys).orderBy(order)
+               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    local = d.select("*", *[F.sum(src).over(w_local).alias(f"__loc_{out}") for out, src in sums.items()])
+    if materialize:
+        shared_dir(df.sparkSession)
+        local = local.checkpoint(eager=True)
+    return local, keys
+
+
+def _offsets(totals: DataFrame, outs: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Per block: the sum of the totals of all earlier blocks of its series."""
+    w_prev = Window.partitionBy(*by).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select("*", *[F.sum(f"__tot_{out}").over(w_prev).alias(f"__off_{out}") for out in outs])
+
+
+def _add(off: Column, loc: Column) -> Column:
+    """offset + local running sum; null only when both are null."""
+    return F.when(off.isNull(), loc).when(loc.isNull(), off).otherwise(off + loc)
 
 
 def running_sum(df: DataFrame, sums: Mapping[str, str], order: str, by: Sequence[str] = (),
-                block: int = US_PER_HOUR) -> DataFrame:
+                block: int = US_PER_HOUR, materialize: bool = True) -> DataFrame:
     """Add running sums, in ascending ``order`` within each ``by`` series.
 
     ``sums`` maps an output column to the column it accumulates.  The frame is
@@ -57,25 +109,66 @@ def running_sum(df: DataFrame, sums: Mapping[str, str], order: str, by: Sequence
     earlier blocks of the series, taken from a per-block table, is added.  Equal
     ``order`` values always share a block, which keeps the RANGE semantics.
     The per-block table has one row per series and block, so it grows with the
-    time span, not with the rows.  Nulls are skipped as by ``sum``.
+    time span, not with the rows; it is broadcast when a count shows it small.  Nulls are skipped as by ``sum``.  With
+    ``materialize`` (the default) the windowed rows are checkpointed once, an
+    eager step; see :func:`_blocked`.
     """
-    blk = "__block"
-    d = df.withColumn(blk, floor_div(order, block))
-    keys = [*by, blk]
-    w_local = (Window.partitionBy(*keys).orderBy(order)
-               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    local = d.select("*", *[F.sum(src).over(w_local).alias(f"__loc_{out}") for out, src in sums.items()])
-    totals = d.groupBy(*keys).agg(*[F.sum(src).alias(f"__tot_{out}") for out, src in sums.items()])
-    w_prev = Window.partitionBy(*by).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, *[F.sum(f"__tot_{out}").over(w_prev).alias(f"__off_{out}") for out in sums])
-    joined = _null_safe_join(local, offsets, keys, "left")
-    result = joined.select(
-        *[c for c in df.columns],
-        *[F.when(F.col(f"__off_{out}").isNull(), F.col(f"__loc_{out}"))
-           .when(F.col(f"__loc_{out}").isNull(), F.col(f"__off_{out}"))
-           .otherwise(F.col(f"__off_{out}") + F.col(f"__loc_{out}")).alias(out)
-          for out in sums])
-    return result
+    local, keys = _blocked(df, sums, order, by, block, materialize)
+    totals = local.groupBy(*keys).agg(*[F.sum(src).alias(f"__tot_{out}") for out, src in sums.items()])
+    offsets = _offsets(totals, list(sums), by).drop(*[f"__tot_{out}" for out in sums])
+    joined = _null_safe_join(local, broadcast_if_small(offsets), keys, "left")
+    return joined.select(*df.columns, *[_add(F.col(f"__off_{out}"), F.col(f"__loc_{out}")).alias(out)
+                                        for out in sums])
+
+
+def running_sum_zscore(df: DataFrame, sums: Mapping[str, str], order: str, by: Sequence[str], z_of: str,
+                       z_out: str, block: int = US_PER_HOUR, materialize: bool = True) -> DataFrame:
+    """:func:`running_sum`, plus the z-score of the running sum ``z_of`` over each whole series.
+
+    z = (value − series mean) / series sample deviation, null when the series
+    is constant or has one value (tested exactly as ``min = max``).
+
+    The series statistics come from the per-block table, not from a second
+    pass over the rows: each block contributes its count, mean, second central
+    moment, minimum and maximum of the local sums, shifted by the block's
+    offset (a shift leaves the central moment unchanged), and blocks are merged
+    with the parallel-variance formula.  Rows are windowed once and joined
+    once to a table whose size is the number of blocks.
+    """
+    local, keys = _blocked(df, sums, order, by, block, materialize)
+    loc = F.col(f"__loc_{z_of}")
+    totals = local.groupBy(*keys).agg(
+        *[F.sum(src).alias(f"__tot_{out}") for out, src in sums.items()],
+        F.count(loc).alias("__n1"), F.avg(loc).alias("__m1"),
+        (F.var_pop(loc) * F.count(loc)).alias("__q1"), F.min(loc).alias("__lo1"), F.max(loc).alias("__hi1"),
+        F.count_if(loc.isNull()).alias("__n0"))
+    off = _offsets(totals, list(sums), by)
+    o = F.col(f"__off_{z_of}")
+    shift = F.coalesce(o, F.lit(0.0))
+    # Two parts per block: rows with a local sum (shifted by the offset), and rows
+    # before the first non-null value, whose running value is the offset itself.
+    parts = F.array(
+        F.struct(F.col("__n1").cast("double").alias("n"), (F.col("__m1") + shift).alias("m"),
+                 F.col("__q1").alias("q"), (F.col("__lo1") + shift).alias("lo"), (F.col("__hi1") + shift).alias("hi")),
+        F.struct(F.when(o.isNotNull(), F.col("__n0")).otherwise(0).cast("double").alias("n"), o.alias("m"),
+                 F.lit(0.0).alias("q"), o.alias("lo"), o.alias("hi")))
+    series = Window.partitionBy(*by)
+    moments = off.select(*keys, F.explode(parts).alias("__p")).where(F.col("__p.n") > 0)
+    moments = moments.select(*keys, "__p.*").withColumns({
+        "__N": F.sum("n").over(series),
+        "__mean": F.sum(F.col("n") * F.col("m")).over(series) / F.sum("n").over(series)})
+    stats = moments.groupBy(*by).agg(
+        F.first("__N").alias("__N"), F.first("__mean").alias("__mean"),
+        F.sum(F.col("q") + F.col("n") * (F.col("m") - F.col("__mean")) ** 2).alias("__Q"),
+        F.min("lo").alias("__lo"), F.max("hi").alias("__hi"))
+    stats = stats.select(*by, "__mean", "__lo", "__hi",
+                         F.when(F.col("__N") > 1, F.sqrt(F.col("__Q") / (F.col("__N") - 1))).alias("__std"))
+    blocks = _null_safe_join(off.select(*keys, *[f"__off_{out}" for out in sums]), stats, list(by), "left")
+    joined = _null_safe_join(local, broadcast_if_small(blocks), keys, "left")
+    value = _add(F.col(f"__off_{z_of}"), loc)
+    z = F.when(F.col("__lo") < F.col("__hi"), F.try_divide(value - F.col("__mean"), F.col("__std")))
+    return joined.select(*df.columns, *[_add(F.col(f"__off_{out}"), F.col(f"__loc_{out}")).alias(out)
+                                        for out in sums], z.alias(z_out))
 
 
 def series_stats(df: DataFrame, col: str, by: Sequence[str] = (), prefix: str | None = None) -> DataFrame:
@@ -100,12 +193,11 @@ def zscore(df: DataFrame, col: str, by: Sequence[str] = (), out: str | None = No
     Null when the series is constant or has one value (detected as
     ``min = max``, which is exact, rather than a deviation of 0, which merged
     partial variances can miss).  The statistics table has one row per series;
-    adaptive execution broadcasts it when its measured size is small and
-    shuffles it otherwise.
+    it is broadcast when a count shows it small and shuffled otherwise.
     """
     out = out or f"{col}_z"
     stats = series_stats(df, col, by, prefix="__st_")
-    joined = _null_safe_join(df, stats.drop("__st_count"), list(by), "left")
+    joined = _null_safe_join(df, broadcast_if_small(stats.drop("__st_count")), list(by), "left")
     z = F.when(F.col("__st_min") < F.col("__st_max"),
                F.try_divide(F.col(col) - F.col("__st_mean"), F.col("__st_std")))
     return joined.select(*df.columns, z.alias(out))

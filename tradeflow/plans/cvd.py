@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tradeflow.functions.sides import clamp, volume_delta
 from tradeflow.functions.time import US_PER_HOUR, utc_date
-from tradeflow.operators.series import assign_tiers, running_sum, zscore
+from tradeflow.operators.series import assign_tiers, running_sum_zscore
 from tradeflow.plans.rules import AS_WRITTEN, SIGNED, TierRules
 from tradeflow.plans.ticks import TICK_US, tick_bars
 from tradeflow.sources import csv as csvio
@@ -36,8 +36,8 @@ def tier_ticks(ticks: DataFrame, rules: TierRules = AS_WRITTEN) -> DataFrame:
 
 def cvd_series(tiered: DataFrame, by: Sequence[str] = ("tier",), block: int = US_PER_HOUR) -> DataFrame:
     """Running volume and CVD in tick order within each ``by`` series, plus the CVD z-score."""
-    summed = running_sum(tiered, {"cum_volume": "volume", "cvd": "delta"}, TICK_US, by, block)
-    return zscore(summed, "cvd", by, "cvd_z")
+    return running_sum_zscore(tiered, {"cum_volume": "volume", "cvd": "delta"}, TICK_US, list(by), "cvd", "cvd_z",
+                              block)
 
 
 def tiered_cvd(trades: DataFrame, keys: Sequence[str] = (), rules: TierRules = AS_WRITTEN,
