@@ -4,7 +4,8 @@
 one-dimensional k-means (Lloyd's iterations).  Each round is one distributed
 aggregation over the ticks; only the k centers (a handful of doubles) travel
 to the driver between rounds, and the tick table is checkpointed once to the
-shared folder so rounds do not recompute it.
+shared folder (and held in executor memory while the rounds run) so rounds do
+not recompute it.
 
 ``side_classifier`` trains a logistic regression on trades with a known side
 and predicts the aggressor side of trades delivered as unknown or null.
@@ -15,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,21 +41,27 @@ def nearest_center(x: Column, centers: Sequence[float]) -> Column:
 
 
 def kmeans_1d(points: DataFrame, x: str, centers: Sequence[float], max_rounds: int = 100) -> list[float]:
-    """Lloyd's k-means on one column; stops when no assignment changes. Returns the final centers."""
+    """Lloyd's k-means on one column; stops when no assignment changes. Returns the final centers.
+
+    Each round is one global aggregate (per-center sums and counts, and the
+    number of points whose center changed), combined map-side; only k pairs of
+    numbers reach the driver.
+    """
     centers = list(centers)
     previous: list[float] | None = None
+    xc = F.col(x)
     for _ in range(max_rounds):
-        cur = nearest_center(F.col(x), centers)
-        aggs = [F.sum(x).alias("s"), F.count(F.lit(1)).alias("n")]
+        cur = nearest_center(xc, centers)
+        aggs = []
+        for i in range(1, len(centers) + 1):
+            aggs += [F.sum(F.when(cur == i, xc)).alias(f"s{i}"), F.count_if(cur == i).alias(f"n{i}")]
         if previous is not None:
-            aggs.append(F.sum(F.when(cur != nearest_center(F.col(x), previous), 1).otherwise(0)).alias("moved"))
-        stats = points.groupBy(cur.alias("k")).agg(*aggs).collect()
-        moved = sum((r["moved"] or 0) for r in stats) if previous is not None else None
-        if moved == 0:
+            aggs.append(F.count_if(cur != nearest_center(xc, previous)).alias("moved"))
+        row = points.agg(*aggs).first()
+        if previous is not None and row["moved"] == 0:
             break
-        by_k = {r["k"]: r for r in stats}
         previous = centers
-        centers = [by_k[i + 1]["s"] / by_k[i + 1]["n"] if (i + 1) in by_k else c for i, c in enumerate(centers)]
+        centers = [row[f"s{i}"] / row[f"n{i}"] if row[f"n{i}"] else c for i, c in enumerate(centers, start=1)]
     return centers
 
 
@@ -64,7 +72,11 @@ def kmeans_tiers(trades: DataFrame, start_volumes: Sequence[float] = TIER_MIDPOI
     shared_dir(spark)
     ticks = tick_bars(trades).where(F.col("volume") > 0).select(
         F.log10("volume").alias("x"), "volume").checkpoint(eager=True)
-    centers = kmeans_1d(ticks, "x", [math.log10(v) for v in start_volumes], max_rounds)
+    ticks.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        centers = kmeans_1d(ticks, "x", [math.log10(v) for v in start_volumes], max_rounds)
+    finally:
+        ticks.unpersist()
     order = sorted(range(len(centers)), key=lambda i: centers[i])
     k = nearest_center(F.col("x"), centers)
     members = ticks.groupBy(k.alias("k")).agg(
