@@ -69,8 +69,8 @@ def _blocked(df: DataFrame, sums: Mapping[str, str], order: str, by: Sequence[st
     With ``materialize`` the windowed rows are written once to the shared
     checkpoint folder (a reliable checkpoint, which also survives the loss of
     an executor), so the per-block totals and the final join both read them
-    instead of recomputing the input; the checkpoint keeps the (series, block)
-    partitioning, so the totals need no shuffle.
+    instead of recomputing the input.  The per-block table is checkpointed as
+    well, so its size check and its join read it once computed.
     """
     blk = "__block"
     d = df.withColumn(blk, F.coalesce(floor_div(order, block), F.lit(0).cast("bigint")))
@@ -116,6 +116,8 @@ def running_sum(df: DataFrame, sums: Mapping[str, str], order: str, by: Sequence
     local, keys = _blocked(df, sums, order, by, block, materialize)
     totals = local.groupBy(*keys).agg(*[F.sum(src).alias(f"__tot_{out}") for out, src in sums.items()])
     offsets = _offsets(totals, list(sums), by).drop(*[f"__tot_{out}" for out in sums])
+    if materialize:
+        offsets = offsets.checkpoint(eager=True)
     joined = _null_safe_join(local, broadcast_if_small(offsets), keys, "left")
     return joined.select(*df.columns, *[_add(F.col(f"__off_{out}"), F.col(f"__loc_{out}")).alias(out)
                                         for out in sums])
@@ -164,6 +166,8 @@ def running_sum_zscore(df: DataFrame, sums: Mapping[str, str], order: str, by: S
     stats = stats.select(*by, "__mean", "__lo", "__hi",
                          F.when(F.col("__N") > 1, F.sqrt(F.col("__Q") / (F.col("__N") - 1))).alias("__std"))
     blocks = _null_safe_join(off.select(*keys, *[f"__off_{out}" for out in sums]), stats, list(by), "left")
+    if materialize:
+        blocks = blocks.checkpoint(eager=True)
     joined = _null_safe_join(local, broadcast_if_small(blocks), keys, "left")
     value = _add(F.col(f"__off_{z_of}"), loc)
     z = F.when(F.col("__lo") < F.col("__hi"), F.try_divide(value - F.col("__mean"), F.col("__std")))

@@ -39,7 +39,7 @@ def backfill_cvd(trades: DataFrame, rules: TierRules = AS_WRITTEN) -> DataFrame:
 
 def write_backfill(result: DataFrame, uri: str) -> None:
     """Write per (source file, tier) folders, replacing only the files present in ``result``."""
-    write_tiered(result, uri, ["source_file", "tier"], replace="partitions")
+    write_tiered(result, uri, ["source_file", "tier"], replace="partitions", bounded=True)
 
 
 def _exists(spark: SparkSession, uri: str) -> bool:

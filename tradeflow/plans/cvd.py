@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradeflow.functions.sides import clamp, volume_delta
-from tradeflow.functions.time import US_PER_HOUR, utc_date
+from tradeflow.functions.time import US_PER_DAY, US_PER_HOUR, utc_date
 from tradeflow.operators.series import assign_tiers, running_sum_zscore
 from tradeflow.plans.rules import AS_WRITTEN, SIGNED, TierRules
 from tradeflow.plans.ticks import TICK_US, tick_bars
@@ -34,14 +34,26 @@ def tier_ticks(ticks: DataFrame, rules: TierRules = AS_WRITTEN) -> DataFrame:
         "delta", volume_delta("direction", "volume"))
 
 
-def cvd_series(tiered: DataFrame, by: Sequence[str] = ("tier",), block: int = US_PER_HOUR) -> DataFrame:
+def series_block(by: Sequence[str]) -> int:
+    """Block width of the blocked running sums.
+
+    The pooled tier series are dense (up to 1,000 ticks a second), so an hour
+    bounds a block at 3.6 M ticks.  Series split by instrument, file or day are
+    sparse, and a day keeps their per-block table much smaller than the ticks
+    while still bounding a block at 86.4 M ticks.
+    """
+    return US_PER_HOUR if list(by) == ["tier"] else US_PER_DAY
+
+
+def cvd_series(tiered: DataFrame, by: Sequence[str] = ("tier",), block: int | None = None) -> DataFrame:
     """Running volume and CVD in tick order within each ``by`` series, plus the CVD z-score."""
+    block = block or series_block(by)
     return running_sum_zscore(tiered, {"cum_volume": "volume", "cvd": "delta"}, TICK_US, list(by), "cvd", "cvd_z",
                               block)
 
 
 def tiered_cvd(trades: DataFrame, keys: Sequence[str] = (), rules: TierRules = AS_WRITTEN,
-               time_us: str = "timestamp", block: int = US_PER_HOUR) -> DataFrame:
+               time_us: str = "timestamp", block: int | None = None) -> DataFrame:
     """Trades to the tiered CVD result, one row per (keys, tier, tick).
 
     ``keys`` are extra series columns (for example ``exchange, symbol`` or
@@ -54,15 +66,19 @@ def tiered_cvd(trades: DataFrame, keys: Sequence[str] = (), rules: TierRules = A
 
 
 def write_tiered(result: DataFrame, uri: str, partition_by: Sequence[str] = ("tier",),
-                 replace: str = "all") -> None:
+                 replace: str = "all", bounded: bool = False) -> None:
     """Write one header CSV folder per ``partition_by`` value, rows in tick order.
 
     Range partitioning on (partition keys, tick time) gives each task one
     contiguous stretch of one series, so part files of a folder, taken in
     name order, are in tick order, and no series has to fit in one task.
+    ``bounded=True`` says each folder's rows are bounded by time (one source
+    file, one staged file or one day of millisecond ticks): each folder is then
+    hash-placed in one task and sorted there, which spares the range sampling.
     """
     cols = [c for c in result.columns if c != TICK_US]
-    ordered = result.repartitionByRange(*partition_by, TICK_US).sortWithinPartitions(*partition_by, TICK_US)
+    placed = result.repartition(*partition_by) if bounded else result.repartitionByRange(*partition_by, TICK_US)
+    ordered = placed.sortWithinPartitions(*partition_by, TICK_US)
     csvio.write_csv(ordered.select(*cols), uri, partition_by, replace=replace)
 
 
@@ -156,7 +172,7 @@ def daily_tiered_cvd_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily-restarting tiered CVD, written per trade date and tier."""
     out = run_dir(spark, "daily_tiered_cvd")
     result = daily_tiered_cvd(table(spark, tables_dir, "market_trades"))
-    write_tiered(result, out, ["trade_date", "tier"])
+    write_tiered(result, out, ["trade_date", "tier"], bounded=True)
     back = read_tiered(spark, out, (), [("trade_date", "date"), ("tier", "int")])
     return back.select("trade_date", *RESULT_COLUMNS)
 

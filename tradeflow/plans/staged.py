@@ -121,7 +121,7 @@ def run_staged_tiered_cvd(staged: DataFrame, output_uri: str) -> DataFrame:
 
     Works in the caller's session and leaves it open.  Returns what was written.
     """
-    write_tiered(staged_tiered_cvd(staged), output_uri, ["staged_file", "tier"], replace="partitions")
+    write_tiered(staged_tiered_cvd(staged), output_uri, ["staged_file", "tier"], replace="partitions", bounded=True)
     back = read_tiered(staged.sparkSession, output_uri, (), [("staged_file", "string"), ("tier", "int")])
     return back.select("staged_file", *RESULT_COLUMNS)
 
