@@ -58,3 +58,17 @@ def test_gzip_files_per_source_in_receive_order(spark):
     assert files
     with gzip.open(files[0], "rt") as fh:
         assert fh.readline().startswith("exchange,symbol,timestamp")
+
+
+def test_read_trades_gzip_with_source_and_inference(spark):
+    from tradeflow.sources import csv as csvio
+    trades = table(spark, tables_dir("sf0.001"), "market_trades")
+    uri = run_dir(spark, "test_read_trades")
+    export.write_gzip_by_file(trades, uri)
+    back = csvio.read_trades(spark, f"{uri}/*/*/*.csv.gz", with_source=True)
+    assert back.count() == trades.count()
+    assert back.where(F.col("source_path").endswith(".csv.gz")).count() == trades.count()
+    assert back.schema["timestamp"].dataType.simpleString() == "bigint"
+    inferred = csvio.read_trades(spark, f"{uri}/*/*/*.csv.gz", schema=None)
+    types = dict((f.name, f.dataType.simpleString()) for f in inferred.schema.fields)
+    assert types["price"] == "double" and types["exchange"] == "string"

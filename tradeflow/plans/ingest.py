@@ -8,6 +8,7 @@ per-file summaries shuffle.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,10 +31,10 @@ STAGED_LINE_SCHEMA = T.StructType([
 
 
 QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("file_key", T.StringType()),
     T.StructField("line_no", T.LongType()),
     T.StructField("line", T.StringType()),
     T.StructField("reason", T.StringType()),
-    T.StructField("file_key", T.StringType()),
 ])
 
 
@@ -95,19 +96,24 @@ def validate_trade_files(lines: DataFrame, uri: str) -> DataFrame:
     """Split raw lines into good typed trades and a quarantine, and count both per file.
 
     Writes ``{uri}/trades`` (staged per source file), ``{uri}/quarantine``
-    (parquet, per file) and ``{uri}/line_counts``; a bad line never stops the
-    job.  Returns the quarantine as written.
+    (parquet) and ``{uri}/line_counts``; a bad line never stops the job.  The
+    classified lines are held in executor memory while the three outputs are
+    written, so the raw text is parsed once.  Returns the quarantine as written.
     """
     spark = lines.sparkSession
-    reasons = line_reasons(lines)
-    good = reasons.where(F.col("reason") == cl.REASON_OK).drop("reason", "__clean", "__n", "__v")
-    write_staged(parse_lines(good), f"{uri}/trades")
-    bad = reasons.where(F.col("reason") != cl.REASON_OK).select("file_key", "line_no", "line", "reason")
-    bad.write.mode("overwrite").partitionBy("file_key").parquet(f"{uri}/quarantine")
-    (reasons.groupBy("file_key")
-     .agg(F.count_if(F.col("reason") == cl.REASON_OK).alias("good_lines"),
-          F.count_if(F.col("reason") != cl.REASON_OK).alias("bad_lines"))
-     .write.mode("overwrite").parquet(f"{uri}/line_counts"))
+    reasons = line_reasons(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good = reasons.where(F.col("reason") == cl.REASON_OK)
+        typed = good.select(F.col("file_key").alias("source_file"), "line_no", *cl.typed_fields("__v"))
+        write_staged(typed.withColumn("time", floor_to_millis("timestamp")).select(*STAGED_COLUMNS), f"{uri}/trades")
+        bad = reasons.where(F.col("reason") != cl.REASON_OK).select("file_key", "line_no", "line", "reason")
+        bad.write.mode("overwrite").parquet(f"{uri}/quarantine")
+        (reasons.groupBy("file_key")
+         .agg(F.count_if(F.col("reason") == cl.REASON_OK).alias("good_lines"),
+              F.count_if(F.col("reason") != cl.REASON_OK).alias("bad_lines"))
+         .write.mode("overwrite").parquet(f"{uri}/line_counts"))
+    finally:
+        reasons.unpersist()
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{uri}/quarantine").select(
         "file_key", "line_no", "line", "reason")
 
