@@ -21,13 +21,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs keep their outputs, checkpoints and stream state below it, so every
-    executor sees them and they survive the loss of an executor.  A session
-    without the setting (a local run or a test) gets a fresh folder of its own.
+    executor sees them and they survive the loss of an executor.  A local
+    session without the setting (a local run or a test) gets a fresh folder of
+    its own; on a cluster the setting is required.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="tradeflow-")
         spark.conf.set("spark.checkpoint.dir", base)
     if base not in (spark.sparkContext.getCheckpointDir() or ""):

@@ -23,15 +23,16 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return bool(fs.exists(path))
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed version numbers under ``root``, ascending."""
+def versions(spark: SparkSession, root: str, committed: bool = True) -> list[int]:
+    """Version numbers under ``root``, ascending; only committed ones unless ``committed=False``."""
     fs, path = _fs(spark, root)
     if not fs.exists(path):
         return []
     out = []
     for st in fs.listStatus(path):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
+        if st.isDirectory() and name.startswith("v=") and name[2:].isdigit() and (
+                not committed or fs.exists(st.getPath().suffix("/_SUCCESS"))):
             out.append(int(name[2:]))
     return sorted(out)
 
@@ -42,9 +43,13 @@ def latest(spark: SparkSession, root: str) -> str | None:
 
 
 def write_next(df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next version under ``root``; returns its folder."""
+    """Write ``df`` as the next version under ``root``; returns its folder.
+
+    The number is above every folder present, committed or not, so a folder
+    left by an interrupted attempt is never written into.
+    """
     spark = df.sparkSession
-    v = versions(spark, root)
+    v = versions(spark, root, committed=False)
     target = f"{root.rstrip('/')}/v={(v[-1] + 1 if v else 1):06d}"
     df.write.mode("errorifexists").parquet(target)
     return target
