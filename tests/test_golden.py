@@ -70,3 +70,21 @@ def test_golden_trades_written_per_tier(spark, tmp_path):
     header = next((tmp_path / "out" / "tier=1").glob("*.csv")).read_text().splitlines()[0]
     assert header == "tick_time,volume,mean_price,notional,side_sum,cum_volume,direction,delta,cvd,cvd_z"
     assert_same_rows(got, AS_WRITTEN_ROWS, key_len=2, rel=1e-5, abs_=1e-5)
+
+
+def test_tier_files_in_name_order_are_in_tick_order(spark, tmp_path):
+    import csv
+
+    from tests.conftest import tables_dir
+    from tradeflow.sources.tables import table
+    from pyspark.sql import functions as F
+    trades = table(spark, tables_dir("sf0.01"), "market_trades")
+    res = cvd.tiered_cvd(trades).repartition(8, F.rand(3))
+    out = tmp_path / "out"
+    cvd.write_tiered(res, str(out))
+    for tier_dir in sorted(p for p in out.iterdir() if p.name.startswith("tier=")):
+        times = []
+        for f in sorted(tier_dir.glob("*.csv")):
+            with open(f, newline="") as fh:
+                times += [r["tick_time"] for r in csv.DictReader(fh)]
+        assert times == sorted(times) and len(times) > 0

@@ -45,3 +45,26 @@ def test_stream_with_restart_equals_batch(spark, tmp_path, name):
     expected = batch(spark, tables_dir("sf0.001"))
     assert_same_rows(got, expected, key_len=key)
     assert_same_rows(again, expected, key_len=key)
+
+
+ODD = {
+    "stream_tick_bars": ("tick_bars", 1),
+    "stream_tiered_cvd": ("tiered_cvd", 2),
+    "stream_minute_bars": ("minute_bars", 3),
+    "stream_signed_cvd": ("signed_volume_cvd", 3),
+    "stream_dedupe_trades": ("dedupe_trades", None),
+    "stream_late_trade_monitor": ("late_trades_report", 1),
+}
+
+
+@pytest.mark.parametrize("name", sorted(ODD))
+def test_table_stream_jobs_on_odd_tables(spark, name):
+    from tests.conftest import duck
+    from tradeflow.plans import cvd as cvd_plans, ticks as tick_plans
+    sql = {"tick_bars": tick_plans.TICK_BARS_SQL, "tiered_cvd": cvd_plans.TIERED_CVD_SQL,
+           "minute_bars": tick_plans.MINUTE_BARS_SQL, "signed_volume_cvd": flow.SIGNED_VOLUME_CVD_SQL,
+           "dedupe_trades": dedupe.DEDUPE_TRADES_SQL, "late_trades_report": reports.LATE_TRADES_REPORT_SQL}
+    batch, key = ODD[name]
+    d = tables_dir("odd")
+    job = getattr(jobs, f"{name}_job")
+    assert_same_rows(job(spark, d), duck(sql[batch], d), key_len=key)
