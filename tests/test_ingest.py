@@ -153,3 +153,20 @@ def test_read_lines_numbers_each_file(spark, tmp_path):
     got = sorted((r.file_key.rsplit("/", 1)[-1], r.line_no, r.line) for r in read_lines(spark, str(tmp_path)).collect())
     assert got == [("a.csv", 1, "h1,h2\r"), ("a.csv", 2, "x,1\r"), ("a.csv", 3, "\r"), ("a.csv", 4, "y,2"),
                    ("b.csv.gz", 1, "h1,h2"), ("b.csv.gz", 2, "z,3")]
+
+
+def test_read_lines_across_many_splits(spark, tmp_path):
+    # Made-up file content for the test: numbered lines, some blank, CRLF endings.
+    lines = [f"row-{i:05d}," + "x" * (i % 37) + ("\r" if i % 5 == 0 else "") if i % 11 else "" for i in range(1, 3001)]
+    (tmp_path / "big.csv").write_text("\n".join(lines) + "\n")
+    (tmp_path / "small.csv").write_text("a\nb\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = read_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    big = sorted((r.line_no, r.line) for r in got if r.file_key.endswith("big.csv"))
+    assert big == list(enumerate(lines, start=1))
+    small = sorted((r.line_no, r.line) for r in got if r.file_key.endswith("small.csv"))
+    assert small == [(1, "a"), (2, "b")]

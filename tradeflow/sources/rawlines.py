@@ -3,9 +3,9 @@
 Parsing, validation and profiling need every line of a file with its line
 number, including the lines a CSV reader would silently drop or repair.  This
 source reads files as text (keeping carriage returns) and numbers the lines
-of each file without sending a file through one task: every input split is
-numbered locally, and the line count of all earlier splits of the same file is
-added from a small per-split table.
+of each file without sending a file through one task and without shuffling
+the lines: every input split is numbered in place, and the line count of all
+earlier splits of the same file is added from a small per-split table.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradeflow.operators.series import broadcast_if_small
+
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Lines of text files as (file_key, line_no, line), line numbers from 1.
@@ -34,16 +36,19 @@ def with_split(text: DataFrame) -> DataFrame:
 
 
 def number_lines(raw: DataFrame) -> DataFrame:
-    """Number the lines of each file, given rows in file order within each split.
+    """Number the lines of each file, given the rows of a text scan.
 
     Must be applied directly on a text scan (a batch read, or one micro-batch
-    of a text stream), where rows of a split keep their order in the task.
+    of a text stream): there a split's rows sit in one task, in file order, and
+    ``monotonically_increasing_id`` gives them consecutive ids.  So a line's
+    number is its id minus its split's first id, plus the lines of the file's
+    earlier splits.  Those come from a table with one row per split, which is
+    broadcast when small; the lines themselves are never shuffled.
     """
     raw = raw.withColumn("__pos", F.monotonically_increasing_id())
-    w = Window.partitionBy("file_key", "__split").orderBy("__pos")
-    local = raw.withColumn("__local", F.row_number().over(w))
-    splits = raw.groupBy("file_key", "__split").agg(F.count(F.lit(1)).alias("__n"))
+    splits = raw.groupBy("file_key", "__split").agg(F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy("file_key").orderBy("__split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("__off", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
-    return (local.join(offsets, ["file_key", "__split"], "inner")
-            .select("file_key", (F.col("__off") + F.col("__local")).cast("bigint").alias("line_no"), "line"))
+    numbered = raw.join(broadcast_if_small(offsets), ["file_key", "__split"], "inner")
+    line_no = F.col("__off") + (F.col("__pos") - F.col("__first")) + F.lit(1)
+    return numbered.select("file_key", line_no.cast("bigint").alias("line_no"), "line")
