@@ -68,3 +68,30 @@ def test_table_stream_jobs_on_odd_tables(spark, name):
     d = tables_dir("odd")
     job = getattr(jobs, f"{name}_job")
     assert_same_rows(job(spark, d), duck(sql[batch], d), key_len=key)
+
+
+def test_compaction_keeps_results(spark, tmp_path):
+    trades = table(spark, tables_dir("sf0.001"), "market_trades")
+    files = [r[0] for r in trades.select("source_file").distinct().orderBy("source_file").collect()]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    schema = trades.schema
+
+    def stream():
+        return (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+                .option("pathGlobFilter", "*.parquet").option("maxFilesPerTrigger", 8).parquet(str(landing)))
+
+    store, ckpt = str(tmp_path / "store"), str(tmp_path / "ckpt")
+    for i, f in enumerate(files[:10]):
+        trades.where(F.col("source_file") == f).coalesce(1).write.parquet(str(landing / f"f{i:04d}"))
+    jobs.stream_tick_bars(stream(), store, ckpt)
+    assert jobs.tick_store(store).compact(spark) is not None
+    for i, f in enumerate(files[10:], start=10):
+        trades.where(F.col("source_file") == f).coalesce(1).write.parquet(str(landing / f"f{i:04d}"))
+    got = jobs.stream_tick_bars(stream(), store, ckpt)
+    expected = ticks.tick_bars_job(spark, tables_dir("sf0.001"))
+    assert_same_rows(got, expected, key_len=1)
+    jobs.tick_store(store).compact(spark)
+    from tradeflow.plans.incremental import combine_partials
+    assert_same_rows(combine_partials(jobs.tick_store(store).partials(spark)).select(*ticks.TICK_COLUMNS),
+                     expected, key_len=1)

@@ -10,5 +10,8 @@ loses nor repeats input.  No streaming state and no watermark are kept, so a
 row that arrives days late is never dropped: it adds a partial row to its own
 key.  Reading a store combines the partial rows of each key in one
 aggregation; ordered results (running sums, tiers, z-scores) are computed
-from that combined table at read time.
+from that combined table at read time.  ``PartialStore.compact`` folds all
+batches so far into a new committed version, after which reads take that
+version plus only the newer batches, so read cost does not grow with the
+number of micro-batches.
 """

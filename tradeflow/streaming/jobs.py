@@ -23,11 +23,24 @@ from tradeflow.plans.rules import AS_WRITTEN
 from tradeflow.plans.ticks import TICK_COLUMNS, TICK_US
 from tradeflow.sources.rawlines import number_lines, with_split
 from tradeflow.sources.tables import run_dir
-from tradeflow.streaming.store import partial_writer, read_partials, run_to_end, trade_stream
+from tradeflow.streaming.store import PartialStore, run_to_end, trade_stream
 
 
-def _run(stream: DataFrame, reduce, store: str, checkpoint: str, partition_by=()) -> None:
-    run_to_end(stream, partial_writer(reduce, store, partition_by), checkpoint)
+def _run(stream: DataFrame, store: PartialStore, checkpoint: str) -> DataFrame:
+    """Run the stream into the store; returns the store's current partial rows."""
+    run_to_end(stream, store.writer(), checkpoint)
+    return store.partials(stream.sparkSession)
+
+
+def merge_tick_partials(p: DataFrame) -> DataFrame:
+    cols = ["volume_sum", "volume_n", "price_sum", "price_n", "notional_sum", "notional_n", "side_sum"]
+    return p.groupBy(TICK_US, "tick_date").agg(*[F.sum(c).alias(c) for c in cols]).select(
+        TICK_US, *[F.col(c).cast("bigint").alias(c) if c.endswith("_n") or c == "side_sum" else F.col(c)
+                   for c in cols], "tick_date")
+
+
+def tick_store(uri: str) -> PartialStore:
+    return PartialStore(uri, incremental.tick_partials, merge_tick_partials, partition_by=("tick_date",))
 
 
 # Tick bars ------------------------------------------------------------------
@@ -38,12 +51,7 @@ def stream_tick_bars(stream: DataFrame, store: str, checkpoint: str) -> DataFram
 
 
 def _maintain_ticks(stream: DataFrame, store: str, checkpoint: str) -> DataFrame:
-    _run(stream, incremental.tick_partials, store, checkpoint, ["tick_date"])
-    return read_tick_bars(stream.sparkSession, store)
-
-
-def read_tick_bars(spark: SparkSession, store: str) -> DataFrame:
-    return incremental.combine_partials(read_partials(spark, store, incremental.tick_partials))
+    return incremental.combine_partials(_run(stream, tick_store(store), checkpoint))
 
 
 def stream_tiered_cvd(stream: DataFrame, store: str, checkpoint: str) -> DataFrame:
@@ -71,6 +79,19 @@ def minute_partials(trades: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(side_is("side", SELL), F.col("amount"))), F.lit(0.0)).alias("sell_volume"))
 
 
+def merge_minute_partials(p: DataFrame) -> DataFrame:
+    return p.groupBy("exchange", "symbol", "minute_us").agg(
+        F.sum("trade_count").cast("bigint").alias("trade_count"), F.sum("volume").alias("volume"),
+        F.sum("volume_n").cast("bigint").alias("volume_n"), F.sum("notional").alias("notional"),
+        F.sum("notional_n").cast("bigint").alias("notional_n"), F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"), F.sum("buy_volume").alias("buy_volume"),
+        F.sum("sell_volume").alias("sell_volume"))
+
+
+def minute_store(uri: str) -> PartialStore:
+    return PartialStore(uri, minute_partials, merge_minute_partials)
+
+
 def combine_minutes(p: DataFrame) -> DataFrame:
     g = p.groupBy("exchange", "symbol", "minute_us").agg(
         F.sum("trade_count").alias("trade_count"), F.sum("volume").alias("v"), F.sum("volume_n").alias("vn"),
@@ -86,8 +107,7 @@ def combine_minutes(p: DataFrame) -> DataFrame:
 
 def stream_minute_bars(stream: DataFrame, store: str, checkpoint: str) -> DataFrame:
     """One-minute bars per venue instrument over a trade stream, late rows included."""
-    _run(stream, minute_partials, store, checkpoint)
-    return combine_minutes(read_partials(stream.sparkSession, store, minute_partials))
+    return combine_minutes(_run(stream, minute_store(store), checkpoint))
 
 
 # Signed CVD -----------------------------------------------------------------
@@ -99,12 +119,18 @@ def signed_partials(trades: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(side_is("side", SELL), F.col("amount"))), F.lit(0.0)).alias("sell_volume"))
 
 
+def merge_signed_partials(p: DataFrame) -> DataFrame:
+    return p.groupBy("exchange", "symbol", TICK_US).agg(
+        F.sum("buy_volume").alias("buy_volume"), F.sum("sell_volume").alias("sell_volume"))
+
+
+def signed_store(uri: str) -> PartialStore:
+    return PartialStore(uri, signed_partials, merge_signed_partials)
+
+
 def stream_signed_cvd(stream: DataFrame, store: str, checkpoint: str) -> DataFrame:
     """Conventional per-instrument CVD over a trade stream; late rows revise later running sums."""
-    _run(stream, signed_partials, store, checkpoint)
-    p = read_partials(stream.sparkSession, store, signed_partials)
-    ticks = p.groupBy("exchange", "symbol", TICK_US).agg(
-        F.sum("buy_volume").alias("buy_volume"), F.sum("sell_volume").alias("sell_volume"))
+    ticks = merge_signed_partials(_run(stream, signed_store(store), checkpoint))
     ticks = ticks.withColumn("delta", F.col("buy_volume") - F.col("sell_volume"))
     return signed_volume_cvd_from_ticks(ticks)
 
@@ -118,8 +144,11 @@ def stream_dedupe_trades(stream: DataFrame, store: str, checkpoint: str) -> Data
     of those across batches, so a better copy arriving later replaces the
     earlier one and no trade is ever returned twice.
     """
-    _run(stream, dedupe_trades, store, checkpoint)
-    return dedupe_trades(read_partials(stream.sparkSession, store, dedupe_trades).drop("batch"))
+    return dedupe_trades(_run(stream, dedupe_store(store), checkpoint))
+
+
+def dedupe_store(uri: str) -> PartialStore:
+    return PartialStore(uri, dedupe_trades, dedupe_trades)
 
 
 # Late trades ----------------------------------------------------------------
@@ -134,13 +163,19 @@ def late_partials(trades: DataFrame) -> DataFrame:
         F.min(F.when(late, F.col("timestamp"))).alias("oldest_us"))
 
 
+def merge_late_partials(p: DataFrame) -> DataFrame:
+    return p.groupBy("source_file").agg(
+        F.first("file_date").alias("file_date"), F.sum("late_rows").cast("bigint").alias("late_rows"),
+        F.sum("early_rows").cast("bigint").alias("early_rows"), F.min("oldest_us").alias("oldest_us"))
+
+
+def late_store(uri: str) -> PartialStore:
+    return PartialStore(uri, late_partials, merge_late_partials)
+
+
 def stream_late_trade_monitor(stream: DataFrame, store: str, checkpoint: str) -> DataFrame:
     """Trades delivered in another day's file, counted per source file over a trade stream."""
-    _run(stream, late_partials, store, checkpoint)
-    p = read_partials(stream.sparkSession, store, late_partials)
-    g = p.groupBy("source_file").agg(
-        F.first("file_date").alias("file_date"), F.sum("late_rows").alias("late_rows"),
-        F.sum("early_rows").alias("early_rows"), F.min("oldest_us").alias("oldest_us"))
+    g = merge_late_partials(_run(stream, late_store(store), checkpoint))
     return g.where((F.col("late_rows") > 0) | (F.col("early_rows") > 0)).select(
         "source_file", "file_date", F.col("late_rows").cast("bigint").alias("late_rows"),
         F.col("early_rows").cast("bigint").alias("early_rows"), micros_to_timestamp("oldest_us").alias("oldest_late"))

@@ -1,8 +1,9 @@
-"""Partial-aggregate stores fed by ``foreachBatch``."""
+"""Partial-aggregate stores fed by ``foreachBatch``, with compaction."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tradeflow.sources import csv as csvio
+from tradeflow.sources import versioned
 
 
 def trade_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
@@ -20,16 +22,6 @@ def trade_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
             .parquet(folder))
 
 
-def partial_writer(reduce: Callable[[DataFrame], DataFrame], store_uri: str,
-                   partition_by: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing ``reduce(batch)`` to partition ``batch=<id>`` of the store."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        part = reduce(batch).withColumn("batch", F.lit(int(batch_id)).cast("bigint"))
-        (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch", *partition_by).parquet(store_uri))
-    return write
-
-
 def run_to_end(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
                name: str | None = None) -> StreamingQuery:
     """Process everything available now, then stop; a later call resumes from the checkpoint."""
@@ -41,18 +33,82 @@ def run_to_end(stream: DataFrame, write: Callable[[DataFrame, int], None], check
     return q
 
 
-def partial_schema(spark: SparkSession, reduce: Callable[[DataFrame], DataFrame],
-                   input_schema: T.StructType = csvio.SOURCED_TRADE_SCHEMA) -> T.StructType:
-    """Schema of a store's rows: what ``reduce`` makes of the input, plus the batch id."""
-    out = reduce(spark.createDataFrame([], input_schema)).schema
-    return T.StructType(out.fields + [T.StructField("batch", T.LongType())])
+@dataclass
+class PartialStore:
+    """A table of partial aggregates, one partition per micro-batch, plus compacted versions.
+
+    ``reduce`` turns a batch of input rows into partial rows; ``merge`` turns
+    partial rows into fewer partial rows of the same schema (for example sums
+    of sums), so it can be applied any number of times.  Layout:
+    ``{uri}/batches/batch=<id>/…`` and ``{uri}/compacted/v=<n>/…``.  A
+    compacted version holds the merge of everything up to the batch id in its
+    ``upto`` column; reads take the latest one plus the batches after it.
+    """
+
+    uri: str
+    reduce: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
+    input_schema: T.StructType = csvio.SOURCED_TRADE_SCHEMA
+    partition_by: Sequence[str] = field(default_factory=tuple)
+
+    @property
+    def batches_uri(self) -> str:
+        return f"{self.uri.rstrip('/')}/batches"
+
+    @property
+    def compacted_uri(self) -> str:
+        return f"{self.uri.rstrip('/')}/compacted"
+
+    def schema(self, spark: SparkSession) -> T.StructType:
+        return self.reduce(spark.createDataFrame([], self.input_schema)).schema
+
+    def writer(self) -> Callable[[DataFrame, int], None]:
+        """A ``foreachBatch`` function writing ``reduce(batch)`` to the batch's own partition.
+
+        Spark replays a failed micro-batch with the same id and input, so the
+        replay overwrites the same partition with the same rows.
+        """
+        def write(batch: DataFrame, batch_id: int) -> None:
+            part = self.reduce(batch).withColumn("batch", F.lit(int(batch_id)).cast("bigint"))
+            (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch", *self.partition_by).parquet(self.batches_uri))
+        return write
+
+    def _batch_ids(self, spark: SparkSession) -> list[int]:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.batches_uri)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch=") and n[6:].isdigit())
 
+    def partials(self, spark: SparkSession) -> DataFrame:
+        """Current partial rows: the latest compacted version and every later batch."""
+        schema = self.schema(spark)
+        latest = versioned.latest(spark, self.compacted_uri)
+        upto = -1
+        parts = []
+        if latest:
+            compacted = spark.read.parquet(latest)
+            upto = compacted.agg(F.max("upto")).first()[0]
+            upto = -1 if upto is None else upto
+            parts.append(compacted.select(*schema.names))
+        if any(b > upto for b in self._batch_ids(spark)):
+            batch_schema = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
+            newer = spark.read.schema(batch_schema).parquet(self.batches_uri).where(F.col("batch") > upto)
+            parts.append(newer.select(*schema.names))
+        if not parts:
+            return spark.createDataFrame([], schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
-def read_partials(spark: SparkSession, store_uri: str, reduce: Callable[[DataFrame], DataFrame],
-                  input_schema: T.StructType = csvio.SOURCED_TRADE_SCHEMA) -> DataFrame:
-    """All partial rows of a store (an empty frame before the first batch)."""
-    from tradeflow.sources import versioned
-    schema = partial_schema(spark, reduce, input_schema)
-    if not versioned.exists(spark, store_uri):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(store_uri)
+    def compact(self, spark: SparkSession) -> str | None:
+        """Write the merge of all current partials as a new compacted version; returns its folder."""
+        ids = self._batch_ids(spark)
+        if not ids:
+            return None
+        merged = self.merge(self.partials(spark)).withColumn("upto", F.lit(ids[-1]).cast("bigint"))
+        return versioned.write_next(merged, self.compacted_uri)
