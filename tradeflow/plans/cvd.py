@@ -107,7 +107,7 @@ def read_tiered(spark: SparkSession, uri: str, data_keys: Sequence[tuple[str, st
     ``data_keys`` are key columns kept inside the files, ``partition_keys`` the
     ones that became folders, each as (name, type).
     """
-    return csvio.read_csv(spark, uri, read_tiered_schema(partition_keys, data_keys))
+    return csvio.read_csv(spark, uri, read_tiered_schema(partition_keys, data_keys), multi_line=False)
 
 
 def read_tiered_schema(partition_keys: Sequence[tuple[str, str]] = (("tier", "int"),),

@@ -67,7 +67,8 @@ def write_staged(staged: DataFrame, uri: str) -> None:
 
 
 def read_staged(spark: SparkSession, uri: str) -> DataFrame:
-    return csvio.read_csv(spark, uri, STAGED_LINE_SCHEMA).select(*STAGED_COLUMNS)
+    """Staged output back under its schema; fields come from single raw lines, so files are split."""
+    return csvio.read_csv(spark, uri, STAGED_LINE_SCHEMA, multi_line=False).select(*STAGED_COLUMNS)
 
 
 def ingest_trades(lines: DataFrame, uri: str) -> DataFrame:

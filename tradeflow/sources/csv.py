@@ -49,14 +49,15 @@ _CSV_OPTIONS = {
 
 
 def read_trades(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType | None = TRADE_SCHEMA,
-                with_source: bool = False, **options) -> DataFrame:
+                with_source: bool = False, multi_line: bool = False, **options) -> DataFrame:
     """Read header CSV trade files, plain or compressed (the suffix picks the codec).
 
     ``schema=None`` infers column types from the values (one extra pass).  With
     ``with_source=True`` each row keeps the path of the file it came from as
-    ``source_path``.
+    ``source_path``.  Plain files are split across tasks; ``multi_line=True``
+    allows quoted line breaks but reads each file in one task.
     """
-    reader = spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").options(**options)
+    reader = spark.read.options(**_CSV_OPTIONS).option("multiLine", str(multi_line).lower()).options(**options)
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
@@ -95,11 +96,12 @@ def write_csv(df: DataFrame, uri: str, partition_by: Sequence[str] = (), sort_by
 _READ_NULL_MARKER = "\u0000"
 
 
-def read_csv(spark: SparkSession, uri: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, uri: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
     """Read CSV written by :func:`write_csv` back under a declared schema.
 
     Partition folders are recognised; their columns take the types in ``schema``.
-    Nulls and empty strings are told apart.
+    Nulls and empty strings are told apart.  ``multi_line`` is needed when text
+    values may hold line breaks; without it, large files are split across tasks.
     """
-    return (spark.read.options(**_CSV_OPTIONS).option("multiLine", "true")
+    return (spark.read.options(**_CSV_OPTIONS).option("multiLine", str(multi_line).lower())
             .option("nullValue", _READ_NULL_MARKER).schema(schema).csv(uri))
