@@ -49,15 +49,18 @@ def _exists(spark: SparkSession, uri: str) -> bool:
 
 
 def read_backfill_schema() -> T.StructType:
+    """Schema of written backfill output: result columns, then source file and tier folders."""
     return read_tiered_schema([("source_file", "string"), ("tier", "int")])
 
 
 def read_backfill(spark: SparkSession, uri: str) -> DataFrame:
+    """Read backfill output back, source file and tier taken from the folders."""
     back = read_tiered(spark, uri, (), [("source_file", "string"), ("tier", "int")])
     return back.select(*BACKFILL_COLUMNS)
 
 
 def run_backfill(trades: DataFrame, output_uri: str, rules: TierRules = AS_WRITTEN) -> DataFrame:
+    """Backfill every file in ``trades`` into ``output_uri``; returns what was written."""
     write_backfill(backfill_cvd(trades, rules), output_uri)
     return read_backfill(trades.sparkSession, output_uri)
 

@@ -137,6 +137,7 @@ def tiered_cvd_signed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tiered_cvd_by_symbol(trades: DataFrame, rules: TierRules = AS_WRITTEN) -> DataFrame:
+    """Tiered CVD with each venue instrument as its own set of series."""
     return tiered_cvd(trades, ["exchange", "symbol"], rules)
 
 

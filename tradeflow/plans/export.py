@@ -21,6 +21,7 @@ def export_trades_csv(trades: DataFrame, uri: str) -> DataFrame:
 
 
 def export_trades_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all trades as header CSV twice to one folder (the second write replaces the first) and read them back."""
     uri = run_dir(spark, "export_trades_csv")
     trades = table(spark, tables_dir, "market_trades")
     export_trades_csv(trades, uri)
@@ -60,6 +61,7 @@ def read_gzip_by_file(spark: SparkSession, uri: str) -> DataFrame:
 
 
 def export_trades_gzip_by_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write trades as gzip CSV per source file and read the set back with each row's file."""
     uri = run_dir(spark, "export_trades_gzip_by_file")
     write_gzip_by_file(table(spark, tables_dir, "market_trades"), uri)
     return read_gzip_by_file(spark, uri)

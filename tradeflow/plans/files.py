@@ -39,6 +39,7 @@ def trade_file_coverage(files: DataFrame, trades: DataFrame, lines: DataFrame, s
 
 
 def trade_file_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per listed file across the three trade tables, plus unlisted source keys."""
     return trade_file_coverage(table(spark, tables_dir, "trade_files"), table(spark, tables_dir, "market_trades"),
                                line_table(spark, tables_dir), table(spark, tables_dir, "staged_trades"))
 
@@ -90,6 +91,7 @@ def backfill_status(files: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def backfill_status_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State of every listed file after the interrupted backfill."""
     return backfill_status(table(spark, tables_dir, "trade_files"), table(spark, tables_dir, "backfill_runs"))
 
 
@@ -125,6 +127,7 @@ def redelivered_files(files: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def redelivered_files_to_rerun_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files listed more than once and whether their backfill must run again."""
     return redelivered_files(table(spark, tables_dir, "trade_files"), table(spark, tables_dir, "backfill_runs"))
 
 

@@ -33,6 +33,7 @@ def signed_volume_cvd_from_ticks(ticks: DataFrame) -> DataFrame:
 
 
 def signed_volume_cvd(trades: DataFrame) -> DataFrame:
+    """Trades to the conventional per-instrument CVD."""
     return signed_volume_cvd_from_ticks(signed_flow_ticks(trades))
 
 

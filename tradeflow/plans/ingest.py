@@ -78,6 +78,7 @@ def ingest_trades(lines: DataFrame, uri: str) -> DataFrame:
 
 
 def ingest_trades_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse every raw line into staged trades, written per source file; returns what was written."""
     return ingest_trades(line_table(spark, tables_dir), run_dir(spark, "ingest_trades"))
 
 
@@ -120,6 +121,7 @@ def validate_trade_files(lines: DataFrame, uri: str) -> DataFrame:
 
 
 def validate_trade_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate every raw line; returns the quarantine of bad lines with their reasons."""
     return validate_trade_files(line_table(spark, tables_dir), run_dir(spark, "validate_trade_files"))
 
 
@@ -130,6 +132,7 @@ def quarantine_summary(lines: DataFrame) -> DataFrame:
 
 
 def quarantine_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and first line number per raw file and validation reason."""
     return quarantine_summary(line_table(spark, tables_dir))
 
 
@@ -151,6 +154,7 @@ def raw_file_profile(lines: DataFrame) -> DataFrame:
 
 
 def raw_file_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line classes, endings, byte-order mark and quoting per raw file."""
     return raw_file_profile(line_table(spark, tables_dir))
 
 
@@ -182,4 +186,5 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
 
 def scan_csv_inferred_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column types of the raw trade files inferred from their values."""
     return infer_column_types(line_table(spark, tables_dir))

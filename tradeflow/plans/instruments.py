@@ -31,6 +31,7 @@ def instrument_activity_daily(trades: DataFrame, instruments: DataFrame) -> Data
 
 
 def instrument_activity_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily activity per instrument listing, each trade matched to the listing valid at its time."""
     return instrument_activity_daily(table(spark, tables_dir, "market_trades"),
                                      table(spark, tables_dir, "instruments"))
 
@@ -76,6 +77,7 @@ def cross_venue_minute_cvd(trades: DataFrame, instruments: DataFrame) -> DataFra
 
 
 def cross_venue_minute_cvd_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per traded asset and minute: buy and sell units across venues and their running delta."""
     return cross_venue_minute_cvd(table(spark, tables_dir, "market_trades"), table(spark, tables_dir, "instruments"))
 
 
@@ -109,6 +111,7 @@ def unknown_instruments(trades: DataFrame, instruments: DataFrame) -> DataFrame:
 
 
 def unknown_instruments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traded venue symbols without any listing."""
     return unknown_instruments(table(spark, tables_dir, "market_trades"), table(spark, tables_dir, "instruments"))
 
 

@@ -44,6 +44,7 @@ def merge_listings(spark: SparkSession, batch: DataFrame, manifest_uri: str) ->
 
 
 def read_manifest(spark: SparkSession, manifest_uri: str) -> DataFrame:
+    """The current manifest stored at ``manifest_uri``."""
     return current_manifest(spark.read.parquet(versioned.latest(spark, manifest_uri)))
 
 

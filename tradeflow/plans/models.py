@@ -94,6 +94,7 @@ def kmeans_tiers(trades: DataFrame, start_volumes: Sequence[float] = TIER_MIDPOI
 
 
 def kmeans_tick_tiers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four tiers learned from pooled tick volumes by k-means on their logarithm."""
     return kmeans_tiers(table(spark, tables_dir, "market_trades"))
 
 
@@ -150,4 +151,5 @@ def side_classifier(trades: DataFrame) -> DataFrame:
 
 
 def side_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted buy or sell side for trades delivered without one."""
     return side_classifier(table(spark, tables_dir, "market_trades"))

@@ -276,6 +276,7 @@ def late_trades(trades: DataFrame) -> DataFrame:
 
 
 def late_trades_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source file, trades dated before or after the file's date."""
     return late_trades(_trades(spark, tables_dir))
 
 
@@ -312,6 +313,7 @@ def repeated_trades(trades: DataFrame) -> DataFrame:
 
 
 def repeated_trades_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source file, exact repeated rows and re-delivered trades."""
     return repeated_trades(_trades(spark, tables_dir))
 
 
@@ -354,6 +356,7 @@ def trade_gaps(trades: DataFrame, min_gap_us: int = 10 * US_PER_MINUTE) -> DataF
 
 
 def trade_gap_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed outages: gaps of more than ten minutes between trades of a venue instrument."""
     return trade_gaps(_trades(spark, tables_dir))
 
 

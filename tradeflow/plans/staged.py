@@ -51,6 +51,7 @@ def staged_numerics(staged: DataFrame) -> DataFrame:
 
 
 def staged_trade_numerics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged trades with their text numbers typed."""
     return staged_numerics(table(spark, tables_dir, "staged_trades"))
 
 
@@ -62,6 +63,7 @@ def time_formats(staged: DataFrame) -> DataFrame:
 
 
 def staged_file_time_formats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time-text layouts used in each staged file, with counts and an example."""
     return time_formats(table(spark, tables_dir, "staged_trades"))
 
 
@@ -127,6 +129,7 @@ def run_staged_tiered_cvd(staged: DataFrame, output_uri: str) -> DataFrame:
 
 
 def staged_tiered_cvd_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The original tiered CVD run per staged file, written per staged file and tier."""
     return run_staged_tiered_cvd(table(spark, tables_dir, "staged_trades"), run_dir(spark, "staged_tiered_cvd"))
 
 

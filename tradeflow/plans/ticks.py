@@ -94,6 +94,7 @@ def symbol_tick_bars(trades: DataFrame) -> DataFrame:
 
 
 def symbol_tick_bars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Millisecond bars per venue instrument."""
     return symbol_tick_bars(table(spark, tables_dir, "market_trades"))
 
 
@@ -114,6 +115,7 @@ def minute_bars(trades: DataFrame) -> DataFrame:
 
 
 def minute_bars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-minute bars per venue instrument."""
     return minute_bars(table(spark, tables_dir, "market_trades"))
 
 

@@ -14,6 +14,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of the parquet table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

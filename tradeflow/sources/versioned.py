@@ -19,6 +19,7 @@ def _fs(spark: SparkSession, uri: str):
 
 
 def exists(spark: SparkSession, uri: str) -> bool:
+    """Whether ``uri`` exists on its file system."""
     fs, path = _fs(spark, uri)
     return bool(fs.exists(path))
 
@@ -38,6 +39,7 @@ def versions(spark: SparkSession, root: str, committed: bool = True) -> list[int
 
 
 def latest(spark: SparkSession, root: str) -> str | None:
+    """Folder of the latest committed version under ``root``, or None."""
     v = versions(spark, root)
     return f"{root.rstrip('/')}/v={v[-1]:06d}" if v else None
 

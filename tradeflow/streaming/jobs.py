@@ -33,6 +33,7 @@ def _run(stream: DataFrame, store: PartialStore, checkpoint: str) -> DataFrame:
 
 
 def merge_tick_partials(p: DataFrame) -> DataFrame:
+    """Tick partial rows folded to one per millisecond, still in partial form."""
     cols = ["volume_sum", "volume_n", "price_sum", "price_n", "notional_sum", "notional_n", "side_sum"]
     return p.groupBy(TICK_US, "tick_date").agg(*[F.sum(c).alias(c) for c in cols]).select(
         TICK_US, *[F.col(c).cast("bigint").alias(c) if c.endswith("_n") or c == "side_sum" else F.col(c)
@@ -40,6 +41,7 @@ def merge_tick_partials(p: DataFrame) -> DataFrame:
 
 
 def tick_store(uri: str) -> PartialStore:
+    """The partial store of the tick table at ``uri``."""
     return PartialStore(uri, incremental.tick_partials, merge_tick_partials, partition_by=("tick_date",))
 
 
@@ -68,6 +70,7 @@ def stream_tiered_cvd(stream: DataFrame, store: str, checkpoint: str) -> DataFra
 # Minute bars ----------------------------------------------------------------
 
 def minute_partials(trades: DataFrame) -> DataFrame:
+    """Per venue instrument and minute: counts, sums, extremes and side volumes of a batch."""
     t = trades.where(F.col("timestamp").isNotNull())
     return t.groupBy("exchange", "symbol", floor_to("timestamp", US_PER_MINUTE).alias("minute_us")).agg(
         F.count(F.lit(1)).alias("trade_count"),
@@ -80,6 +83,7 @@ def minute_partials(trades: DataFrame) -> DataFrame:
 
 
 def merge_minute_partials(p: DataFrame) -> DataFrame:
+    """Minute partial rows folded to one per minute, still in partial form."""
     return p.groupBy("exchange", "symbol", "minute_us").agg(
         F.sum("trade_count").cast("bigint").alias("trade_count"), F.sum("volume").alias("volume"),
         F.sum("volume_n").cast("bigint").alias("volume_n"), F.sum("notional").alias("notional"),
@@ -89,10 +93,12 @@ def merge_minute_partials(p: DataFrame) -> DataFrame:
 
 
 def minute_store(uri: str) -> PartialStore:
+    """The partial store of the minute bars at ``uri``."""
     return PartialStore(uri, minute_partials, merge_minute_partials)
 
 
 def combine_minutes(p: DataFrame) -> DataFrame:
+    """Minute partial rows to the minute bars."""
     g = p.groupBy("exchange", "symbol", "minute_us").agg(
         F.sum("trade_count").alias("trade_count"), F.sum("volume").alias("v"), F.sum("volume_n").alias("vn"),
         F.sum("notional").alias("nv"), F.sum("notional_n").alias("nn"),
@@ -113,6 +119,7 @@ def stream_minute_bars(stream: DataFrame, store: str, checkpoint: str) -> DataFr
 # Signed CVD -----------------------------------------------------------------
 
 def signed_partials(trades: DataFrame) -> DataFrame:
+    """Per venue instrument and millisecond: buy and sell volume of a batch."""
     t = trades.where(F.col("timestamp").isNotNull() & F.col("amount").isNotNull())
     return t.groupBy("exchange", "symbol", floor_to("timestamp", US_PER_MS).alias(TICK_US)).agg(
         F.coalesce(F.sum(F.when(side_is("side", BUY), F.col("amount"))), F.lit(0.0)).alias("buy_volume"),
@@ -120,11 +127,13 @@ def signed_partials(trades: DataFrame) -> DataFrame:
 
 
 def merge_signed_partials(p: DataFrame) -> DataFrame:
+    """Signed-flow partial rows folded to one per instrument millisecond."""
     return p.groupBy("exchange", "symbol", TICK_US).agg(
         F.sum("buy_volume").alias("buy_volume"), F.sum("sell_volume").alias("sell_volume"))
 
 
 def signed_store(uri: str) -> PartialStore:
+    """The partial store of the signed flow at ``uri``."""
     return PartialStore(uri, signed_partials, merge_signed_partials)
 
 
@@ -148,12 +157,14 @@ def stream_dedupe_trades(stream: DataFrame, store: str, checkpoint: str) -> Data
 
 
 def dedupe_store(uri: str) -> PartialStore:
+    """The partial store of kept trade copies at ``uri``."""
     return PartialStore(uri, dedupe_trades, dedupe_trades)
 
 
 # Late trades ----------------------------------------------------------------
 
 def late_partials(trades: DataFrame) -> DataFrame:
+    """Per source file: late and early rows and the oldest late trade of a batch."""
     t = trades.where(F.col("timestamp").isNotNull()).select(
         "source_file", "timestamp", file_date("source_file").alias("file_date"), utc_date("timestamp").alias("td"))
     late = F.col("td") < F.col("file_date")
@@ -164,12 +175,14 @@ def late_partials(trades: DataFrame) -> DataFrame:
 
 
 def merge_late_partials(p: DataFrame) -> DataFrame:
+    """Late-trade partial rows folded to one per source file."""
     return p.groupBy("source_file").agg(
         F.first("file_date").alias("file_date"), F.sum("late_rows").cast("bigint").alias("late_rows"),
         F.sum("early_rows").cast("bigint").alias("early_rows"), F.min("oldest_us").alias("oldest_us"))
 
 
 def late_store(uri: str) -> PartialStore:
+    """The partial store of the late-trade counts at ``uri``."""
     return PartialStore(uri, late_partials, merge_late_partials)
 
 
@@ -229,25 +242,31 @@ def _locations(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 def stream_tick_bars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tick bars over the trade table read as a stream."""
     return stream_tick_bars(_trade_table_stream(spark, tables_dir), *_locations(spark, "stream_tick_bars"))
 
 
 def stream_tiered_cvd_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The original tiered CVD over the trade table read as a stream."""
     return stream_tiered_cvd(_trade_table_stream(spark, tables_dir), *_locations(spark, "stream_tiered_cvd"))
 
 
 def stream_minute_bars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minute bars over the trade table read as a stream."""
     return stream_minute_bars(_trade_table_stream(spark, tables_dir), *_locations(spark, "stream_minute_bars"))
 
 
 def stream_dedupe_trades_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """De-duplicated trades from the trade table read as a stream."""
     return stream_dedupe_trades(_trade_table_stream(spark, tables_dir), *_locations(spark, "stream_dedupe_trades"))
 
 
 def stream_signed_cvd_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conventional per-instrument CVD over the trade table read as a stream."""
     return stream_signed_cvd(_trade_table_stream(spark, tables_dir), *_locations(spark, "stream_signed_cvd"))
 
 
 def stream_late_trade_monitor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late and early trades per source file over the trade table read as a stream."""
     return stream_late_trade_monitor(_trade_table_stream(spark, tables_dir),
                                      *_locations(spark, "stream_late_trade_monitor"))

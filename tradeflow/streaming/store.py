@@ -60,6 +60,7 @@ class PartialStore:
         return f"{self.uri.rstrip('/')}/compacted"
 
     def schema(self, spark: SparkSession) -> T.StructType:
+        """Schema of the partial rows (without the batch column)."""
         return self.reduce(spark.createDataFrame([], self.input_schema)).schema
 
     def writer(self) -> Callable[[DataFrame, int], None]:
