@@ -48,3 +48,19 @@ def test_time_formats_match_sql(spark, folder):
 def test_staged_tiered_cvd_matches_sql(spark, folder):
     d = tables_dir(folder)
     assert_same_rows(staged.staged_tiered_cvd_job(spark, d), duck(staged.STAGED_TIERED_CVD_SQL, d), key_len=3)
+
+
+SQL_CASES = {
+    "staged_trade_numerics": (staged.staged_trade_numerics_job, staged.STAGED_TRADE_NUMERICS_SQL),
+    "round_time_to_ms": (staged.round_time_to_ms_job, staged.ROUND_TIME_TO_MS_SQL),
+    "parse_time_ms": (staged.parse_time_ms_job, staged.PARSE_TIME_MS_SQL),
+    "parse_epoch_guarded": (staged.parse_epoch_guarded_job, staged.PARSE_EPOCH_GUARDED_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(SQL_CASES))
+def test_staged_text_functions_match_sql(spark, name, folder):
+    job, sql = SQL_CASES[name]
+    d = tables_dir(folder)
+    assert_same_rows(job(spark, d), duck(sql, d))

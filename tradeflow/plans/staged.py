@@ -142,7 +142,7 @@ WITH p AS (
   SELECT staged_file, side, price,
          CASE WHEN regexp_full_match(trim(amount), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
               THEN CAST(trim(amount) AS DOUBLE) END AS amount,
-         epoch_us(TRY_CAST(base AS TIMESTAMP))
+         epoch_us(TRY_STRPTIME(base, '%Y-%m-%d %H:%M:%S'))
            + 1000 * ((CAST(rpad(coalesce(substr(frac, 1, 3), ''), 3, '0') AS INTEGER)
                       + CASE WHEN length(frac) >= 4 AND CAST(substr(frac, 4, 1) AS INTEGER) >= 5 THEN 1 ELSE 0 END)
                      % 1000) AS us
@@ -165,3 +165,52 @@ SELECT staged_file, CAST(tier AS INTEGER) AS tier, make_timestamp(tick_us) AS ti
        CASE WHEN min(cvd) OVER s < max(cvd) OVER s THEN (cvd - avg(cvd) OVER s) / stddev_samp(cvd) OVER s END AS cvd_z
 FROM series WINDOW s AS (PARTITION BY staged_file, tier)
 """
+
+
+_SPLIT_TIME = r"""
+  regexp_extract("time", '^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})(\.([0-9]+))?$', 1) AS base,
+  regexp_extract("time", '^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})(\.([0-9]+))?$', 3) AS frac
+"""
+
+# Reference SQL (DuckDB) for the staged-text functions.
+STAGED_TRADE_NUMERICS_SQL = r"""
+SELECT staged_file, row_index, exchange, symbol,
+       CASE WHEN regexp_full_match("timestamp", '\s*[+-]?[0-9]+(\.0+)?\s*')
+            THEN TRY_CAST(regexp_extract("timestamp", '^\s*([+-]?[0-9]+)', 1) AS BIGINT) END AS "timestamp",
+       CASE WHEN regexp_full_match(local_timestamp, '\s*[+-]?[0-9]+(\.0+)?\s*')
+            THEN TRY_CAST(regexp_extract(local_timestamp, '^\s*([+-]?[0-9]+)', 1) AS BIGINT) END AS local_timestamp,
+       id, side, price,
+       CASE WHEN regexp_full_match(regexp_replace(amount, '^\s+|\s+$', '', 'g'),
+                                   '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+            THEN CAST(regexp_replace(amount, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS amount
+FROM staged_trades
+"""
+
+ROUND_TIME_TO_MS_SQL = r"""
+WITH p AS (SELECT DISTINCT "time" AS time_text, """ + _SPLIT_TIME + r""" FROM staged_trades WHERE "time" IS NOT NULL)
+SELECT time_text,
+       CASE WHEN base <> '' THEN make_timestamp(epoch_us(TRY_STRPTIME(base, '%Y-%m-%d %H:%M:%S'))
+         + 1000 * ((CAST(rpad(substr(frac, 1, 3), 3, '0') AS INTEGER)
+                    + CASE WHEN length(frac) >= 4 AND CAST(substr(frac, 4, 1) AS INTEGER) >= 5 THEN 1 ELSE 0 END)
+                   % 1000)) END AS rounded_time
+FROM p
+"""
+
+PARSE_TIME_MS_SQL = r"""
+WITH p AS (SELECT DISTINCT "time" AS time_text, """ + _SPLIT_TIME + r""" FROM staged_trades WHERE "time" IS NOT NULL)
+SELECT time_text,
+       CASE WHEN base <> '' AND length(frac) <= 3
+            THEN make_timestamp(epoch_us(TRY_STRPTIME(base, '%Y-%m-%d %H:%M:%S'))
+                                + 1000 * CAST(rpad(frac, 3, '0') AS INTEGER)) END AS parsed_time
+FROM p
+"""
+
+PARSE_EPOCH_GUARDED_SQL = r"""
+WITH p AS (SELECT DISTINCT "time" AS time_text, """ + _SPLIT_TIME + r""" FROM staged_trades),
+u AS (SELECT time_text, CASE WHEN base <> '' AND length(frac) <= 3
+                             THEN epoch_us(TRY_STRPTIME(base, '%Y-%m-%d %H:%M:%S')) END AS us FROM p)
+SELECT time_text,
+       CASE WHEN time_text IS NULL OR time_text = '' THEN CAST(0 AS BIGINT)
+            ELSE CAST((us - (((us % 1000000) + 1000000) % 1000000)) // 1000000 AS BIGINT) END AS epoch_seconds
+FROM u
+"""
