@@ -170,3 +170,21 @@ def test_read_lines_across_many_splits(spark, tmp_path):
     assert big == list(enumerate(lines, start=1))
     small = sorted((r.line_no, r.line) for r in got if r.file_key.endswith("small.csv"))
     assert small == [(1, "a"), (2, "b")]
+
+
+SQL_CASES = {
+    "ingest_trades": (ingest.ingest_trades_job, ingest.INGEST_TRADES_SQL, 2),
+    "validate_trade_files": (ingest.validate_trade_files_job, ingest.VALIDATE_TRADE_FILES_SQL, 2),
+    "quarantine_summary": (ingest.quarantine_summary_job, ingest.QUARANTINE_SUMMARY_SQL, 2),
+    "raw_file_profile": (ingest.raw_file_profile_job, ingest.RAW_FILE_PROFILE_SQL, 1),
+    "scan_csv_inferred": (ingest.scan_csv_inferred_job, ingest.SCAN_CSV_INFERRED_SQL, 1),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(SQL_CASES))
+def test_raw_line_jobs_match_sql(spark, name, folder):
+    from tests.conftest import duck
+    job, sql, key = SQL_CASES[name]
+    d = tables_dir(folder)
+    assert_same_rows(job(spark, d), duck(sql, d), key_len=key)

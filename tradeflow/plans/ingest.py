@@ -188,3 +188,94 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 def scan_csv_inferred_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Column types of the raw trade files inferred from their values."""
     return infer_column_types(line_table(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the raw-line jobs.  Copies of a (file_key, line_no)
+# row count once; lines are cleaned, split on commas, unquoted, and empty fields
+# become null, as in the Spark plans.
+_LINES_SQL = r"""
+WITH l AS (SELECT DISTINCT file_key, line_no, line FROM trade_csv_lines),
+c AS (
+  SELECT *, CASE WHEN starts_with(t, chr(65279)) THEN substr(t, 2) ELSE t END AS clean
+  FROM (SELECT *, CASE WHEN ends_with(line, chr(13)) THEN substr(line, 1, length(line) - 1) ELSE line END AS t
+        FROM l)
+),
+f AS (
+  SELECT *, clean NOT IN ('', 'exchange,symbol,timestamp,local_timestamp,id,side,price,amount') AS is_data,
+         string_split(clean, ',') AS raw_fields,
+         list_transform(string_split(clean, ','),
+                        lambda x: nullif(CASE WHEN regexp_full_match(x, '".*"') THEN substr(x, 2, length(x) - 2)
+                                         ELSE x END, '')) AS v
+  FROM c
+),
+r AS (
+  SELECT *,
+    CASE WHEN len(raw_fields) <> 8 THEN 'field_count'
+         WHEN v[3] IS NULL THEN 'missing_timestamp'
+         WHEN (v[3] IS NOT NULL AND NOT (regexp_full_match(v[3], '[+-]?[0-9]+') AND TRY_CAST(v[3] AS BIGINT) IS NOT NULL))
+           OR (v[4] IS NOT NULL AND NOT (regexp_full_match(v[4], '[+-]?[0-9]+') AND TRY_CAST(v[4] AS BIGINT) IS NOT NULL))
+           OR (v[7] IS NOT NULL AND NOT regexp_full_match(v[7], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'))
+           OR (v[8] IS NOT NULL AND NOT regexp_full_match(v[8], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'))
+           THEN 'bad_number'
+         ELSE 'ok' END AS reason
+  FROM f
+)
+"""
+
+INGEST_TRADES_SQL = _LINES_SQL + r"""
+, t AS (
+  SELECT file_key AS source_file, line_no, v[1] AS exchange, v[2] AS symbol,
+         CASE WHEN regexp_full_match(v[3], '[+-]?[0-9]+') THEN TRY_CAST(v[3] AS BIGINT) END AS "timestamp",
+         CASE WHEN regexp_full_match(v[4], '[+-]?[0-9]+') THEN TRY_CAST(v[4] AS BIGINT) END AS local_timestamp,
+         v[5] AS id, v[6] AS side,
+         CASE WHEN regexp_full_match(v[7], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN CAST(v[7] AS DOUBLE) END AS price,
+         CASE WHEN regexp_full_match(v[8], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN CAST(v[8] AS DOUBLE) END AS amount
+  FROM r WHERE is_data AND len(raw_fields) = 8
+)
+SELECT *, make_timestamp("timestamp" - ((("timestamp" % 1000) + 1000) % 1000)) AS "time" FROM t
+"""
+
+VALIDATE_TRADE_FILES_SQL = _LINES_SQL + """
+SELECT file_key, line_no, line, reason FROM r WHERE is_data AND reason <> 'ok'
+"""
+
+QUARANTINE_SUMMARY_SQL = _LINES_SQL + """
+SELECT file_key, reason, count(*) AS line_count, min(line_no) AS first_line_no FROM r WHERE is_data GROUP BY 1, 2
+"""
+
+RAW_FILE_PROFILE_SQL = _LINES_SQL + r"""
+SELECT file_key, count(*) AS lines,
+       count(*) FILTER (WHERE clean = 'exchange,symbol,timestamp,local_timestamp,id,side,price,amount') AS header_lines,
+       count(*) FILTER (WHERE clean = '') AS blank_lines,
+       count(*) FILTER (WHERE is_data) AS data_lines,
+       count(*) FILTER (WHERE is_data AND len(raw_fields) <> 8) AS bad_lines,
+       count(*) FILTER (WHERE ends_with(line, chr(13))) AS crlf_lines,
+       coalesce(bool_or(line_no = 1 AND starts_with(line, chr(65279))), false) AS has_bom,
+       coalesce(bool_or(is_data AND list_bool_or(list_transform(raw_fields, lambda x: regexp_full_match(x, '".*"')))),
+                false) AS quoted
+FROM r GROUP BY file_key
+"""
+
+SCAN_CSV_INFERRED_SQL = _LINES_SQL + r"""
+, vals AS (
+  SELECT p.i AS position, r.v[p.i] AS val
+  FROM r, (SELECT unnest(range(1, 9)) AS i) p
+  WHERE is_data AND len(raw_fields) = 8
+), agg AS (
+  SELECT position, count(val) AS n,
+         count(val) FILTER (WHERE NOT (regexp_full_match(val, '[+-]?[0-9]+') AND TRY_CAST(val AS BIGINT) IS NOT NULL))
+           AS not_int,
+         count(val) FILTER (WHERE NOT regexp_full_match(val, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'))
+           AS not_num
+  FROM vals GROUP BY position
+), cols AS (
+  SELECT * FROM (VALUES (1, 'exchange'), (2, 'symbol'), (3, 'timestamp'), (4, 'local_timestamp'), (5, 'id'),
+                        (6, 'side'), (7, 'price'), (8, 'amount')) t(position, column_name)
+)
+SELECT CAST(cols.position AS INTEGER) AS position, column_name,
+       CASE WHEN coalesce(n, 0) = 0 THEN 'string' WHEN not_int = 0 THEN 'bigint' WHEN not_num = 0 THEN 'double'
+            ELSE 'string' END AS inferred_type
+FROM cols LEFT JOIN agg USING (position)
+"""
