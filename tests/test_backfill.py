@@ -78,3 +78,9 @@ def test_incremental_remerge_changes_nothing(spark):
     incremental.merge_batch(day, "2024-03-02", uri)
     assert_same_rows(incremental.read_ticks(spark, uri), before)
     assert_same_rows(before, ticks.tick_bars_job(spark, d))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_resume_matches_sql(spark, folder):
+    d = tables_dir(folder)
+    assert_same_rows(backfill.backfill_cvd_resume_job(spark, d), duck(backfill.BACKFILL_CVD_RESUME_SQL, d), key_len=3)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeflow.plans.cvd import RESULT_COLUMNS, read_tiered, read_tiered_schema, tiered_cvd, write_tiered
+from tradeflow.plans.cvd import RESULT_COLUMNS, read_tiered, read_tiered_schema, tiered_cvd, tiered_sql, write_tiered
 from tradeflow.plans.rules import AS_WRITTEN, TierRules
 from tradeflow.sources.tables import run_dir, table
 
@@ -132,3 +132,9 @@ def backfill_cvd_resume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "backfill_cvd_resume")
     return resume_backfill(table(spark, tables_dir, "market_trades"), table(spark, tables_dir, "backfill_runs"),
                            f"{root}/output", f"{root}/runs")
+
+
+# Reference SQL (DuckDB): the per-file tiered CVD of files without a succeeded attempt.
+BACKFILL_CVD_RESUME_SQL = tiered_sql(
+    keys=["source_file"],
+    where="AND source_file NOT IN (SELECT file_key FROM backfill_runs WHERE status = 'succeeded')")

@@ -65,3 +65,9 @@ def export_trades_gzip_by_file_job(spark: SparkSession, tables_dir: str) -> Data
     uri = run_dir(spark, "export_trades_gzip_by_file")
     write_gzip_by_file(table(spark, tables_dir, "market_trades"), uri)
     return read_gzip_by_file(spark, uri)
+
+
+# Reference SQL (DuckDB): a round trip returns the trade table itself.
+TRADES_ROUND_TRIP_SQL = """
+SELECT exchange, symbol, "timestamp", local_timestamp, id, side, price, amount, source_file FROM market_trades
+"""
