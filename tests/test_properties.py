@@ -84,3 +84,15 @@ def test_tiered_plan_has_no_python_and_only_blocked_windows(spark):
     assert "Python" not in plan
     windows = [line for line in plan.splitlines() if "Window [" in line and "__loc_" in line]
     assert windows and all("__block" in line for line in windows)
+
+
+def test_plain_zscore_and_tier_counts_operators(spark):
+    from tradeflow.operators.series import tier_counts, zscore
+    data = [("a", 1, 1.0), ("a", 2, 3.0), ("a", 3, 5.0), ("b", 1, 2.0), ("b", 2, 2.0), ("c", 1, 7.0)]
+    df = spark.createDataFrame(data, "k string, t long, v double")
+    z = {(r.k, r.t): r.v_z for r in zscore(df, "v", ["k"]).collect()}
+    assert math.isclose(z[("a", 1)], -1.0) and math.isclose(z[("a", 3)], 1.0) and z[("a", 2)] == 0.0
+    assert z[("b", 1)] is None and z[("c", 1)] is None
+    counts = {r.tier: (r.tick_count, r.total_volume) for r in
+              tier_counts(df.withColumnRenamed("k", "tier").withColumnRenamed("v", "volume")).collect()}
+    assert counts == {"a": (3, 9.0), "b": (2, 4.0), "c": (1, 7.0)}

@@ -6,8 +6,11 @@ Around that core sit ingestion of raw venue CSV files, validation and
 quarantine, per-file backfills, incremental and streaming maintenance of the
 tick table, and a set of feed-quality and activity reports.
 
-Every transformation takes and returns DataFrames and triggers no action;
-only the job functions (``*_job``) read tables and write results.
+Transformations take and return DataFrames.  They are lazy, with two
+exceptions that run Spark jobs when called: the blocked running-sum operators
+checkpoint their windowed rows (and a small per-block table) to
+``spark.checkpoint.dir``, and model fitting runs its iterations.  The job
+functions (``*_job``) read tables from a folder and write results.
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]

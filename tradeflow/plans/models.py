@@ -3,9 +3,9 @@
 ``kmeans_tiers`` learns tier edges from the tick volumes themselves with a
 one-dimensional k-means (Lloyd's iterations).  Each round is one distributed
 aggregation over the ticks; only the k centers (a handful of doubles) travel
-to the driver between rounds, and the tick table is checkpointed once to the
-shared folder (and held in executor memory while the rounds run) so rounds do
-not recompute it.
+to the driver between rounds, and the tick table is spread over all cores and
+checkpointed once to the shared folder (and held in executor memory while the
+rounds run) so rounds do not recompute it.
 
 ``side_classifier`` trains a logistic regression on trades with a known side
 and predicts the aggressor side of trades delivered as unknown or null.
@@ -51,13 +51,14 @@ def kmeans_1d(points: DataFrame, x: str, centers: Sequence[float], max_rounds: i
     previous: list[float] | None = None
     xc = F.col(x)
     for _ in range(max_rounds):
-        cur = nearest_center(xc, centers)
+        assigned = points.select(xc.alias("__x"), nearest_center(xc, centers).alias("__k"),
+                                 (nearest_center(xc, previous) if previous is not None else F.lit(0)).alias("__p"))
+        cur = F.col("__k")
         aggs = []
         for i in range(1, len(centers) + 1):
-            aggs += [F.sum(F.when(cur == i, xc)).alias(f"s{i}"), F.count_if(cur == i).alias(f"n{i}")]
-        if previous is not None:
-            aggs.append(F.count_if(cur != nearest_center(xc, previous)).alias("moved"))
-        row = points.agg(*aggs).first()
+            aggs += [F.sum(F.when(cur == i, F.col("__x"))).alias(f"s{i}"), F.count_if(cur == i).alias(f"n{i}")]
+        aggs.append(F.count_if(cur != F.col("__p")).alias("moved"))
+        row = assigned.agg(*aggs).first()
         if previous is not None and row["moved"] == 0:
             break
         previous = centers
@@ -70,8 +71,8 @@ def kmeans_tiers(trades: DataFrame, start_volumes: Sequence[float] = TIER_MIDPOI
     """Four volume tiers learned by k-means on log10 tick volume, in ascending center order."""
     spark = trades.sparkSession
     shared_dir(spark)
-    ticks = tick_bars(trades).where(F.col("volume") > 0).select(
-        F.log10("volume").alias("x"), "volume").checkpoint(eager=True)
+    ticks = (tick_bars(trades).where(F.col("volume") > 0).select(F.log10("volume").alias("x"), "volume")
+             .repartition(spark.sparkContext.defaultParallelism).checkpoint(eager=True))
     ticks.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         centers = kmeans_1d(ticks, "x", [math.log10(v) for v in start_volumes], max_rounds)
