@@ -58,6 +58,7 @@ def test_manifest_merge_any_order(spark, folder):
     for batch in [late, early, late]:
         got = manifest.merge_listings(spark, batch, uri)
     assert_same_rows(got, expected)
+    assert_same_rows(manifest.read_manifest(spark, uri), expected)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

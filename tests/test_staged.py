@@ -64,3 +64,29 @@ def test_staged_text_functions_match_sql(spark, name, folder):
     job, sql = SQL_CASES[name]
     d = tables_dir(folder)
     assert_same_rows(job(spark, d), duck(sql, d))
+
+
+def test_staged_cvd_from_staged_csv_files(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tradeflow.sources.tables import table
+    d = tables_dir("sf0.001")
+    rows = table(spark, d, "staged_trades")
+    src = tmp_path / "staged"
+    (rows.select("row_index", "exchange", "symbol", "timestamp", "local_timestamp", "id", "side", "price", "amount",
+                 "time", "staged_file")
+     .write.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").partitionBy("staged_file").csv(str(src)))
+    files = staged.read_staged_files(spark, str(src / "*" / "*.csv"))
+    from_files = staged.staged_tiered_cvd(files).select(
+        F.url_decode(F.url_decode(F.regexp_extract("staged_file", r"staged_file=([^/]+)/", 1))).alias("folder"),
+        *staged.RESULT_COLUMNS)
+    from_table = staged.staged_tiered_cvd(rows).select(F.col("staged_file").alias("folder"), *staged.RESULT_COLUMNS)
+    assert_same_rows(from_files, from_table, key_len=3)
+
+
+def test_cast_numerics_nulls_bad_text(spark):
+    from tradeflow.plans.ticks import cast_numerics
+    df = spark.createDataFrame([("1.5", "2"), ("x", None), ("1e3", "-0.25")], "price string, amount string")
+    got = [(r.price, r.amount) for r in cast_numerics(df).collect()]
+    assert got == [(1.5, 2.0), (None, None), (1000.0, -0.25)]

@@ -13,11 +13,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def table_path(folder: str, name: str) -> str:
-    """Path of the parquet table ``name`` in ``folder``."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
