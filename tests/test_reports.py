@@ -55,6 +55,7 @@ MORE = {
     "tiered_cvd_by_symbol": (cvd.tiered_cvd_by_symbol_job, cvd.TIERED_CVD_BY_SYMBOL_SQL, 4),
     "daily_tiered_cvd": (cvd.daily_tiered_cvd_job, cvd.DAILY_TIERED_CVD_SQL, 3),
     "tiered_cvd_deduplicated": (dedupe.tiered_cvd_deduplicated_job, dedupe.TIERED_CVD_DEDUPLICATED_SQL, 2),
+    "volume_signed_tiered_cvd": (flow.volume_signed_tiered_cvd_job, flow.VOLUME_SIGNED_TIERED_CVD_SQL, 2),
 }
 
 
