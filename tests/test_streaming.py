@@ -95,3 +95,24 @@ def test_compaction_keeps_results(spark, tmp_path):
     from tradeflow.plans.incremental import combine_partials
     assert_same_rows(combine_partials(jobs.tick_store(store).partials(spark)).select(*ticks.TICK_COLUMNS),
                      expected, key_len=1)
+
+
+def test_automatic_compaction_in_stream(spark, tmp_path):
+    from dataclasses import replace
+
+    from tradeflow.plans.incremental import combine_partials
+    from tradeflow.sources import versioned
+    from tradeflow.streaming.store import run_to_end
+    trades = table(spark, tables_dir("sf0.001"), "market_trades")
+    files = [r[0] for r in trades.select("source_file").distinct().orderBy("source_file").collect()]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i, f in enumerate(files):
+        trades.where(F.col("source_file") == f).coalesce(1).write.parquet(str(landing / f"f{i:04d}"))
+    store = replace(jobs.tick_store(str(tmp_path / "store")), compact_every=3)
+    stream = (spark.readStream.schema(trades.schema).option("recursiveFileLookup", "true")
+              .option("pathGlobFilter", "*.parquet").option("maxFilesPerTrigger", 10).parquet(str(landing)))
+    run_to_end(stream, store.writer(), str(tmp_path / "ckpt"))
+    assert versioned.versions(spark, store.compacted_uri)
+    got = combine_partials(store.partials(spark)).select(*ticks.TICK_COLUMNS)
+    assert_same_rows(got, ticks.tick_bars_job(spark, tables_dir("sf0.001")), key_len=1)

@@ -50,6 +50,7 @@ class PartialStore:
     merge: Callable[[DataFrame], DataFrame]
     input_schema: T.StructType = csvio.SOURCED_TRADE_SCHEMA
     partition_by: Sequence[str] = field(default_factory=tuple)
+    compact_every: int | None = None
 
     @property
     def batches_uri(self) -> str:
@@ -67,12 +68,16 @@ class PartialStore:
         """A ``foreachBatch`` function writing ``reduce(batch)`` to the batch's own partition.
 
         Spark replays a failed micro-batch with the same id and input, so the
-        replay overwrites the same partition with the same rows.
+        replay overwrites the same partition with the same rows.  With
+        ``compact_every`` the store is compacted after every that many batches;
+        compacting again after a replay gives the same partial rows.
         """
         def write(batch: DataFrame, batch_id: int) -> None:
             part = self.reduce(batch).withColumn("batch", F.lit(int(batch_id)).cast("bigint"))
             (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch", *self.partition_by).parquet(self.batches_uri))
+            if self.compact_every and (int(batch_id) + 1) % self.compact_every == 0:
+                self.compact(batch.sparkSession)
         return write
 
     def _batch_ids(self, spark: SparkSession) -> list[int]:
