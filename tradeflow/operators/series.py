@@ -2,8 +2,10 @@
 
 The running sum is the one operator whose naive form does not scale: a window
 partitioned only by the series key puts a whole series in one task.  Here it
-is computed blockwise (§ ``running_sum``), so its parallelism grows with the
-time span instead of being fixed by the number of series.
+is computed blockwise (see ``running_sum``), so its parallelism grows with the
+time span instead of being fixed by the number of series, and the series
+z-score is merged from per-block moments (see ``running_sum_zscore``) instead
+of a second pass over the rows.
 """
 
 from __future__ import annotations
