@@ -24,10 +24,10 @@ _STRINGS = "packet bigint, bucket int, data binary"
 
 
 def _pack(*parts: np.ndarray | bytes) -> bytes:
-    """Arrays and texts as one compressed string."""
-    raw = [x if isinstance(x, bytes) else np.ascontiguousarray(x, np.int64).tobytes() for x in parts]
+    """Arrays and texts as one compressed string; arrays as differences, which are mostly small."""
+    raw = [x if isinstance(x, bytes) else np.diff(x, prepend=0).astype(np.int64).tobytes() for x in parts]
     sizes = np.array([len(raw), *map(len, raw)], np.int64).tobytes()
-    return zstandard.ZstdCompressor(level=1).compress(b"".join([sizes, *raw]))
+    return zstandard.ZstdCompressor(level=3).compress(b"".join([sizes, *raw]))
 
 
 def _unpack(data: bytes) -> list[memoryview]:
@@ -38,7 +38,7 @@ def _unpack(data: bytes) -> list[memoryview]:
 
 
 def _numbers(part: memoryview) -> np.ndarray:
-    return np.frombuffer(part, np.int64)
+    return np.cumsum(np.frombuffer(part, np.int64))
 
 
 def _packets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +156,7 @@ def _earlier(window: int):
         order = np.lexsort((place, source))
         source, place, smallest = source[order], place[order], smallest[order]
         cuts = np.flatnonzero(np.diff(source, prepend=-1, append=-1)) if len(source) else np.zeros(1, np.int64)
-        answers = [_pack(np.diff(place[a:b], prepend=0), smallest[a:b])
+        answers = [_pack(place[a:b], smallest[a:b])
                    for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
         return pa.table({"packet": pa.array(packets[source[cuts[:-1]]], pa.int64()),
                          "data": pa.array(answers, pa.binary())})
@@ -171,8 +171,8 @@ def _apply(window: int):
             packet = _Packet(data.as_py(), window)
             earliest = np.full(len(packet.starts), np.iinfo(np.int64).max)
             for answer in answers.column("data"):
-                step, smallest = map(_numbers, _unpack(answer.as_py()))
-                earliest[np.cumsum(step)] = smallest
+                place, smallest = map(_numbers, _unpack(answer.as_py()))
+                earliest[place] = smallest
             # Every window takes what is known of the window at the same place in its packet's first such string.
             length = packet.last - packet.first + 1
             begin = np.repeat(packet.first - (np.cumsum(length) - length), length) + np.arange(length.sum())
