@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ from tradeflow.llm.tokenizers import piece_model
 from tradeflow.sources.tables import table
 
 # Texts are encoded in slices of about this size.
-_SLICE = 1 << 20
+_SLICE = 1 << 19
 # Longer stretches without a space are cut; no piece of a sample goes on beyond a cut.
-_WORD_BYTES = 64
+_WORD_BYTES = 48
 # Pieces with more bytes, a few of a vocabulary, are left out of samples; shorter ones spell them.
 _PIECE_BYTES = 16
 _NEVER = -np.inf
@@ -60,23 +61,30 @@ class Pieces:
         ids, ranks = (np.array(x)[order] for x in zip(*rank.values(), strict=True))
         return cls(text, keys[order], ids.astype(np.int32), 1 / ranks / (1 / ranks).sum(), max(map(len, rank)))
 
-    def decode(self, ids: list[int]) -> str:
-        """Text of a list of ids; bytes that are no valid text are replaced."""
-        return b"".join(map(self.text.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """Texts of lists of ids; bytes that are no valid text are replaced."""
+        lists = pa.ListArray.from_arrays(ids.offsets, pa.array(self.text, pa.binary()).take(ids.values),
+                                         mask=ids.is_null())
+        texts = pc.binary_join(lists, b"")
+        try:
+            texts = texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            texts = pa.array([x if x is None else x.decode(errors="replace") for x in texts.to_pylist()], pa.string())
+        return pc.replace_substring_regex(texts, "\\A ", "")
 
 
 class _Lattice:
     """All segmentations of the distinct words of a slice.
 
-    A word has a node before its first byte and after each byte.  ``share[node, length - 1]`` is the probability that,
-    in a random segmentation of the text up to the node, the last piece has ``length`` bytes.
+    A word has a node before its first byte and after each byte.  ``up_to[node, length - 1]`` is the probability that,
+    in a random segmentation of the word up to the node, the last piece has at most ``length`` bytes.
     """
 
     def __init__(self, pieces: Pieces, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray):
         words, longest = len(starts), pieces.longest
         room = np.repeat(ends, ends - starts) - np.arange(len(letters))
         word = np.repeat(np.arange(words), ends - starts)
-        chance = np.zeros((len(letters) + words, longest))
+        chance = np.zeros((len(letters) + words, longest), np.float32)
         self.ids = np.zeros((len(letters) + words, longest), np.int32)
         hashes = StretchHashes(letters)
         bitmap = np.zeros(1 << 22, np.bool_)
@@ -93,17 +101,24 @@ class _Lattice:
             self.ids[node, length - 1] = pieces.ids[place[known]]
         self.first = starts + np.arange(words)
         self.last = ends + np.arange(words)
-        total = np.zeros(len(chance))
+        self.probability = np.zeros(len(pieces.text))
+        self.probability[pieces.ids] = pieces.probability.astype(np.float32)  # as in the sums
+        self.total = total = np.zeros(len(chance))
         total[self.first] = 1
         sizes = ends - starts
         for step in range(1, int(sizes.max(initial=0)) + 1):
             node = self.first[sizes >= step] + step
             reach = min(step, longest)
-            chance[node, :reach] *= total[node[:, None] - np.arange(1, reach + 1)]
-            total[node] = chance[node, :reach].sum(axis=1)
-            chance[node, :reach] /= total[node, None]
-        self.share = chance
-        self.rows = chance.astype(np.float32)
+            share = np.cumsum(chance[node, :reach] * total[node[:, None] - np.arange(1, reach + 1)], axis=1)
+            total[node] = share[:, -1]
+            chance[node, :reach] = share / share[:, -1:]
+            chance[node, reach:] = 1
+        self.up_to = chance
+
+    def share(self, node: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Probability that the last piece before a node has the given length."""
+        share = self.probability[self.ids[node, length - 1]] * self.total[node - length] / self.total[node]
+        return np.minimum(share, 1)
 
 
 def _stream(seed: np.ndarray, counter: np.ndarray | int) -> np.ndarray:
@@ -153,7 +168,7 @@ class _Samples:
         index = index[node > first]
         while len(index):
             now, who = node[index], occurrence[index]
-            length = self._pick(self.lattice.rows[now], _uniform(self.seed[who], 256 * len(self.paths) + step))
+            length = self._pick(self.lattice.up_to[now], _uniform(self.seed[who], 256 * len(self.paths) + step))
             steps.append((index, np.full(len(index), step), now, length))
             node = node.copy() if not step else node
             node[index] = now - length
@@ -169,16 +184,16 @@ class _Samples:
         return occurrence[index[order]], node[order], length[order]
 
     @staticmethod
-    def _pick(share: np.ndarray, uniform: np.ndarray) -> np.ndarray:
-        total = np.cumsum(share, axis=1)
-        return 1 + (total < (uniform * (1 - 1e-6))[:, None].astype(np.float32) * total[:, -1:]).sum(axis=1)
+    def _pick(up_to: np.ndarray, uniform: np.ndarray) -> np.ndarray:
+        """Length of a piece, from the summed probabilities of all lengths."""
+        return 1 + np.count_nonzero(up_to < (uniform * (1 - 1e-6)).astype(np.float32)[:, None] * up_to[:, -1:], axis=1)
 
     def _add(self, occurrence: np.ndarray, node: np.ndarray, length: np.ndarray, shared: np.ndarray,
              bound: np.ndarray) -> None:
         """Add a path for each text.  Its first ``shared`` steps are another path's, which keeps the regions there."""
         text = self.text[occurrence]
         sizes = np.bincount(text, minlength=len(self.counts))
-        share = self.lattice.share[node, length - 1]
+        share = self.lattice.share(node, length)
         log = np.log(share)
         sums = np.concatenate([[0], np.cumsum(log)])
         start = np.cumsum(sizes) - sizes
@@ -229,9 +244,12 @@ class _Samples:
             shared[text] = at - start
             prefix = np.repeat(start, at - start) + _ramp(at - start)
             node, occurrence = path["node"][at], path["occurrence"][at]
-            share = self.lattice.share[node]
-            free = np.where(path["taken"][at, None] >> np.arange(1, share.shape[1] + 1) & 1, 0, share)
-            length = self._pick(free, _uniform(self.seed[occurrence], 256 * len(self.paths) + 255))
+            lengths = np.arange(1, self.lattice.ids.shape[1] + 1)
+            fits = lengths <= (node - self.lattice.first[self.word[occurrence]])[:, None]
+            free = np.where(fits & (self.lattice.ids[node] > 0) & ~(path["taken"][at, None] >> lengths & 1).astype(bool),
+                            self.lattice.share(node[:, None], np.where(fits, lengths, 1)), 0)
+            length = self._pick(np.cumsum(free / free.sum(axis=1, keepdims=True), axis=1),
+                                _uniform(self.seed[occurrence], 256 * len(self.paths) + 255))
             path["taken"][at] |= np.int64(1) << length
             free[np.arange(len(at)), length - 1] = 0
             rest = np.zeros(len(path["node"]))
@@ -348,8 +366,7 @@ def decoded(spark: SparkSession, pieces: Pieces, ids: str | Column) -> Column:
     @F.arrow_udf("string")
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            yield pa.array([None if not x.is_valid else shared.value.decode(x.values.to_numpy().tolist())
-                            for x in column], pa.string())
+            yield shared.value.decode(column)
 
     return decode(ids)
 
@@ -363,7 +380,9 @@ def segmentation_samples(docs: DataFrame, model_file: str | None = None, *, samp
     spark = docs.sparkSession
     pieces = Pieces.load(model_file or piece_model())
     found = docs.select("doc_id", "text", sampled_pieces(spark, pieces, "text", "doc_id", samples=samples).alias("found"))
-    rows = found.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.posexplode("found").alias("k", "x"))
+    # Every text has a sample.  Without "outer", Spark would draw all samples twice, once to skip texts without any.
+    rows = found.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
+                        F.posexplode_outer("found").alias("k", "x"))
     return rows.select("doc_id", (F.col("k") + 1).alias("sample"), F.size("x.ids").cast("long").alias("n_pieces"),
                        F.xxhash64("x.ids").alias("ids_hash"), "x.log_probability", "x.log_inclusion",
                        (decoded(spark, pieces, "x.ids") == F.col("text")).alias("round_trip"))
