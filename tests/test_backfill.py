@@ -46,6 +46,18 @@ def test_backfill_rerun_replaces_only_its_file(spark):
     assert backfill.read_backfill(spark, uri).count() == first
 
 
+def test_backfill_rerun_leaves_no_rows_of_a_tier_that_became_empty(spark):
+    trades = table(spark, tables_dir("sf0.001"), "market_trades")
+    uri = run_dir(spark, "test_rerun_tier")
+    first = backfill.run_backfill(trades, uri)
+    one = first.where("tier = 4").select("source_file").orderBy("source_file").first()[0]
+    others = rows_of(first.where(F.col("source_file") != one))
+    small = trades.where(F.col("source_file") == one).withColumn("amount", F.lit(1e-6))
+    again = backfill.run_backfill(small, uri)
+    assert {r.tier for r in again.where(F.col("source_file") == one).select("tier").distinct().collect()} == {1}
+    assert_same_rows(again.where(F.col("source_file") != one), others, key_len=3)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_manifest_merge_any_order(spark, folder):
     d = tables_dir(folder)

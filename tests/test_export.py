@@ -1,5 +1,5 @@
+import csv
 import gzip
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,24 +40,27 @@ def test_gzip_by_file_round_trip(spark, folder):
     _exact(spark, export.export_trades_gzip_by_file_job(spark, tables_dir(folder)), trades)
 
 
-def test_gzip_files_per_source_in_receive_order(spark):
+def test_gzip_files_per_source_in_receive_order(spark, tmp_path):
     trades = table(spark, tables_dir("sf0.001"), "market_trades")
-    uri = run_dir(spark, "test_gzip")
-    export.write_gzip_by_file(trades, uri, rows_per_file=200)
-    local = uri.replace("file:", "")
-    for src in [r[0] for r in trades.select("source_file").distinct().limit(3).collect()]:
-        n = trades.where(F.col("source_file") == src).count()
-        folders = [d for d in os.listdir(local) if d.startswith("source_file=")]
-        assert folders
-        expect = sorted(trades.where(F.col("source_file") == src).select("local_timestamp").collect(),
-                        key=lambda r: (r[0] is None, r[0] or 0))
-        back = export.read_gzip_by_file(spark, uri).where(F.col("source_file") == src)
-        assert back.count() == n
-        assert len(expect) == n
-    files = [os.path.join(dp, f) for dp, _, fs in os.walk(local) for f in fs if f.endswith(".csv.gz")]
-    assert files
-    with gzip.open(files[0], "rt") as fh:
-        assert fh.readline().startswith("exchange,symbol,timestamp")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        export.write_gzip_by_file(trades, str(tmp_path / "out"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = sorted((tmp_path / "out").glob("*/*.csv.gz"))
+    assert len(files) == len({f.parent for f in files}) == trades.select("source_file").distinct().count()
+    for file in files:
+        with gzip.open(file, "rt", newline="") as lines:
+            received = [row["local_timestamp"] for row in csv.DictReader(lines)]
+        keys = [(not x, int(x or 0)) for x in received]
+        assert keys == sorted(keys)
+
+
+def test_csv_export_replaces_earlier_rows(spark, tmp_path):
+    trades = table(spark, tables_dir("sf0.001"), "market_trades")
+    export.export_trades_csv(trades, str(tmp_path / "out"))
+    few = trades.limit(5)
+    assert export.export_trades_csv(few, str(tmp_path / "out")).count() == 5
 
 
 def test_read_trades_gzip_with_source_and_inference(spark):
@@ -65,10 +68,10 @@ def test_read_trades_gzip_with_source_and_inference(spark):
     trades = table(spark, tables_dir("sf0.001"), "market_trades")
     uri = run_dir(spark, "test_read_trades")
     export.write_gzip_by_file(trades, uri)
-    back = csvio.read_trades(spark, f"{uri}/*/*/*.csv.gz", with_source=True)
+    back = csvio.read_trades(spark, f"{uri}/*/*.csv.gz", with_source=True)
     assert back.count() == trades.count()
     assert back.where(F.col("source_path").endswith(".csv.gz")).count() == trades.count()
     assert back.schema["timestamp"].dataType.simpleString() == "bigint"
-    inferred = csvio.read_trades(spark, f"{uri}/*/*/*.csv.gz", schema=None)
+    inferred = csvio.read_trades(spark, f"{uri}/*/*.csv.gz", schema=None)
     types = dict((f.name, f.dataType.simpleString()) for f in inferred.schema.fields)
     assert types["price"] == "double" and types["exchange"] == "string"

@@ -188,3 +188,22 @@ def test_raw_line_jobs_match_sql(spark, name, folder):
     job, sql, key = SQL_CASES[name]
     d = tables_dir(folder)
     assert_same_rows(job(spark, d), duck(sql, d), key_len=key)
+
+
+def test_one_staged_file_per_source_file_and_all_outputs(spark, tmp_path):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        lines = ingest.line_table(spark, tables_dir("sf0.001"))
+        ingest.validate_trade_files(lines, str(tmp_path / "out"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    rows = lines_of("sf0.001")
+    good = [r for r in rows if clean(r["line"]) not in ("", HEADER) and reason(clean(r["line"])) == "ok"]
+    files = list((tmp_path / "out" / "trades").glob("*/*.csv"))
+    assert len(files) == len({r["file_key"] for r in good})
+    assert_same_rows(ingest.read_staged(spark, str(tmp_path / "out" / "trades")), expected_parse(good), key_len=2)
+    counts = {r.file_key: (r.good_lines, r.bad_lines) for r in spark.read.parquet(str(tmp_path / "out" / "line_counts")).collect()}
+    for key in {r["file_key"] for r in rows}:
+        reasons = [reason(clean(r["line"])) for r in rows
+                   if r["file_key"] == key and clean(r["line"]) not in ("", HEADER)]
+        assert counts.get(key, (0, 0)) == (reasons.count("ok"), len(reasons) - reasons.count("ok"))

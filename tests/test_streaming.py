@@ -116,3 +116,10 @@ def test_automatic_compaction_in_stream(spark, tmp_path):
     assert versioned.versions(spark, store.compacted_uri)
     got = combine_partials(store.partials(spark)).select(*ticks.TICK_COLUMNS)
     assert_same_rows(got, ticks.tick_bars_job(spark, tables_dir("sf0.001")), key_len=1)
+
+
+def test_trade_table_stored_as_a_folder(spark, tmp_path):
+    trades = table(spark, tables_dir("sf0.001"), "market_trades")
+    trades.repartition(5).write.parquet(str(tmp_path / "market_trades.parquet"))
+    assert_same_rows(jobs.stream_late_trade_monitor_job(spark, str(tmp_path)),
+                     reports.late_trades_report_job(spark, tables_dir("sf0.001")), key_len=1)

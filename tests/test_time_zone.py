@@ -30,3 +30,19 @@ def test_same_result_in_another_session_zone(spark, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert_same_rows(got, duck(sql, d), key_len=key)
+
+
+def test_time_text_across_a_clock_change_and_before_a_line_break(spark):
+    from pyspark.sql import functions as F
+
+    from tradeflow.functions import time as t
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = spark.createDataFrame([(1710037800123456, "2024-03-10 02:30:00.123\n")], "us long, text string")
+        got = rows.select(t.format_epoch("us"), t.parse_millis("text"), t.round_to_millis("text"),
+                          t.time_text_format("text"), t.parse_millis(F.rtrim(F.regexp_replace("text", "\n", "")))
+                          == F.timestamp_micros(F.lit(1710037800123000))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(got) == ("2024-03-10 02:30:00.123", None, None, "other", True)

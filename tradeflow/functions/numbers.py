@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_INTEGRAL_FLOAT = r"^\s*([+-]?[0-9]+)(\.0+)?\s*$"
+DECIMAL_INTEGER = r"^[+-]?[0-9]+\z"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_INTEGRAL_FLOAT = r"^\s*([+-]?[0-9]+)(\.0+)?\s*\z"
 
 
 def _col(c) -> Column:

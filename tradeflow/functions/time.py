@@ -17,11 +17,8 @@ US_PER_HOUR = 60 * US_PER_MINUTE
 US_PER_DAY = 24 * US_PER_HOUR
 
 # Text layout of staged trade times: date, one space, time, optional fraction.
-_TIME_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.([0-9]+))?$"
-_ISO_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$"
-_EPOCH_NTZ = "1970-01-01 00:00:00"
-
-STAGED_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss.SSS"
+_TIME_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.([0-9]+))?\z"
+_ISO_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z\z"
 
 
 def _col(c) -> Column:
@@ -70,10 +67,19 @@ def utc_hour_of_day(c) -> Column:
     return floor_div(F.pmod(_col(c), F.lit(US_PER_DAY)), US_PER_HOUR).cast("int")
 
 
-def format_epoch(c, pattern: str = STAGED_TIME_PATTERN) -> Column:
-    """Render epoch microseconds as UTC text; fraction digits are truncated."""
-    wall = F.timestamp_add("MICROSECOND", _col(c), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
-    return F.date_format(wall, pattern)
+def format_epoch(c) -> Column:
+    """Render epoch microseconds as UTC text, ``yyyy-MM-dd HH:mm:ss.SSS``; finer digits are cut off.
+
+    The text is put together from the UTC date and whole numbers, so neither the session time zone nor its clock
+    changes can alter it.
+    """
+    day = F.pmod(_col(c), F.lit(US_PER_DAY))
+
+    def part(unit_us: int, count: int, width: int = 2) -> Column:
+        return F.lpad((floor_div(day, unit_us) % count).cast("string"), width, "0")
+
+    clock = F.concat_ws(":", part(US_PER_HOUR, 24), part(US_PER_MINUTE, 60), part(US_PER_SECOND, 60))
+    return F.concat(utc_date(c).cast("string"), F.lit(" "), clock, F.lit("."), part(US_PER_MS, 1000, 3))
 
 
 def _fields(text: Column):
@@ -142,8 +148,8 @@ def time_text_format(text) -> Column:
     text = _col(text)
     base = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
     return (F.when(text.isNull() | (text == ""), F.lit("null"))
-            .when(text.rlike(base + r"\.[0-9]{3}$"), F.lit("ms"))
-            .when(text.rlike(base + r"\.[0-9]{6}$"), F.lit("us"))
-            .when(text.rlike(base + "$"), F.lit("seconds"))
+            .when(text.rlike(base + r"\.[0-9]{3}\z"), F.lit("ms"))
+            .when(text.rlike(base + r"\.[0-9]{6}\z"), F.lit("us"))
+            .when(text.rlike(base + r"\z"), F.lit("seconds"))
             .when(text.rlike(_ISO_TEXT), F.lit("iso"))
             .otherwise(F.lit("other")))

@@ -20,6 +20,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeflow.operators.series import broadcast_if_small
+from tradeflow.sources.tables import shared_dir
+
 _FAR_FUTURE = 2**62
 
 
@@ -55,14 +58,16 @@ def match_listing(events: DataFrame, intervals: DataFrame, time_us: str,
                   keys: Sequence[str] = ("exchange", "symbol"), listing_columns: Sequence[str] = ()) -> DataFrame:
     """Inner-join events to the interval containing ``time_us``; unmatched events drop out.
 
-    The interval table is small and fixed by the listings, so the planner
-    broadcasts it by its measured size; a hot instrument then costs nothing
-    extra.  Listing columns are renamed with ``listing_`` when they clash.
+    The interval table is written once and broadcast after a count of its rows;
+    trades are then neither shuffled nor sorted, and a hot instrument costs
+    nothing extra.  Listing columns are renamed with ``listing_`` when they clash.
     """
     keys = list(keys)
     cols = [c for c in listing_columns if c not in keys]
     right = intervals.select(*[F.col(k).alias(f"__k_{k}") for k in keys], "__from_us", "__to_us",
                              *[F.col(c).alias(f"listing_{c}") for c in cols])
+    shared_dir(events.sparkSession)
+    right = broadcast_if_small(right.checkpoint())
     cond = [F.col(k) == F.col(f"__k_{k}") for k in keys]
     cond += [F.col(time_us) >= F.col("__from_us"), F.col(time_us) < F.col("__to_us")]
     joined = events.join(right, cond, "inner")

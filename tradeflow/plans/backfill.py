@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeflow.plans.cvd import RESULT_COLUMNS, read_tiered, read_tiered_schema, tiered_cvd, tiered_sql, write_tiered
+from tradeflow.plans.cvd import RESULT_COLUMNS, read_tiered, read_tiered_schema, replace_series, tiered_cvd, tiered_sql
 from tradeflow.plans.rules import AS_WRITTEN, TierRules
 from tradeflow.sources.tables import run_dir, table
 
@@ -37,9 +37,9 @@ def backfill_cvd(trades: DataFrame, rules: TierRules = AS_WRITTEN) -> DataFrame:
     return tiered_cvd(trades, ["source_file"], rules)
 
 
-def write_backfill(result: DataFrame, uri: str) -> None:
-    """Write per (source file, tier) folders, replacing only the files present in ``result``."""
-    write_tiered(result, uri, ["source_file", "tier"], replace="partitions", bounded=True)
+def write_backfill(trades: DataFrame, uri: str, rules: TierRules = AS_WRITTEN) -> None:
+    """Write per (source file, tier) folders, replacing the whole output of the files in ``trades`` and no other."""
+    replace_series(backfill_cvd(trades, rules), trades, uri, "source_file")
 
 
 def _exists(spark: SparkSession, uri: str) -> bool:
@@ -61,7 +61,7 @@ def read_backfill(spark: SparkSession, uri: str) -> DataFrame:
 
 def run_backfill(trades: DataFrame, output_uri: str, rules: TierRules = AS_WRITTEN) -> DataFrame:
     """Backfill every file in ``trades`` into ``output_uri``; returns what was written."""
-    write_backfill(backfill_cvd(trades, rules), output_uri)
+    write_backfill(trades, output_uri, rules)
     return read_backfill(trades.sparkSession, output_uri)
 
 
@@ -110,7 +110,7 @@ def resume_backfill(trades: DataFrame, runs: DataFrame, output_uri: str, log_uri
     files = todo.select(F.col("source_file").alias("file_key")).distinct()
     started = F.lit(datetime.now(timezone.utc)).cast("timestamp")
     try:
-        write_backfill(backfill_cvd(todo, rules), output_uri)
+        write_backfill(todo, output_uri, rules)
     except Exception:
         failed = _attempts(files, runs, "failed", traceback.format_exc(), started, F.lit(None).cast("timestamp"))
         failed.write.mode("append").parquet(log_uri)

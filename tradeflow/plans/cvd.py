@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradeflow.functions.sides import clamp, volume_delta
-from tradeflow.functions.time import US_PER_DAY, US_PER_HOUR, utc_date
+from tradeflow.functions.time import US_PER_HOUR, utc_date
 from tradeflow.operators.series import assign_tiers, running_sum_zscore
 from tradeflow.plans.rules import AS_WRITTEN, SIGNED, TierRules
 from tradeflow.plans.ticks import TICK_US, tick_bars
 from tradeflow.sources import csv as csvio
+from tradeflow.sources import versioned
 from tradeflow.sources.tables import run_dir, table
 
 RESULT_COLUMNS = ["tier", "tick_time", "volume", "mean_price", "notional", "side_sum",
@@ -34,26 +35,17 @@ def tier_ticks(ticks: DataFrame, rules: TierRules = AS_WRITTEN) -> DataFrame:
         "delta", volume_delta("direction", "volume"))
 
 
-def series_block(by: Sequence[str]) -> int:
-    """Block width of the blocked running sums.
+def cvd_series(tiered: DataFrame, by: Sequence[str] = ("tier",), block: int = US_PER_HOUR) -> DataFrame:
+    """Running volume and CVD in tick order within each ``by`` series, plus the CVD z-score.
 
-    The pooled tier series are dense (up to 1,000 ticks a second), so an hour
-    bounds a block at 3.6 M ticks.  Series split by instrument, file or day are
-    sparse, and a day keeps their per-block table much smaller than the ticks
-    while still bounding a block at 86.4 M ticks.
+    Sums run in blocks of an hour, which holds at most 3.6 M millisecond ticks however busy the series is.
     """
-    return US_PER_HOUR if list(by) == ["tier"] else US_PER_DAY
-
-
-def cvd_series(tiered: DataFrame, by: Sequence[str] = ("tier",), block: int | None = None) -> DataFrame:
-    """Running volume and CVD in tick order within each ``by`` series, plus the CVD z-score."""
-    block = block or series_block(by)
     return running_sum_zscore(tiered, {"cum_volume": "volume", "cvd": "delta"}, TICK_US, list(by), "cvd", "cvd_z",
                               block)
 
 
 def tiered_cvd(trades: DataFrame, keys: Sequence[str] = (), rules: TierRules = AS_WRITTEN,
-               time_us: str = "timestamp", block: int | None = None) -> DataFrame:
+               time_us: str = "timestamp", block: int = US_PER_HOUR) -> DataFrame:
     """Trades to the tiered CVD result, one row per (keys, tier, tick).
 
     ``keys`` are extra series columns (for example ``exchange, symbol`` or
@@ -72,8 +64,8 @@ def write_tiered(result: DataFrame, uri: str, partition_by: Sequence[str] = ("ti
     Range partitioning on (partition keys, tick time) gives each task one
     contiguous stretch of one series, so part files of a folder, taken in
     name order, are in tick order, and no series has to fit in one task.
-    ``bounded=True`` says each folder's rows are bounded by time (one source
-    file, one staged file or one day of millisecond ticks): each folder is then
+    ``bounded=True`` says each folder's rows come from one source or staged
+    file, which one task read anyway: each folder is then
     hash-placed in one task and sorted there, which spares the range sampling.
     """
     cols = [c for c in result.columns if c != TICK_US]
@@ -82,6 +74,24 @@ def write_tiered(result: DataFrame, uri: str, partition_by: Sequence[str] = ("ti
     csvio.write_csv(ordered.select(*cols), uri, partition_by, replace=replace)
 
 
+def replace_series(result: DataFrame, runs: DataFrame, uri: str, key: str) -> None:
+    """Write (``key``, tier) folders so that every key in ``runs`` has this result's rows only.
+
+    Folders of other keys stay.  A tier that an earlier run of a key had and this result lacks is overwritten with no
+    rows; the write itself replaces only folders it has rows for.
+    """
+    spark, keys = result.sparkSession, [(key, "string"), ("tier", "int")]
+    stale = []
+    if versioned.exists(spark, uri):
+        folder = F.regexp_replace(F.regexp_replace("_metadata.file_path", "/[^/]*$", ""), r"\\+", "%2B")
+        old = read_tiered(spark, uri, (), keys).select(key, "tier", F.url_decode(folder).alias("folder")).distinct()
+        stale = (old.join(runs.select(key).distinct(), key, "left_semi")
+                 .join(result.select(key, "tier").distinct(), [key, "tier"], "left_anti").collect())
+    write_tiered(result, uri, [key, "tier"], replace="partitions", bounded=True)
+    for row in stale:
+        csvio.write_csv(spark.createDataFrame([], T.StructType(_result_fields())), row.folder)
+
+
 _KEY_TYPES = {"string": T.StringType(), "int": T.IntegerType(), "date": T.DateType()}
 
 
@@ -173,7 +183,7 @@ def daily_tiered_cvd_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily-restarting tiered CVD, written per trade date and tier."""
     out = run_dir(spark, "daily_tiered_cvd")
     result = daily_tiered_cvd(table(spark, tables_dir, "market_trades"))
-    write_tiered(result, out, ["trade_date", "tier"], bounded=True)
+    write_tiered(result, out, ["trade_date", "tier"])
     back = read_tiered(spark, out, (), [("trade_date", "date"), ("tier", "int")])
     return back.select("trade_date", *RESULT_COLUMNS)
 

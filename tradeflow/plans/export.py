@@ -10,9 +10,6 @@ from tradeflow.sources.tables import run_dir, table
 
 TRADE_COLUMNS = csvio.SOURCED_TRADE_SCHEMA.names
 
-# A source file's rows are split into several gzip files only beyond this many rows.
-ROWS_PER_FILE = 5_000_000
-
 
 def export_trades_csv(trades: DataFrame, uri: str) -> DataFrame:
     """Write trades as header CSV to ``uri`` (replacing its content) and read them back typed."""
@@ -21,43 +18,21 @@ def export_trades_csv(trades: DataFrame, uri: str) -> DataFrame:
 
 
 def export_trades_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write all trades as header CSV twice to one folder (the second write replaces the first) and read them back."""
-    uri = run_dir(spark, "export_trades_csv")
-    trades = table(spark, tables_dir, "market_trades")
-    export_trades_csv(trades, uri)
-    return export_trades_csv(trades, uri)
-
-
-def write_gzip_by_file(trades: DataFrame, uri: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """One gzip header CSV per source file, rows in receive-time order (nulls last).
-
-    Written as ``{uri}/source_file=<key>/piece=<n>/part-*.csv.gz``.  A source
-    file with up to ``rows_per_file`` rows is one piece and one gzip file.  A
-    larger one is cut into several pieces by receive-time range, so no single
-    task has to write a hot source file alone; its pieces in order are in
-    receive-time order.  The per-file sizes come from one small aggregate.
-    """
-    lts = F.col("local_timestamp")
-    stats = trades.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("__n"), F.min(lts).alias("__lo"), F.max(lts).alias("__hi"))
-    pieces = F.ceil(F.col("__n") / F.lit(rows_per_file)).cast("bigint")
-    span = F.col("__hi") - F.col("__lo") + F.lit(1)
-    piece = (F.when(pieces <= 1, F.lit(0))
-             .when(lts.isNull(), pieces - 1)
-             .otherwise(F.least(pieces - 1, F.floor((lts - F.col("__lo")) / span * pieces))).cast("int"))
-    placed = trades.join(stats, "source_file", "inner").withColumn("piece", piece)
-    ordered = (placed.repartition("source_file", "piece")
-               .sortWithinPartitions("source_file", "piece", lts.isNull(), lts)
-               .select(*[c for c in TRADE_COLUMNS if c != "source_file"], "source_file", "piece"))
-    csvio.write_csv(ordered, uri, partition_by=["source_file", "piece"], compression="gzip")
+    """Write all trades as header CSV to a folder, replacing what it holds, and read them back."""
+    return export_trades_csv(table(spark, tables_dir, "market_trades"), run_dir(spark, "export_trades_csv"))
+
+
+def write_gzip_by_file(trades: DataFrame, uri: str) -> None:
+    """One gzip header CSV per source file, ``{uri}/source_file=<key>/part-*.csv.gz``, rows in receive order (nulls last)."""
+    received = F.col("local_timestamp")
+    ordered = (trades.select(*TRADE_COLUMNS).repartition("source_file")
+               .sortWithinPartitions("source_file", received.asc_nulls_last()))
+    csvio.write_csv(ordered, uri, partition_by=["source_file"], compression="gzip")
 
 
 def read_gzip_by_file(spark: SparkSession, uri: str) -> DataFrame:
     """Read every written file back together; each row's source file comes from its folder."""
-    from pyspark.sql import types as T
-    schema = T.StructType([f for f in csvio.SOURCED_TRADE_SCHEMA.fields if f.name != "source_file"]
-                          + [T.StructField("source_file", T.StringType()), T.StructField("piece", T.IntegerType())])
-    return csvio.read_csv(spark, uri, schema).select(*TRADE_COLUMNS)
+    return csvio.read_csv(spark, uri, csvio.SOURCED_TRADE_SCHEMA).select(*TRADE_COLUMNS)
 
 
 def export_trades_gzip_by_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.functions.sides import BUY, SELL, side_is
-from tradeflow.functions.time import US_PER_DAY, US_PER_MS, floor_to
+from tradeflow.functions.time import US_PER_HOUR, US_PER_MS, floor_to
 from tradeflow.operators.series import assign_tiers, running_sum, running_sum_zscore
 from tradeflow.plans.ticks import TICK_US
 from tradeflow.sources.tables import table
@@ -27,7 +27,7 @@ def signed_volume_cvd_from_ticks(ticks: DataFrame) -> DataFrame:
     """Running delta (the CVD) and running traded volume per instrument, in tick order."""
     t = ticks.withColumn("__traded", F.col("buy_volume") + F.col("sell_volume"))
     summed = running_sum(t, {"cvd": "delta", "cum_volume": "__traded"}, TICK_US, ["exchange", "symbol"],
-                         block=US_PER_DAY)
+                         block=US_PER_HOUR)
     return summed.select("exchange", "symbol", F.timestamp_micros(F.col(TICK_US)).alias("tick_time"),
                          "buy_volume", "sell_volume", "delta", "cvd", "cum_volume")
 

@@ -13,7 +13,6 @@ the table is read; reading combines the partial rows of each millisecond
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,18 +83,15 @@ def merge_tick_bars_incremental_job(spark: SparkSession, tables_dir: str) -> Dat
     """Merge the trades one file-date batch at a time, in date order, then read the tick table.
 
     The batch keys (file dates) are the only values brought to the driver;
-    each merge is a distributed aggregation of that day's files.  The table
-    arrives here as one file, so it is held in executor memory while the
-    batches are cut from it; delivered daily folders would be read one by one.
+    each merge is a distributed aggregation of that day's files.  The table is
+    written once with a folder per file date, and each merge reads its own.
     """
-    store = run_dir(spark, "merge_tick_bars_incremental")
+    root = run_dir(spark, "merge_tick_bars_incremental")
+    store, days = f"{root}/ticks", f"{root}/days"
     trades = table(spark, tables_dir, "market_trades").withColumn("__batch", file_date("source_file").cast("string"))
-    trades = trades.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        batches = [r[0] for r in trades.select("__batch").distinct().orderBy("__batch").collect()]
-        for b in batches:
-            batch = trades.where(F.col("__batch").eqNullSafe(F.lit(b)))
-            merge_batch(batch, b if b is not None else "undated", store)
-    finally:
-        trades.unpersist()
+    trades.fillna("undated", ["__batch"]).write.partitionBy("__batch").parquet(days)
+    written = spark.read.schema(T.StructType([*trades.drop("__batch").schema.fields,
+                                              T.StructField("__batch", T.StringType())])).parquet(days)
+    for (b,) in written.select("__batch").distinct().orderBy("__batch").collect():
+        merge_batch(written.where(F.col("__batch") == b), b, store)
     return read_ticks(spark, store)

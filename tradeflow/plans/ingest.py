@@ -39,8 +39,11 @@ QUARANTINE_SCHEMA = T.StructType([
 
 
 def line_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw-lines table with copies of a (file_key, line_no) row kept once."""
-    return table(spark, tables_dir, "trade_csv_lines").dropDuplicates(["file_key", "line_no"])
+    """The raw-lines table with copies of a (file_key, line_no) row kept once, each file's lines in one partition.
+
+    One shuffle by file serves the removal of copies and the staged output, which is one CSV per source file.
+    """
+    return table(spark, tables_dir, "trade_csv_lines").repartition("file_key").dropDuplicates(["file_key", "line_no"])
 
 
 def _classified(lines: DataFrame) -> DataFrame:

@@ -21,10 +21,10 @@ def listed_trades(trades: DataFrame, instruments: DataFrame, columns) -> DataFra
 def instrument_activity_daily(trades: DataFrame, instruments: DataFrame) -> DataFrame:
     """Daily trade activity per listed instrument."""
     m = listed_trades(trades, instruments, ["instrument_id", "market", "base_asset"])
-    g = m.groupBy(F.col("listing_instrument_id").alias("instrument_id"), utc_date("timestamp").alias("trade_date"))
+    g = m.groupBy(F.col("listing_instrument_id").alias("instrument_id"), utc_date("timestamp").alias("trade_date"),
+                  "exchange", "symbol", F.col("listing_market").alias("market"),
+                  F.col("listing_base_asset").alias("base_asset"))
     out = g.agg(
-        F.first("exchange").alias("exchange"), F.first("symbol").alias("symbol"),
-        F.first("listing_market").alias("market"), F.first("listing_base_asset").alias("base_asset"),
         F.count(F.lit(1)).alias("trade_count"), F.sum("amount").alias("volume"),
         F.sum(notional("price", "amount")).alias("notional"))
     return out

@@ -40,8 +40,8 @@ def nearest_center(x: Column, centers: Sequence[float]) -> Column:
     return best
 
 
-def kmeans_1d(points: DataFrame, x: str, centers: Sequence[float], max_rounds: int = 100) -> list[float]:
-    """Lloyd's k-means on one column; stops when no assignment changes. Returns the final centers.
+def kmeans_1d(points: DataFrame, x: str, weight: str, centers: Sequence[float], max_rounds: int = 100) -> list[float]:
+    """Lloyd's k-means on one weighted column; stops when no assignment changes. Returns the final centers.
 
     Each round is one global aggregate (per-center sums and counts, and the
     number of points whose center changed), combined map-side; only k pairs of
@@ -51,12 +51,13 @@ def kmeans_1d(points: DataFrame, x: str, centers: Sequence[float], max_rounds: i
     previous: list[float] | None = None
     xc = F.col(x)
     for _ in range(max_rounds):
-        assigned = points.select(xc.alias("__x"), nearest_center(xc, centers).alias("__k"),
+        assigned = points.select((xc * F.col(weight)).alias("__x"), F.col(weight).alias("__w"),
+                                 nearest_center(xc, centers).alias("__k"),
                                  (nearest_center(xc, previous) if previous is not None else F.lit(0)).alias("__p"))
         cur = F.col("__k")
         aggs = []
         for i in range(1, len(centers) + 1):
-            aggs += [F.sum(F.when(cur == i, F.col("__x"))).alias(f"s{i}"), F.count_if(cur == i).alias(f"n{i}")]
+            aggs += [F.sum(F.when(cur == i, F.col("__x"))).alias(f"s{i}"), F.sum(F.when(cur == i, F.col("__w"))).alias(f"n{i}")]
         aggs.append(F.count_if(cur != F.col("__p")).alias("moved"))
         row = assigned.agg(*aggs).first()
         if previous is not None and row["moved"] == 0:
@@ -71,18 +72,19 @@ def kmeans_tiers(trades: DataFrame, start_volumes: Sequence[float] = TIER_MIDPOI
     """Four volume tiers learned by k-means on log10 tick volume, in ascending center order."""
     spark = trades.sparkSession
     shared_dir(spark)
-    ticks = tick_bars(trades).where(F.col("volume") > 0).select(
-        F.log10("volume").alias("x"), "volume").checkpoint(eager=True)
+    # Ticks of one volume are one point with their number as weight, so the rounds run over distinct volumes.
+    ticks = (tick_bars(trades).where(F.col("volume") > 0).groupBy("volume").agg(F.count(F.lit(1)).alias("ticks"))
+             .withColumn("x", F.log10("volume")).checkpoint(eager=True))
     ticks.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        centers = kmeans_1d(ticks, "x", [math.log10(v) for v in start_volumes], max_rounds)
+        centers = kmeans_1d(ticks, "x", "ticks", [math.log10(v) for v in start_volumes], max_rounds)
     finally:
         ticks.unpersist()
     order = sorted(range(len(centers)), key=lambda i: centers[i])
     k = nearest_center(F.col("x"), centers)
     members = ticks.groupBy(k.alias("k")).agg(
         F.min("volume").alias("lower_volume"), F.max("volume").alias("upper_volume"),
-        F.count(F.lit(1)).alias("ticks"))
+        F.sum("ticks").alias("ticks"))
     rank = F.lit(None).cast("int")
     center = F.lit(None).cast("double")
     for pos, i in enumerate(order, start=1):

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tradeflow.functions.numbers import parse_integral_long, parse_trimmed_double
 from tradeflow.functions.time import epoch_seconds_or_zero, parse_millis, round_to_millis, time_text_format
-from tradeflow.plans.cvd import RESULT_COLUMNS, read_tiered, tiered_cvd, write_tiered
+from tradeflow.plans.cvd import RESULT_COLUMNS, read_tiered, replace_series, tiered_cvd
 from tradeflow.plans.rules import AS_WRITTEN, TierRules
 from tradeflow.sources import csv as csvio
 from tradeflow.sources.tables import run_dir, table
@@ -123,7 +123,7 @@ def run_staged_tiered_cvd(staged: DataFrame, output_uri: str) -> DataFrame:
 
     Works in the caller's session and leaves it open.  Returns what was written.
     """
-    write_tiered(staged_tiered_cvd(staged), output_uri, ["staged_file", "tier"], replace="partitions", bounded=True)
+    replace_series(staged_tiered_cvd(staged), staged, output_uri, "staged_file")
     back = read_tiered(staged.sparkSession, output_uri, (), [("staged_file", "string"), ("tier", "int")])
     return back.select("staged_file", *RESULT_COLUMNS)
 

@@ -17,7 +17,7 @@ from tradeflow.functions.sides import BUY, SELL, encode_side, notional, side_is
 from tradeflow.functions.time import epoch_us_to_ms, floor_to, minute_start, US_PER_MINUTE, US_PER_MS
 from tradeflow.operators.series import align_series
 from tradeflow.plans.rules import AS_WRITTEN, TierRules
-from tradeflow.sources.tables import table
+from tradeflow.sources.tables import run_dir, table
 
 TICK_US = "tick_us"
 
@@ -52,8 +52,10 @@ TICK_COLUMNS = ["tick_time", "volume", "mean_price", "notional", "side_sum"]
 
 
 def tick_bars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All trades pooled into one row per UTC millisecond."""
-    return tick_bars(table(spark, tables_dir, "market_trades")).select(*TICK_COLUMNS)
+    """Pool all trades into one row per UTC millisecond, write the tick table and return it as written."""
+    out = run_dir(spark, "tick_bars")
+    tick_bars(table(spark, tables_dir, "market_trades")).select(*TICK_COLUMNS).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def tick_metrics_aligned(trades: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ same locations resumes where it stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.functions.sides import BUY, SELL, notional, side_is
@@ -204,19 +206,21 @@ def raw_file_stream(spark: SparkSession, landing_uri: str, max_files_per_trigger
 
 
 def stream_ingest_trades(spark: SparkSession, landing_uri: str, output_uri: str, checkpoint: str,
-                         max_files_per_trigger: int = 1) -> DataFrame:
+                         max_files_per_trigger: int = 1,
+                         source_file: Callable[[Column], Column] | None = None) -> DataFrame:
     """Ingest raw trade CSV files as they land; each file is staged exactly once.
 
     The checkpoint records the files taken.  A micro-batch numbers the lines of
     its files, parses them like the batch ingest and writes each file's staged
     folder with dynamic partition overwrite, so a replayed micro-batch rewrites
-    the same folders.  ``source_file`` is the file's path below ``landing_uri``.
+    the same folders.  A file's ``source_file`` is its path below
+    ``landing_uri``, or what the function ``source_file`` makes of its full path.
     """
     root = _qualified(spark, landing_uri)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lines = number_lines(batch).withColumn(
-            "file_key", F.regexp_replace("file_key", r"^\Q" + root + r"\E/*", ""))
+        below = F.regexp_replace("file_key", r"^\Q" + root + r"\E/*", "")
+        lines = number_lines(batch).withColumn("file_key", source_file(F.col("file_key")) if source_file else below)
         write_staged(parse_lines(lines), output_uri)
 
     run_to_end(raw_file_stream(spark, landing_uri, max_files_per_trigger), write, checkpoint)
@@ -233,7 +237,8 @@ def _qualified(spark: SparkSession, uri: str) -> str:
 # Jobs over a folder of tables -----------------------------------------------
 
 def _trade_table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trade_stream(spark, tables_dir, glob="market_trades.parquet")
+    # The table is one file or a folder of part files; the pattern takes either.
+    return trade_stream(spark, f"{tables_dir.rstrip('/')}/market_trades.parquet*")
 
 
 def _locations(spark: SparkSession, job: str) -> tuple[str, str]:
