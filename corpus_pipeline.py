@@ -36,8 +36,7 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of two sampled segmentations of every document: ``doc_id``, ``source``, ``lang`` and ``samples``."""
     pieces = segmentation.Pieces.load(segmentation.piece_model())
-    return docs.select("doc_id", "source", "lang",
-                       segmentation.sampled_pieces(spark, pieces, "text", "doc_id").alias("samples"))
+    return segmentation.with_samples(docs.select("doc_id", "source", "lang", "text"), pieces).drop("text")
 
 
 STAGES = [

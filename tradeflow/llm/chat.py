@@ -53,17 +53,18 @@ def locate_turns(messages: list[Message], template: Template) -> tuple[str, list
     """The rendered conversation, the span of each turn's text in it, and the turns that rewrite history.
 
     The template is a black box.  It renders the first turn, the first two, and so on; what an output adds to the one
-    before is the new turn, which may stand before a closing part that all outputs share.  A turn whose output
+    before is the new turn, which may stand before a closing part that is there without turns, too.  A turn whose output
     changes anything else rewrites history; then earlier spans no longer hold, and no spans are returned.
     The place of the text within its turn is found by rendering a mark in its stead.
     """
-    before, spans, rewriting = template([]), [], []
+    frame = template([])
+    before, spans, rewriting = frame, [], []
     for k, message in enumerate(messages):
         history = messages[:k]
         output = template([*history, message])
         same = _common_start(before, output)
         closing = before[same:]
-        if not output.endswith(closing) or len(output) < len(before):
+        if not (output.endswith(closing) and frame.endswith(closing)) or len(output) < len(before):
             rewriting.append(k)
         marked = template([*history, {**message, "text": _MARK}])
         at = marked.rfind(_MARK, min(same, len(marked)))

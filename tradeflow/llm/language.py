@@ -17,7 +17,7 @@ from tradeflow.sources.tables import table
 # Bytes of context, at most.
 ORDER = 3
 # Distinct symbols, at most: the most frequent bytes of the training texts, and one symbol for all others.
-SYMBOLS = 48
+SYMBOLS = 32
 # Training documents of each language, about; they are drawn by a hash of their text.
 DOCUMENTS_PER_LANGUAGE = 2000
 

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradeflow.llm.textarrays import StretchHashes, joined, mixed, owners, slices
 from tradeflow.llm.tokenizers import piece_model
@@ -311,38 +312,36 @@ def _sample(pieces: Pieces, part: pa.Array, seed: np.ndarray, k: int) -> list[tu
 _SAMPLES = "array<struct<ids:array<int>,log_probability:double,log_inclusion:double>>"
 
 
-def sampled_pieces(spark: SparkSession, pieces: Pieces, text: str | Column, key: str | Column, *, samples: int = 2,
-                   seed: int = 0) -> Column:
-    """Up to ``samples`` distinct segmentations of a text into pieces, as an array of structs.
+def with_samples(docs: DataFrame, pieces: Pieces, out: str = "samples", *, text_col: str = "text",
+                 key_col: str = "doc_id", samples: int = 2, seed: int = 0) -> DataFrame:
+    """Add up to ``samples`` distinct segmentations of each text into pieces, as an array of structs.
 
     They are drawn without replacement in proportion to their probabilities.  ``log_inclusion`` is the log of the
     probability that a segmentation is among the samples, given the highest value that was left out.  The draw depends only
-    on ``seed`` and the row's ``key``.  All samples decode to the unchanged text.
+    on ``seed`` and the row's key.  All samples decode to the unchanged text.
 
-    Null and empty texts have one segmentation, without pieces.  A text with fewer segmentations has fewer samples.
+    Null and empty texts have one segmentation, without pieces.  A text with fewer segmentations has fewer samples.  An
+    existing column named ``out`` is replaced.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    key = F.col(key) if isinstance(key, str) else key
-    shared = spark.sparkContext.broadcast(pieces)
-
-    @F.arrow_udf(_SAMPLES)
-    def sample(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, keys in columns:
-            keys, at, out = keys.to_numpy(zero_copy_only=False).view(np.uint64), 0, []
-            for part in slices(texts, _SLICE):
+    shared = docs.sparkSession.sparkContext.broadcast(pieces)
+    columns = [x for x in docs.columns if x != out]
+    place = columns.index(text_col)
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, at = batch.column(len(columns)).to_numpy().view(np.uint64), 0
+            # Samples take several times the room of their texts, so each slice is a batch of its own.
+            for part in slices(batch.column(place), _SLICE):
                 found = _sample(shared.value, part, keys[at:at + len(part)], samples)
+                rows = batch.slice(at, len(part)).columns[:-1]
                 at += len(part)
-                out.append(_arrow_samples(found, len(part)))
-            yield pa.concat_arrays(out) if out else pa.array([], _arrow_type())
+                yield pa.RecordBatch.from_arrays([*rows, _arrow_samples(found, len(part))], [*columns, out])
 
+    schema = T.StructType([*docs.select(columns).schema.fields, T.StructField(out, T.DataType.fromDDL(_SAMPLES))])
     none = F.array(F.struct(F.array().cast("array<int>").alias("ids"), F.lit(0.0).alias("log_probability"),
                             F.lit(0.0).alias("log_inclusion")))
-    return F.when(F.length(text) > 0, sample(text, F.xxhash64(F.lit(seed), key))).otherwise(none)
-
-
-def _arrow_type() -> pa.DataType:
-    return pa.list_(pa.struct([("ids", pa.list_(pa.int32())), ("log_probability", pa.float64()),
-                               ("log_inclusion", pa.float64())]))
+    return (docs.select(*columns, F.xxhash64(F.lit(seed), key_col).alias("__key")).mapInArrow(sample, schema)
+            .withColumn(out, F.when(F.length(text_col) > 0, F.col(out)).otherwise(none)))
 
 
 def _arrow_samples(found: list[tuple[np.ndarray, ...]], texts: int) -> pa.Array:
@@ -379,10 +378,8 @@ def segmentation_samples(docs: DataFrame, model_file: str | None = None, *, samp
     """
     spark = docs.sparkSession
     pieces = Pieces.load(model_file or piece_model())
-    found = docs.select("doc_id", "text", sampled_pieces(spark, pieces, "text", "doc_id", samples=samples).alias("found"))
-    # Every text has a sample.  Without "outer", Spark would draw all samples twice, once to skip texts without any.
-    rows = found.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
-                        F.posexplode_outer("found").alias("k", "x"))
+    found = with_samples(docs.select("doc_id", "text"), pieces, samples=samples)
+    rows = found.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.posexplode("samples").alias("k", "x"))
     return rows.select("doc_id", (F.col("k") + 1).alias("sample"), F.size("x.ids").cast("long").alias("n_pieces"),
                        F.xxhash64("x.ids").alias("ids_hash"), "x.log_probability", "x.log_inclusion",
                        (decoded(spark, pieces, "x.ids") == F.col("text")).alias("round_trip"))
