@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,13 @@ _WORD_BYTES = 48
 # Pieces with more bytes, a few of a vocabulary, are left out of samples; shorter ones spell them.
 _PIECE_BYTES = 16
 _NEVER = -np.inf
+# Shares are summed in units of 1 / _ONE.
+_ONE = 1 << 40
+# Pieces are found by polynomial hashes of their bytes; the upper bits tell most other stretches from pieces.
+_BASE = 0x9E3779B97F4A7C15
+_POWERS = np.array([pow(_BASE, k, 1 << 64) for k in range(_WORD_BYTES + 1)], np.uint64)
+_INVERSES = np.array([pow(_BASE, -k, 1 << 64) for k in range(_WORD_BYTES + 1)], np.uint64)
+_NEAR_SHIFT = np.uint64(44)
 
 
 @dataclass
@@ -55,13 +63,32 @@ class Pieces:
                     rank[text[k]] = k, 1 - model.get_score(k)
         for k in filter(model.is_byte, range(size)):
             rank.setdefault(text[k], (k, size))
-        data = np.frombuffer(b"".join(rank), np.uint8)
-        ends = np.cumsum([len(x) for x in rank])
-        keys = StretchHashes(data).of(np.append(0, ends[:-1]), ends)
+        keys = np.array([sum((x + 1) * int(_POWERS[k + 1]) for k, x in enumerate(piece)) % (1 << 64) for piece in rank],
+                        np.uint64)
         order = np.argsort(keys)
         ids, ranks = (np.array(x)[order] for x in zip(*rank.values(), strict=True))
         return cls(text, keys[order], ids.astype(np.int32), 1 / ranks / (1 / ranks).sum(), max(map(len, rank)))
 
+    @cached_property
+    def _near(self) -> tuple[np.ndarray, int]:
+        """The first key with given upper bits, or -1, and how many keys have the same upper bits at most."""
+        upper, first, counts = np.unique(self.keys >> _NEAR_SHIFT, return_index=True, return_counts=True)
+        near = np.full(1 << 64 - int(_NEAR_SHIFT), -1, np.int32)
+        near[upper] = first
+        return near, int(counts.max())
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, column and place among the pieces of all hashes in a table that are a piece's."""
+        near, most = self._near
+        place = near[(keys >> _NEAR_SHIFT).view(np.int64)]
+        row, column = np.nonzero(place >= 0)
+        place, keys = place[row, column], keys[row, column]
+        for _ in range(1, most):
+            place += self.keys[place] < keys
+            np.minimum(place, len(self.keys) - 1, out=place)
+        known = self.keys[place] == keys
+        return row[known], column[known], place[known]
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Texts of lists of ids; bytes that are no valid text are replaced."""
         lists = pa.ListArray.from_arrays(ids.offsets, pa.array(self.text, pa.binary()).take(ids.values),
@@ -77,49 +104,51 @@ class Pieces:
 class _Lattice:
     """All segmentations of the distinct words of a slice.
 
-    A word has a node before its first byte and after each byte.  ``up_to[node, length - 1]`` is the probability that,
-    in a random segmentation of the word up to the node, the last piece has at most ``length`` bytes.
+    A word has a node before its first byte and after each byte.  The nodes before all words come first, then those after
+    their first bytes, and so on; words go by falling size, so each of these layers holds the first few words.  An edge
+    is a piece that ends at a node, in a random segmentation of the word up to there with probability ``share``.  The
+    edges of a node follow each other from ``first[node]`` on, the longest piece first; ``up_to`` sums their shares.
     """
 
-    def __init__(self, pieces: Pieces, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray):
-        words, longest = len(starts), pieces.longest
-        room = np.repeat(ends, ends - starts) - np.arange(len(letters))
-        word = np.repeat(np.arange(words), ends - starts)
-        chance = np.zeros((len(letters) + words, longest), np.float32)
-        self.ids = np.zeros((len(letters) + words, longest), np.int32)
-        hashes = StretchHashes(letters)
-        bitmap = np.zeros(1 << 22, np.bool_)
-        bitmap[pieces.keys >> np.uint64(42)] = True
-        for length in range(1, longest + 1):
-            at = np.flatnonzero(room >= length)
-            keys = hashes.of(at, at + length)
-            near = bitmap[keys >> np.uint64(42)]
-            at, keys = at[near], keys[near]
-            place = np.minimum(np.searchsorted(pieces.keys, keys), len(pieces.keys) - 1)
-            known = pieces.keys[place] == keys
-            node = at[known] + word[at[known]] + length
-            chance[node, length - 1] = pieces.probability[place[known]]
-            self.ids[node, length - 1] = pieces.ids[place[known]]
-        self.first = starts + np.arange(words)
-        self.last = ends + np.arange(words)
-        self.probability = np.zeros(len(pieces.text))
-        self.probability[pieces.ids] = pieces.probability.astype(np.float32)  # as in the sums
-        self.total = total = np.zeros(len(chance))
-        total[self.first] = 1
-        sizes = ends - starts
-        for step in range(1, int(sizes.max(initial=0)) + 1):
-            node = self.first[sizes >= step] + step
-            reach = min(step, longest)
-            share = np.cumsum(chance[node, :reach] * total[node[:, None] - np.arange(1, reach + 1)], axis=1)
-            total[node] = share[:, -1]
-            chance[node, :reach] = share / share[:, -1:]
-            chance[node, reach:] = 1
-        self.up_to = chance
-
-    def share(self, node: np.ndarray, length: np.ndarray) -> np.ndarray:
-        """Probability that the last piece before a node has the given length."""
-        share = self.probability[self.ids[node, length - 1]] * self.total[node - length] / self.total[node]
-        return np.minimum(share, 1)
+    def __init__(self, pieces: Pieces, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray):
+        layers = int(sizes.max(initial=0)) + 1
+        counts = np.searchsorted(-sizes, -np.arange(layers), side="right")
+        begin = np.cumsum(counts) - counts
+        hashes = np.zeros(counts.sum(), np.uint64)
+        total = np.ones(len(hashes))
+        edges = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0), np.zeros(0, np.int64))]
+        for layer in range(1, layers):
+            some, here = counts[layer], slice(begin[layer], begin[layer] + counts[layer])
+            letters = data[starts[:some] + layer - 1].astype(np.uint64) + np.uint64(1)
+            hashes[here] = hashes[begin[layer - 1]:][:some] + letters * _POWERS[layer]
+            low = max(0, layer - pieces.longest)
+            begun = np.stack([hashes[k:k + some] for k in begin[low:layer]], axis=1)
+            word, column, piece = pieces.find((hashes[here, None] - begun) * _INVERSES[low:layer])
+            before = begin[low + column] + word
+            # Every byte is a piece, so every node has an edge.
+            first = np.flatnonzero(np.diff(word, prepend=-1))
+            weight = pieces.probability[piece] * total[before]
+            total[here] = np.add.reduceat(weight, first)
+            share = weight / total[here][word]
+            # Whole numbers have the same sums wherever a word stands.
+            up_to = np.cumsum((share * _ONE).astype(np.int64))
+            up_to -= np.concatenate([[0], up_to[first[1:] - 1]])[word]
+            up_to[np.append(first[1:], len(word)) - 1] = _ONE
+            edges.append((begin[layer] + word, before, pieces.ids[piece], share, up_to))
+        self.node, self.before, self.ids, self.share, self.up_to = map(np.concatenate, zip(*edges, strict=True))
+        self.first = np.append(0, np.cumsum(np.bincount(self.node, minlength=len(hashes))))
+        self.layer = np.repeat(np.arange(layers), counts)
+        self.words = len(sizes)
+        self.last = begin[sizes] + np.arange(len(sizes))
+
+    def pick(self, node: np.ndarray, uniform: np.ndarray) -> np.ndarray:
+        """An edge of each node, drawn by its share."""
+        edge, wanted = self.first[node], (uniform * _ONE).astype(np.int64)
+        later = np.flatnonzero(self.up_to[edge] <= wanted)
+        while len(later):
+            edge[later] += 1
+            later = later[self.up_to[edge[later]] <= wanted[later]]
+        return edge
 
 
 def _stream(seed: np.ndarray, counter: np.ndarray | int) -> np.ndarray:
@@ -162,46 +191,38 @@ class _Samples:
         every = np.arange(len(word))
         self._add(*self._draw(every, lattice.last[word]), np.zeros(len(counts), np.int64), self.value)
 
-    def _draw(self, occurrence: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Take pieces off from the given nodes to the words' beginnings: occurrence, node and length of each step."""
-        steps, index, step = [], np.arange(len(node)), 0
-        first = self.lattice.first[self.word[occurrence]]
-        index = index[node > first]
+    def _draw(self, occurrence: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Take pieces off from the given nodes to the words' beginnings: occurrence and edge of each step."""
+        steps, step = [], 0
+        index = np.flatnonzero(node >= self.lattice.words)
+        node, seed = node[index], self.seed[occurrence[index]]
         while len(index):
-            now, who = node[index], occurrence[index]
-            length = self._pick(self.lattice.up_to[now], _uniform(self.seed[who], 256 * len(self.paths) + step))
-            steps.append((index, np.full(len(index), step), now, length))
-            node = node.copy() if not step else node
-            node[index] = now - length
-            index = index[node[index] > first[index]]
+            edge = self.lattice.pick(node, _uniform(seed, 256 * len(self.paths) + step))
+            steps.append((index, np.full(len(index), step), edge))
+            node = self.lattice.before[edge]
+            more = np.flatnonzero(node >= self.lattice.words)
+            index, node, seed = index[more], node[more], seed[more]
             step += 1
         if not steps:
-            return (np.zeros(0, np.int64),) * 3
-        index, step, node, length = (np.concatenate(x) for x in zip(*steps, strict=True))
+            return (np.zeros(0, np.int64),) * 2
+        index, step, edge = (np.concatenate(x) for x in zip(*steps, strict=True))
         sizes = np.bincount(index, minlength=len(occurrence))
-        target = (np.cumsum(sizes) - sizes)[index] + step
-        order = np.empty(len(target), np.int64)
-        order[target] = np.arange(len(target))
-        return occurrence[index[order]], node[order], length[order]
-
-    @staticmethod
-    def _pick(up_to: np.ndarray, uniform: np.ndarray) -> np.ndarray:
-        """Length of a piece, from the summed probabilities of all lengths."""
-        return 1 + np.count_nonzero(up_to < (uniform * (1 - 1e-6)).astype(np.float32)[:, None] * up_to[:, -1:], axis=1)
-
-    def _add(self, occurrence: np.ndarray, node: np.ndarray, length: np.ndarray, shared: np.ndarray,
-             bound: np.ndarray) -> None:
+        edges = np.empty_like(edge)
+        edges[(np.cumsum(sizes) - sizes)[index] + step] = edge
+        return np.repeat(occurrence, sizes), edges
+
+    def _add(self, occurrence: np.ndarray, edge: np.ndarray, shared: np.ndarray, bound: np.ndarray) -> None:
         """Add a path for each text.  Its first ``shared`` steps are another path's, which keeps the regions there."""
         text = self.text[occurrence]
         sizes = np.bincount(text, minlength=len(self.counts))
-        share = self.lattice.share(node, length)
+        share = self.lattice.share[edge]
         log = np.log(share)
         sums = np.concatenate([[0], np.cumsum(log)])
         start = np.cumsum(sizes) - sizes
         before = sums[:-1] - np.repeat(sums[start], sizes)
-        path = {"occurrence": occurrence, "node": node, "length": length, "sizes": sizes, "start": start,
-                "before": before, "taken": np.int64(1) << length, "log": sums[start + sizes] - sums[start]}
-        path["region"] = np.full(len(node), _NEVER)
+        path = {"occurrence": occurrence, "edge": edge, "sizes": sizes, "start": start, "before": before,
+                "log": sums[start + sizes] - sums[start], "region": np.full(len(edge), _NEVER),
+                "taken": np.int64(1) << edge - self.lattice.first[self.lattice.node[edge]]}
         self.paths.append(path)
         own = _ramp(sizes) >= np.repeat(shared, sizes)
         self._value_regions(path, np.flatnonzero(own & (share < 1 - 1e-14)), 1 - share, bound)
@@ -210,7 +231,7 @@ class _Samples:
                        bound: np.ndarray) -> None:
         """Value the regions beside the given steps; ``rest`` is the share of the pieces not taken at each step."""
         word = path["occurrence"][steps]
-        place = path["node"][steps] - self.lattice.first[self.word[word]]
+        place = self.lattice.layer[self.lattice.node[path["edge"][steps]]]
         uniform = _uniform(self.seed[word], 256 * len(self.paths) + _WORD_BYTES + place)
         path["region"][steps] = _below(bound[self.text[word]], path["before"][steps] + np.log(rest[steps]), uniform)
 
@@ -244,37 +265,36 @@ class _Samples:
             start = path["start"][text]
             shared[text] = at - start
             prefix = np.repeat(start, at - start) + _ramp(at - start)
-            node, occurrence = path["node"][at], path["occurrence"][at]
-            lengths = np.arange(1, self.lattice.ids.shape[1] + 1)
-            fits = lengths <= (node - self.lattice.first[self.word[occurrence]])[:, None]
-            free = np.where(fits & (self.lattice.ids[node] > 0) & ~(path["taken"][at, None] >> lengths & 1).astype(bool),
-                            self.lattice.share(node[:, None], np.where(fits, lengths, 1)), 0)
-            length = self._pick(np.cumsum(free / free.sum(axis=1, keepdims=True), axis=1),
-                                _uniform(self.seed[occurrence], 256 * len(self.paths) + 255))
-            path["taken"][at] |= np.int64(1) << length
-            free[np.arange(len(at)), length - 1] = 0
-            rest = np.zeros(len(path["node"]))
+            node, occurrence = self.lattice.node[path["edge"][at]], path["occurrence"][at]
+            edges = self.lattice.first[node][:, None] + np.arange(_PIECE_BYTES)
+            fits = edges < self.lattice.first[node + 1][:, None]
+            fits &= ~(path["taken"][at, None] >> np.arange(_PIECE_BYTES) & 1).astype(bool)
+            free = np.where(fits, self.lattice.share[np.where(fits, edges, 0)], 0)
+            wanted = _uniform(self.seed[occurrence], 256 * len(self.paths) + 255) * (1 - 1e-12) * free.sum(axis=1)
+            choice = np.argmax(np.cumsum(free, axis=1) > wanted[:, None], axis=1)
+            path["taken"][at] |= np.int64(1) << choice
+            free[np.arange(len(at)), choice] = 0
+            rest = np.zeros(len(path["edge"]))
             rest[at] = free.sum(axis=1)
             path["region"][at] = _NEVER
             self._value_regions(path, at[rest[at] > 0], rest, value)
-            parts += [(path["occurrence"][prefix], path["node"][prefix], path["length"][prefix]),
-                      (occurrence, node, length)]
+            edge = self.lattice.first[node] + choice
+            parts += [(path["occurrence"][prefix], path["edge"][prefix]), (occurrence, edge)]
             # The rest of the word, and all words after it.
             later = (np.cumsum(self.counts)[text] - 1) - occurrence
             follow = np.repeat(occurrence + 1, later) + _ramp(later)
             parts.append(self._draw(np.concatenate([occurrence, follow]),
-                                    np.concatenate([node - length, self.lattice.last[self.word[follow]]])))
-        path = [np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*parts, strict=True)] if parts else [
-            np.zeros(0, np.int64)] * 3
+                                    np.concatenate([self.lattice.before[edge], self.lattice.last[self.word[follow]]])))
+        occurrence, edge = (np.concatenate(x) for x in zip((np.zeros(0, np.int64),) * 2, *parts, strict=True))
         # Nodes of a word are passed from its end to its beginning.
-        order = np.lexsort((-path[1], path[0]))
+        order = np.argsort((occurrence + 1) * 2 * _WORD_BYTES - self.lattice.layer[self.lattice.node[edge]], kind="stable")
         self.value = value
-        self._add(*(x[order] for x in path), shared + 1, value)
+        self._add(occurrence[order], edge[order], shared + 1, value)
 
     def ids(self, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of the k-th samples in reading order, and how many each text has."""
         path = self.paths[k]
-        ids = self.lattice.ids[path["node"], path["length"] - 1]
+        ids = self.lattice.ids[path["edge"]]
         sizes = np.bincount(path["occurrence"], minlength=len(self.word))
         back = np.repeat(np.cumsum(sizes), sizes) - 1 - _ramp(sizes)
         return ids[back], path["sizes"]
@@ -291,9 +311,9 @@ def _sample(pieces: Pieces, part: pa.Array, seed: np.ndarray, k: int) -> list[tu
     _, counts = owners(starts, text_ends)
     _, first, word = np.unique(StretchHashes(data).of(starts, ends), return_index=True, return_inverse=True)
     sizes = (ends - starts)[first]
-    letters = data[np.repeat(starts[first], sizes) + _ramp(sizes)]
-    word_ends = np.cumsum(sizes)
-    samples = _Samples(_Lattice(pieces, letters, word_ends - sizes, word_ends), word, counts, seed)
+    order = np.argsort(-sizes, kind="stable")
+    lattice = _Lattice(pieces, data, starts[first[order]], sizes[order])
+    samples = _Samples(lattice, np.argsort(order)[word], counts, seed)
     values = [samples.value]
     for _ in range(1, k):
         samples.extend()
