@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tests.conftest import tables_dir
 from tradeflow.plans import models
@@ -44,13 +45,19 @@ def test_kmeans_matches_numpy(spark):
             assert r.lower_volume == members.min() and r.upper_volume == members.max()
 
 
-def test_side_classifier_holds_out(spark):
-    trades = table(spark, tables_dir("sf0.01"), "market_trades")
-    feats = models.side_features(trades)
-    _, acc, base = models.train_side_model(feats)
-    assert acc >= base - 0.05
-    pred = models.side_classifier(trades)
-    rows = pred.collect()
-    assert rows and all(r.predicted_side in ("buy", "sell") for r in rows)
-    assert all(r.side not in ("buy", "sell") for r in rows)
-    assert all(0.0 <= r.buy_probability <= 1.0 for r in rows)
+def test_side_model_beats_the_commoner_side(spark):
+    trades = table(spark, tables_dir("sf0.1"), "market_trades")
+    features = models.side_features(trades).where(F.col("side").isin("buy", "sell"))
+    held_out = F.pmod(F.xxhash64("exchange", "symbol", "id"), F.lit(5)) == 0
+    model = models.fit_side_model(features.where(~held_out))
+    right, buys = model.transform(features.where(held_out)).agg(
+        F.avg(((F.col("prediction") == 1) == (F.col("side") == "buy")).cast("int")),
+        F.avg((F.col("side") == "buy").cast("int"))).first()
+    assert right >= max(buys, 1 - buys) + 0.1
+
+
+def test_every_trade_of_unknown_side_gets_a_prediction(spark):
+    trades = table(spark, tables_dir("odd"), "market_trades")
+    rows = models.side_classifier(trades).collect()
+    assert len(rows) == trades.where("side IS NULL OR side NOT IN ('buy', 'sell')").count() > 0
+    assert all(r.predicted_side in ("buy", "sell") and 0 <= r.buy_probability <= 1 for r in rows)

@@ -20,7 +20,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.functions.time import US_PER_MINUTE, floor_to
+from tradeflow.functions.sides import BUY, SELL
+from tradeflow.functions.time import US_PER_HOUR, US_PER_MINUTE, floor_to
 from tradeflow.plans.ticks import tick_bars
 from tradeflow.sources.tables import shared_dir, table
 
@@ -101,56 +102,58 @@ def kmeans_tick_tiers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kmeans_tiers(table(spark, tables_dir, "market_trades"))
 
 
+# Known trades that the side model learns from, about; they are drawn by a hash of the trade.
+SIDE_TRAINING_ROWS = 1_000_000
+_TRADE = ["exchange", "symbol", "id", "timestamp", "price", "amount", "side"]
+_SIDE_FEATURES = ["hour_share", "minute_share"]
+
+
 def side_features(trades: DataFrame) -> DataFrame:
-    """Features known without the side: size, price against the instrument's minute mean, venue."""
-    t = trades.where(F.col("timestamp").isNotNull() & (F.col("price") > 0) & (F.col("amount") > 0))
-    t = t.withColumn("__m", floor_to("timestamp", US_PER_MINUTE))
-    minute = t.groupBy("exchange", "symbol", "__m").agg(
-        F.avg("price").alias("__mean"), F.sum("amount").alias("__vol"), F.count(F.lit(1)).alias("__n"))
-    f = t.join(minute, ["exchange", "symbol", "__m"], "inner")
-    return f.withColumns({
-        "f_log_amount": F.log1p("amount"),
-        "f_rel_price": (F.col("price") - F.col("__mean")) / F.col("__mean") * F.lit(1e4),
-        "f_share": F.col("amount") / F.col("__vol"),
-        "f_log_n": F.log1p("__n"),
-    })
-
-
-def train_side_model(features: DataFrame, seed: int = 7):
-    """Fit on known sides (80%) and score the held-out 20%; returns (model, held-out accuracy, base rate)."""
+    """Trades with what the sides of others tell: the buys among other trades of the instrument's hour and minute.
+
+    Copies of a trade count once, so that a trade never tells its own side.  Both features are log odds that are 0 where
+    no other side is known, such as for trades without a time.
+    """
+    known = trades.where(F.col("side").isin(BUY, SELL)).select(_TRADE).distinct()
+    out = trades
+    for feature, width in zip(_SIDE_FEATURES, (US_PER_HOUR, US_PER_MINUTE), strict=True):
+        span = floor_to("timestamp", width)
+        counts = known.groupBy("exchange", "symbol", span.alias("__span")).agg(
+            F.count_if(F.col("side") == BUY).alias("__buys"), F.count_if(F.col("side") == SELL).alias("__sells"))
+        others = [F.coalesce(F.col(count), F.lit(0)) - F.coalesce((F.col("side") == side).cast("int"), F.lit(0))
+                  for count, side in (("__buys", BUY), ("__sells", SELL))]
+        odds = F.when(F.col("timestamp").isNull(), 0.0).otherwise(F.log((others[0] + 1) / (others[1] + 1)))
+        out = (out.withColumn("__span", span).join(counts, ["exchange", "symbol", "__span"], "left")
+               .withColumn(feature, odds).drop("__span", "__buys", "__sells"))
+    return out
+
+
+def fit_side_model(features: DataFrame, training_rows: int = SIDE_TRAINING_ROWS):
+    """Logistic regression on trades with a known side; of more than ``training_rows`` about so many are drawn."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-
-    known = features.where(F.col("side").isin("buy", "sell")).withColumn(
-        "label", (F.col("side") == "buy").cast("double"))
-    train, test = known.randomSplit([0.8, 0.2], seed)
-    pipe = Pipeline(stages=[
-        StringIndexer(inputCol="exchange", outputCol="f_ex_i", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["f_ex_i"], outputCols=["f_ex"]),
-        VectorAssembler(inputCols=["f_log_amount", "f_rel_price", "f_share", "f_log_n", "f_ex"],
-                        outputCol="features", handleInvalid="skip"),
-        LogisticRegression(maxIter=50, regParam=0.01),
-    ])
-    model = pipe.fit(train)
-    scored = model.transform(test)
-    acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a"),
-                     F.avg("label").alias("b")).first()
-    base = max(acc["b"] or 0.0, 1 - (acc["b"] or 0.0))
-    return model, acc["a"], base
+    from pyspark.ml.feature import VectorAssembler
+
+    shared_dir(features.sparkSession)
+    known = features.where(F.col("side").isin(BUY, SELL))
+    share = training_rows / max(known.count(), training_rows)
+    drawn = known.where(F.pmod(F.xxhash64(*_TRADE), F.lit(1 << 20)) < share * (1 << 20)).dropDuplicates(_TRADE)
+    rows = drawn.select(*_SIDE_FEATURES, (F.col("side") == BUY).cast("double").alias("label")).checkpoint()
+    return Pipeline(stages=[VectorAssembler(inputCols=_SIDE_FEATURES, outputCol="features"),
+                            LogisticRegression(maxIter=50, regParam=0.001)]).fit(rows)
 
 
 def side_classifier(trades: DataFrame) -> DataFrame:
-    """Predicted aggressor side for trades whose side is not exactly ``buy`` or ``sell``."""
-    features = side_features(trades)
-    model, _, _ = train_side_model(features)
-    unknown = features.where(~F.coalesce(F.col("side").isin("buy", "sell"), F.lit(False)))
-    scored = model.transform(unknown)
+    """Predicted aggressor side for every trade whose side is not exactly ``buy`` or ``sell``."""
     from pyspark.ml.functions import vector_to_array
-    p = vector_to_array("probability")[1]
-    return scored.select("exchange", "symbol", "timestamp", "id", "side", "source_file",
-                         F.when(F.col("prediction") == 1.0, F.lit("buy")).otherwise(F.lit("sell"))
-                         .alias("predicted_side"), p.alias("buy_probability"))
+
+    features = side_features(trades)
+    model = fit_side_model(features)
+    unknown = features.where(~F.coalesce(F.col("side").isin(BUY, SELL), F.lit(False)))
+    chance = vector_to_array("probability")[1]
+    return model.transform(unknown).select(
+        "exchange", "symbol", "timestamp", "id", "side", "source_file",
+        F.when(F.col("prediction") == 1.0, BUY).otherwise(SELL).alias("predicted_side"), chance.alias("buy_probability"))
 
 
 def side_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
