@@ -8,7 +8,9 @@ import pytest
 
 from tests.conftest import assert_same_rows, duck, tables_dir
 from tradeflow.plans.basis import PERPETUAL_SPOT_BASIS_SQL, perpetual_spot_basis_job
+from tradeflow.plans.impact import TIER_PRICE_IMPACT_SQL, tier_price_impact_job
 from tradeflow.plans.quantile_tiers import quantile_tiered_cvd_job
+from tradeflow.plans.reports import REPEATED_TRADES_REPORT_SQL, repeated_trades_report_job
 from tradeflow.plans.volume_buckets import volume_bucket_imbalance, volume_bucket_imbalance_job
 
 
@@ -18,6 +20,13 @@ def test_perpetual_basis_matches_sql(spark, folder):
     assert_same_rows(got, duck(PERPETUAL_SPOT_BASIS_SQL, tables_dir(folder)), key_len=4)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql,keys", [(tier_price_impact_job, TIER_PRICE_IMPACT_SQL, 3),
+                                          (repeated_trades_report_job, REPEATED_TRADES_REPORT_SQL, 1)])
+def test_report_matches_sql(spark, folder, job, sql, keys):
+    assert_same_rows(job(spark, tables_dir(folder)), duck(sql, tables_dir(folder)), key_len=keys, abs_=1e-12)
+
+
 def test_quantile_tiers_hold_all_ticks_in_equal_parts(spark):
     rows = sorted(quantile_tiered_cvd_job(spark, tables_dir("sf0.001")).collect(), key=lambda r: r.tick_time)
     ticks = duck('SELECT sum(amount) FROM market_trades WHERE "timestamp" IS NOT NULL GROUP BY "timestamp" // 1000 '

@@ -299,17 +299,16 @@ TRADE_COLUMNS = ["exchange", "symbol", "timestamp", "local_timestamp", "id", "si
 
 def repeated_trades(trades: DataFrame) -> DataFrame:
     """Per source file: rows, exact repeated rows, and trades delivered with several receive times."""
-    distinct_rows = trades.groupBy(*TRADE_COLUMNS).agg(F.count(F.lit(1)).alias("__n"))
-    per_file = distinct_rows.groupBy("source_file").agg(
-        F.sum("__n").alias("row_count"), F.count(F.lit(1)).alias("__distinct"))
-    receipts = (distinct_rows.where(F.col("id").isNotNull())
-                .groupBy("source_file", "exchange", "symbol", "id", "local_timestamp").agg(F.lit(1).alias("__one"))
-                .groupBy("source_file", "exchange", "symbol", "id").agg(F.count(F.lit(1)).alias("__receipts")))
-    redelivered = (receipts.where(F.col("__receipts") >= 2).groupBy("source_file")
-                   .agg(F.count(F.lit(1)).alias("redelivered_trades")))
-    out = per_file.join(redelivered, "source_file", "left")
-    return out.select("source_file", "row_count", (F.col("row_count") - F.col("__distinct")).alias("exact_repeats"),
-                      F.coalesce("redelivered_trades", F.lit(0)).cast("bigint").alias("redelivered_trades"))
+    # Each step groups the one before by fewer columns, so one scan of the trades feeds all three counts.
+    trade = ["source_file", "exchange", "symbol", "id"]
+    counts = [F.sum("row_count").alias("row_count"), F.sum("distinct_rows").alias("distinct_rows")]
+    rows = trades.groupBy(*TRADE_COLUMNS).agg(F.count(F.lit(1)).alias("row_count"), F.lit(1).alias("distinct_rows"))
+    receipts = rows.groupBy(*trade, "local_timestamp").agg(*counts)
+    deliveries = receipts.groupBy(*trade).agg(*counts, F.count(F.lit(1)).alias("receipts"))
+    return deliveries.groupBy("source_file").agg(
+        *counts, F.count_if(F.col("id").isNotNull() & (F.col("receipts") >= 2)).alias("redelivered_trades")).select(
+        "source_file", "row_count", (F.col("row_count") - F.col("distinct_rows")).alias("exact_repeats"),
+        "redelivered_trades")
 
 
 def repeated_trades_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
