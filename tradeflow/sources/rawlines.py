@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeflow.operators.series import broadcast_if_small
+from tradeflow.sources.tables import shared_dir
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -49,6 +50,8 @@ def number_lines(raw: DataFrame) -> DataFrame:
     splits = raw.groupBy("file_key", "__split").agg(F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy("file_key").orderBy("__split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("__off", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
-    numbered = raw.join(broadcast_if_small(offsets), ["file_key", "__split"], "inner")
+    # Counted and joined as written, so that the text is read twice in all: for the splits and for the lines.
+    shared_dir(raw.sparkSession)
+    numbered = raw.join(broadcast_if_small(offsets.checkpoint()), ["file_key", "__split"], "inner")
     line_no = F.col("__off") + (F.col("__pos") - F.col("__first")) + F.lit(1)
     return numbered.select("file_key", line_no.cast("bigint").alias("line_no"), "line")
