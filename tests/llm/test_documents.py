@@ -166,6 +166,19 @@ def test_personal_data_is_found_and_removed(spark):
     assert clean[8] is None and clean[9] == "" and clean[20] == texts[20]
 
 
+@pytest.mark.parametrize("few_rows", [1 << 18, 0])
+def test_disclosing_words_are_removed_wherever_they_stand(spark, monkeypatch, few_rows):
+    monkeypatch.setattr(personal_data, "_FEW_ROWS", few_rows)
+    draw = random.Random(5)
+    # Made-up personal data: the owner's name stands far from the address, and once in a text without it.
+    texts = [f"Zyxoria wrote {' '.join(draw.choices(WORDS, k=200))} to zed@mail.example.com" for _ in range(9)]
+    texts += ["nobody knows zyxoria here"] + [" ".join(draw.choices(WORDS, k=200)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(docs).collect()}
+    assert not any("zyxoria" in text.lower() for text in clean.values())
+    assert clean[9] == "nobody knows  here" and all(clean[k] == texts[k] for k in range(10, len(texts)))
+
+
 def test_language_and_quality_on_held_out_documents(spark):
     folder = tables_dir("sf0.01")
     docs, labels = (spark.read.parquet(os.path.join(folder, f"{x}.parquet")) for x in ("documents", "labels"))

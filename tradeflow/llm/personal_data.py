@@ -1,11 +1,13 @@
-"""Personal data: find it by its form, and find the words around it that give it away."""
+"""Personal data: find it by its form, and find the words of the same documents that give it away."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,12 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]")
 _WORD = re.compile(r"\w+")
 
-# Characters on either side of personal data in which words are looked at, and how many words count.
-_REACH, CONTEXT_WORDS = 160, 8
+# Words on either side of a word by which copies of a passage are told.
+_BESIDE = 8
+# Tables of up to this many rows are sent to all tasks.
+_FEW_ROWS = 1 << 18
+# Words that a task hands on at a time.
+_BATCH_ROWS = 1 << 16
 
 Span = tuple[str, int, int]
 
@@ -67,67 +73,111 @@ def find_personal_data(text: str) -> list[Span]:
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
-def _context(text: str, spans: list[Span]) -> list[dict]:
-    """Words near personal data, other than the data itself, with the value they stand by."""
-    out = []
-    for kind, start, end in spans:
-        low, high = max(0, start - _REACH), end + _REACH
-        left = [x for x in _WORD.finditer(text, low, start) if x.start() > low or not low][-CONTEXT_WORDS:]
-        right = [x for x in _WORD.finditer(text, end, high) if x.end() < high][:CONTEXT_WORDS]
-        around = " ".join(x[0] for x in (*left, *right))
-        value = f"{kind}:{re.sub('[ ().-]', '', text[start:end]) if kind in ('card', 'phone') else text[start:end]}"
-        out += [{"value": value.lower(), "term": x[0].lower(), "around": around, "start": x.start(), "end": x.end()}
-                for x in (*left, *right)
-                if not any(a < x.end() and x.start() < b for _, a, b in spans)]
-    return out
+def _words(text: str, spans: list[Span]) -> Iterator[re.Match]:
+    """Words that have no letter in personal data."""
+    covered = at = 0
+    for word in _WORD.finditer(text):
+        while at < len(spans) and spans[at][1] < word.end():
+            covered = max(covered, spans[at][2])
+            at += 1
+        if covered <= word.start():
+            yield word
+
+
+def _evidence(text: str, spans: list[Span]) -> tuple[list[str], dict[str, int]]:
+    """All values of a text, and all other words with a checksum of their surroundings wherever they stand."""
+    values = {f"{kind}:{re.sub('[ ().-]', '', text[start:end]) if kind in ('card', 'phone') else text[start:end].lower()}"
+              for kind, start, end in spans}
+    names = [x[0].lower() for x in _words(text, spans)]
+    terms: dict[str, int] = {}
+    for k, name in enumerate(names):
+        terms[name] = terms.get(name, 0) + crc32(" ".join(names[max(0, k - _BESIDE):k + _BESIDE + 1]).encode())
+    return sorted(values), terms
 
 
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
-_FOUND = f"struct<spans:{_SPANS},near:array<struct<value:string,term:string,around:string,start:int,end:int>>>"
+_FOUND = f"struct<spans:{_SPANS},values:array<string>,terms:map<string,bigint>>"
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-_NEAR = pa.struct([("value", pa.string()), ("term", pa.string()), ("around", pa.string()), ("start", pa.int32()),
-                   ("end", pa.int32())])
+_PLACES = pa.map_(pa.string(), pa.int64())
 
 
 def _scan(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for column in columns:
-        spans, near = [], []
+        spans, values, terms = [], [], []
         for text in column:
             text = text.as_py() or ""
             found = find_personal_data(text)
             spans.append([dict(zip(("kind", "start", "end"), x, strict=True)) for x in found])
-            near.append(_context(text, found) if found else [])
-        yield pa.StructArray.from_arrays([pa.array(spans, pa.list_(_SPAN)), pa.array(near, pa.list_(_NEAR))],
-                                         ["spans", "near"])
+            beside = _evidence(text, found) if found else ([], {})
+            values.append(beside[0])
+            terms.append(list(beside[1].items()))
+        yield pa.StructArray.from_arrays([pa.array(spans, pa.list_(_SPAN)), pa.array(values, pa.list_(pa.string())),
+                                          pa.array(terms, _PLACES)], ["spans", "values", "terms"])
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of a batch each word occurs."""
+    """In how many texts of a batch each word occurs outside personal data."""
     for batch in batches:
         counts: dict[str, int] = {}
         for text in batch.column(0):
-            for term in set(_WORD.findall((text.as_py() or "").lower())):
+            text = text.as_py() or ""
+            spans = find_personal_data(text)
+            words = {x[0] for x in _words(text, spans)} if spans else set(_WORD.findall(text))
+            for term in set(map(str.lower, words)):
                 counts[term] = counts.get(term, 0) + 1
         yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())],
                                          ["term", "n"])
 
 
-def disclosing_terms(near: DataFrame, texts: DataFrame, documents: int, support: int) -> DataFrame:
+def _occurrences(wanted: Broadcast | None):
+    """Where the wanted words, or all words, stand outside personal data."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        some = wanted.value if wanted else None
+        for batch in batches:
+            rows = []
+            for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                text = text.as_py() or ""
+                if some is not None and some.isdisjoint(map(str.lower, _WORD.findall(text))):
+                    continue
+                rows += [(key, term, x.start(), x.end()) for x in _words(text, find_personal_data(text))
+                         if (term := x[0].lower()) and (some is None or term in some)]
+                if len(rows) >= _BATCH_ROWS:
+                    yield _occurrence_batch(rows)
+                    rows = []
+            if rows:
+                yield _occurrence_batch(rows)
+    return find
+
+
+def _occurrence_batch(rows: list[tuple[int, str, int, int]]) -> pa.RecordBatch:
+    types = [pa.int64(), pa.string(), pa.int32(), pa.int32()]
+    return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), types, strict=True)],
+                                      ["key", "term", "start", "end"])
+
+
+def disclosing_terms(found: DataFrame, texts: DataFrame, support: int) -> DataFrame:
     """``value``, ``term`` and ``disclosed``: the share of the value's information that the term gives away.
 
-    The information of a value is -log2 of the share of documents that have it near words.  A term gives away the
-    pointwise mutual information between the two: all of it if the value stands in every document with the term.  Pairs
-    seen in fewer than ``support`` different surroundings are no evidence; copies of a passage count as one.
+    The information of a value is -log2 of the share of documents that have it.  A term gives away the pointwise mutual
+    information between the two, wherever they stand in a document: all of it if the value stands in every document with
+    the term.  Pairs whose term has fewer than ``support`` different surroundings are no evidence; copies of a passage
+    count as one.
     """
-    pairs = (near.groupBy("key", "value", "term").agg(F.min("around").alias("around"))
-             .groupBy("value", "term").agg(F.count("*").alias("both"), F.countDistinct("around").alias("places"))
+    documents = float(found.count())
+    held = found.where(F.size("values") > 0).select(F.explode("values").alias("value"), "terms")
+    # A value in fewer documents has no pair with enough support.
+    values = held.groupBy("value").agg(F.count("*").alias("with_value")).where(F.col("with_value") >= support).checkpoint()
+    few = values.count() <= _FEW_ROWS
+    pairs = (held.join(F.broadcast(values.select("value")) if few else values.select("value"), "value")
+             .select("value", F.explode("terms").alias("term", "place"))
+             .groupBy("value", "term", "place").agg(F.count("*").alias("n"))
+             .groupBy("value", "term").agg(F.sum("n").alias("both"), F.count("*").alias("places"))
              .where(F.col("places") >= support))
-    values = near.groupBy("value", "key").agg(F.lit(1)).groupBy("value").agg(F.count("*").alias("with_value"))
     terms = (texts.mapInArrow(_count_terms, "term string, n bigint").groupBy("term")
              .agg(F.sum("n").alias("with_term")))
-    information = F.log2(F.lit(float(documents)) / F.col("with_value"))
-    shared = F.log2(F.col("both") * float(documents) / (F.col("with_value") * F.col("with_term")))
-    return (pairs.join(values, "value").join(terms, "term").where(information > 0)
+    information = F.log2(F.lit(documents) / F.col("with_value"))
+    shared = F.log2(F.col("both") * documents / (F.col("with_value") * F.col("with_term")))
+    return (pairs.join(F.broadcast(values) if few else values, "value").join(terms, "term").where(information > 0)
             .select("value", "term", (shared / information).alias("disclosed")))
 
 
@@ -135,19 +185,25 @@ def personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
                   generalise_at: float = 0.6, remove_at: float = 0.9) -> DataFrame:
     """One row per document: ``id``, ``key``, ``spans`` of personal data and ``terms`` that disclose it.
 
-    Spans have a kind, a start and an end in code points.  A word near personal data that gives away at least the share
-    ``remove_at`` of the data's information is a ``term`` to remove; from ``generalise_at`` on it is one to replace by its
-    ``shape``.  ``key`` is a checksum of id and text.  Null texts count as empty; repeated rows get equal results.
+    Spans have a kind, a start and an end in code points.  A word that gives away at least the share ``remove_at`` of some
+    personal data's information is a ``term`` to remove; from ``generalise_at`` on it is one to replace by its ``shape``.
+    Such words are listed wherever they stand, also in documents without the data.  ``key`` is a checksum of id and text.
+    Null texts count as empty; repeated rows get equal results.
     """
-    shared_dir(docs.sparkSession)
-    found = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("key"),
-                        F.arrow_udf(_scan, _FOUND)(text_col).alias("found")).select("id", "key", "found.*").checkpoint()
-    near = found.select("key", F.explode("near").alias("x")).select("key", "x.*")
-    strong = disclosing_terms(near, docs.select(text_col), found.count(), support).where(
-        F.col("disclosed") >= generalise_at)
+    spark = docs.sparkSession
+    shared_dir(spark)
+    key = F.xxhash64(id_col, text_col).alias("key")
+    found = docs.select(F.col(id_col).alias("id"), key, F.arrow_udf(_scan, _FOUND)(text_col).alias("found")).select(
+        "id", "key", "found.*").checkpoint()
+    strong = (disclosing_terms(found, docs.select(text_col), support).where(F.col("disclosed") >= generalise_at)
+              .groupBy("term").agg(F.max("disclosed").alias("disclosed")).checkpoint())
+    wanted = None
+    if strong.count() <= _FEW_ROWS:
+        wanted = spark.sparkContext.broadcast(frozenset(x.term for x in strong.select("term").collect()))
     span = F.struct(F.when(F.col("disclosed") >= remove_at, TERM).otherwise(SHAPE).alias("kind"), "start", "end")
-    terms = (near.join(strong, ["value", "term"]).groupBy("key", "start", "end")
-             .agg(F.max("disclosed").alias("disclosed")).groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("terms")))
+    terms = (docs.select(key, text_col).mapInArrow(_occurrences(wanted), "key bigint, term string, start int, end int")
+             .join(F.broadcast(strong) if wanted else strong, "term")
+             .groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("terms")))
     return (found.select("id", "key", "spans").join(terms, "key", "left")
             .withColumn("terms", F.coalesce("terms", F.array().cast(_SPANS))))
 
