@@ -55,6 +55,16 @@ def test_nearest_equals_brute_force(spark):
     assert found == expected
 
 
+def test_repeated_rows_take_no_places(spark):
+    vectors = [(1, [9, 0])] * 7 + [(2, [8, 0])] * 3 + [(3, [7, 0]), (4, [6, 0]), (5, [0, 1])]
+    rows = spark.createDataFrame(vectors, "vec_id long, weights array<long>").coalesce(1)
+    found = vector_search.nearest(rows, rows.where("vec_id = 1"), k=3)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 2, 72), (1, 2, 3, 63), (1, 3, 4, 54)]
+    both = spark.createDataFrame([(1, [1, 0]), (1, [0, 1])], "vec_id long, weights array<long>")
+    found = vector_search.nearest(rows, both, k=1)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 2, 8), (1, 1, 5, 1)]
+
+
 def test_search_of_short_vectors_and_empty_tables(spark):
     rows = spark.createDataFrame([(1, [3, 4]), (2, [1]), (3, []), (4, None)], "vec_id long, weights array<long>")
     found = vector_search.nearest(rows, rows.where("vec_id = 2"), k=2)

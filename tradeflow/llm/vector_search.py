@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +43,9 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.n
     return ids[order], scores[order]
 
 
-def max_score(query: np.ndarray, postings: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the ``k`` best vectors of a shard, ties to smaller ids.
+def max_score(query: np.ndarray, postings: np.ndarray, ids: np.ndarray, k: int,
+              own: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and scores of the ``k`` best vectors of a shard without those of the id ``own``, ties to smaller ids.
 
     ``postings`` holds a row for each term with the weights of all vectors.  A term adds at most its bound to a score.
     The terms with the smallest bounds are non-essential as long as their bounds stay below the bar, the k-th best
@@ -70,6 +72,8 @@ def max_score(query: np.ndarray, postings: np.ndarray, ids: np.ndarray, k: int)
             more = slice(essential, essential + 8)
             score = score + query[more] @ postings[more][:, left]
             essential = min(essential + 8, len(query))
+        other = ids[left] != own
+        left, score = left[other], score[other]
         best_ids, best = _best(np.concatenate([best_ids, ids[left]]), np.concatenate([best, score]), k)
     return best_ids, best
 
@@ -85,14 +89,16 @@ def _search(k: int):
                 postings = np.ascontiguousarray(weights.reshape(len(ids), terms)[:, :shared].T)
                 found = []
                 for query_id, query in zip(query_ids, query_weights.reshape(len(query_ids), query_terms), strict=True):
-                    # One more than asked for, as the query itself may be among them.
-                    others, scores = max_score(query[:shared], postings, ids, k + 1) if shared else _best(
-                        ids, np.zeros(len(ids), np.int64), k + 1)
-                    own = others == query_id
-                    others, scores = others[~own][:k], scores[~own][:k]
-                    found.append((np.full(len(others), query_id), others, scores))
+                    if shared:
+                        others, scores = max_score(query[:shared], postings, ids, k, query_id)
+                    else:
+                        others = ids[ids != query_id]
+                        others, scores = _best(others, np.zeros(len(others), np.int64), k)
+                    # Tells apart the vectors of one query id.
+                    vector = int.from_bytes(blake2b(query.tobytes(), digest_size=8).digest(), "little", signed=True)
+                    found.append((np.full(len(others), query_id), np.full(len(others), vector), others, scores))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64())
-                                                  for x in zip(*found, strict=True)], ["query_id", "vec_id", "score"])
+                                                  for x in zip(*found, strict=True)], ["query_id", "vector", "vec_id", "score"])
     return search
 
 
@@ -110,6 +116,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, *, id_col: str = "vec_id", w
 
     Both tables hold ids and arrays of whole numbers, one per term; a missing term counts as zero, a null array or id
     takes no part, and a vector with the query's own id is no result.  Ties go to smaller ids.
+    Repeated rows, with the same id and array, count once.  An id with several arrays stands for several vectors: each can
+    be a result, and each is a query with ranks of its own.
 
     The vectors are packed into shards and the stated queries into blocks.  Every block meets every shard, which
     returns its best; the best of all shards are merged.
@@ -118,14 +126,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, *, id_col: str = "vec_id", w
 
     def packed(rows: DataFrame, most: int) -> DataFrame:
         columns = rows.select(F.col(id_col).cast("long").alias("id"), F.col(weights_col).cast("array<bigint>").alias("w"))
-        return columns.dropna().mapInArrow(_pack(most), _PACKED)
+        return columns.dropna().dropDuplicates().mapInArrow(_pack(most), _PACKED)
 
     shards = packed(vectors, SHARD_ROWS).checkpoint()
     blocks = packed(queries, QUERY_ROWS).toDF("query_ids", "query_terms", "query_weights").checkpoint()
     # Whole blocks against whole shards: the product has few rows, and each is one piece of work.
     work = shards.crossJoin(blocks).repartition(max(1, shards.count() * blocks.count()))
-    found = work.mapInArrow(_search(k), "query_id bigint, vec_id bigint, score bigint")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = work.mapInArrow(_search(k), "query_id bigint, vector bigint, vec_id bigint, score bigint")
+    order = Window.partitionBy("query_id", "vector").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
