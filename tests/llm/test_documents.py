@@ -104,6 +104,12 @@ def test_near_duplicates(docs, rows):
     assert {r.doc_id for r in kept.collect()} == set(group.values())
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    rows = [(1, "a b c d")] * 3 + [(2, "a b c d"), (None, "a b c d"), (None, "e f g h"), (None, "e f g h"), (3, "i j k l")]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, "a b c d"), (3, "i j k l"), (None, "e f g h")]
+
+
 def test_tiles_cut_into_parts_lose_no_link(spark):
     draw = random.Random(1)
     base = [draw.getrandbits(63) for _ in range(20)]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.llm.components import forest, smallest_reachable
 from tradeflow.llm.textarrays import slices
-from tradeflow.sources.tables import shared_dir, table
+from tradeflow.sources.tables import run_dir, shared_dir, table
 
 _SEED = 42
 # Bits of each quarter of a fingerprint.  A tile holds fingerprints that agree in the number of ones of every quarter.
@@ -143,7 +143,17 @@ def near_duplicates_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents with the smallest id of their group, with their columns unchanged; rows without an id stay."""
-    extra = near_duplicate_groups(docs, id_col=id_col, **options).where("id <> component").select(
-        F.col("id").alias("__extra"))
-    return docs.join(extra, F.col(id_col) == F.col("__extra"), "left_anti")
+    """One document of each group, with its columns unchanged: the one with the smallest id.
+
+    Of rows that share this id one is kept.  Rows without an id are compared too, and kept only if their whole group has
+    none.
+    """
+    # Rows are told apart by a number that is written with them, as it may differ when they are computed again.
+    path = f"{run_dir(docs.sparkSession, 'near_duplicates')}/rows"
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    groups = near_duplicate_groups(rows, id_col="__row", **options).select(F.col("id").alias("__row"), "component")
+    order = F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), "__row")
+    first = (groups.join(rows.select("__row", id_col), "__row").groupBy("component").agg(F.min(order).alias("first"))
+             .select("first.__row"))
+    return rows.join(groups.join(first, "__row", "left_anti"), "__row", "left_anti").select(docs.columns)
