@@ -1,6 +1,7 @@
 """Document operators against brute-force versions on small texts made up for the tests, odd rows included."""
 
 import itertools
+import math
 import os
 import random
 import re
@@ -148,6 +149,25 @@ def test_segmentations_are_distinct_and_decode(spark, docs):
     assert all([s.ids for s in found[k][1]] == [s.ids for s in again[k][1]] for k in found)
 
 
+def test_every_piece_of_a_text_can_be_drawn(spark):
+    """Probabilities of segmentations are those of the whole text's lattice, however long its words are."""
+    pieces = segmentation.Pieces.load(piece_model())
+    known = dict(zip(pieces.ids.tolist(), pieces.probability.tolist(), strict=True))
+    chances = {pieces.text[k]: p for k, p in known.items()}
+    texts = ["日本語の文章には空白がありません" * 9, "https://example.com/" + "path/to/the/page" * 99, "x"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in segmentation.with_samples(docs, pieces).collect():
+        data = b" " + r.text.encode()
+        total = [0.0]  # logs of the sums over all segmentations up to each byte
+        for end in range(1, len(data) + 1):
+            logs = [total[start] + math.log(chances[data[start:end]]) for start in range(max(0, end - pieces.longest), end)
+                    if data[start:end] in chances]
+            total.append(max(logs) + math.log(sum(math.exp(x - max(logs)) for x in logs)))
+        for sample in r.samples:
+            assert b"".join(pieces.text[k] for k in sample.ids) == data
+            assert sample.log_probability == pytest.approx(sum(math.log(known[k]) for k in sample.ids) - total[-1], abs=1e-6)
+
+
 def test_first_segmentation_has_its_probability(spark):
     pieces = segmentation.Pieces.load(piece_model())
     many = spark.range(20000).select("id", F.lit("the").alias("text"))

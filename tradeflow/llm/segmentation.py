@@ -20,20 +20,28 @@ from tradeflow.sources.tables import table
 
 # Texts are encoded in slices of about this size.
 _SLICE = 1 << 19
-# Longer stretches without a space are cut; no piece of a sample goes on beyond a cut.
-_WORD_BYTES = 48
 # Pieces with more bytes, a few of a vocabulary, are left out of samples; shorter ones spell them.
 _PIECE_BYTES = 16
+# Edges of a node are marked in the bits of a whole number.
+_MOST_BYTES = 62
+# Each path takes its random numbers from a range of its own: for steps, for regions and for the piece after a split.
+_PATH, _REGIONS, _SPLIT = 1 << 40, 1 << 38, 1 << 39
+# Layers after which sums of probabilities are scaled, so that those of long words stay above zero.
+_SCALED = 8
 _NEVER = -np.inf
 # Shares are summed in units of 1 / _ONE.
 _ONE = 1 << 40
 # Pieces are found by polynomial hashes of their bytes; the upper bits tell most other stretches from pieces.
 _BASE = 0x9E3779B97F4A7C15
-_POWERS = np.array([pow(_BASE, k, 1 << 64) for k in range(_WORD_BYTES + 1)], np.uint64)
-_INVERSES = np.array([pow(_BASE, -k, 1 << 64) for k in range(_WORD_BYTES + 1)], np.uint64)
 _NEAR_SHIFT = np.uint64(44)
 
 
+def _powers(base: int, count: int) -> np.ndarray:
+    powers = np.full(count, base, np.uint64)
+    powers[:1] = 1
+    return np.multiply.accumulate(powers)
+
+
 @dataclass
 class Pieces:
     """A vocabulary: the bytes of each id, and which stretches of text are pieces with which probability."""
@@ -63,12 +71,24 @@ class Pieces:
                     rank[text[k]] = k, 1 - model.get_score(k)
         for k in filter(model.is_byte, range(size)):
             rank.setdefault(text[k], (k, size))
-        keys = np.array([sum((x + 1) * int(_POWERS[k + 1]) for k, x in enumerate(piece)) % (1 << 64) for piece in rank],
-                        np.uint64)
+        if any(b" " in piece.lstrip(b" ") or len(piece) > _MOST_BYTES for piece in rank):
+            raise ValueError(f"pieces go on beyond a space or over {_MOST_BYTES} bytes: {model_file}")
+        powers = _powers(_BASE, _MOST_BYTES + 1).tolist()
+        keys = np.array([sum((x + 1) * powers[k + 1] for k, x in enumerate(piece)) % (1 << 64) for piece in rank], np.uint64)
         order = np.argsort(keys)
         ids, ranks = (np.array(x)[order] for x in zip(*rank.values(), strict=True))
         return cls(text, keys[order], ids.astype(np.int32), 1 / ranks / (1 / ranks).sum(), max(map(len, rank)))
 
+    @cached_property
+    def _by_size(self) -> list[tuple[int, np.ndarray]]:
+        """Size and bytes of each piece, the longest first."""
+        return [(len(x), np.frombuffer(x, np.uint8)) for x in sorted(self.text, key=len, reverse=True)]
+
+    def longest_in(self, data: np.ndarray) -> int:
+        """Size of the longest piece whose bytes all occur in the data."""
+        there = np.bincount(data, minlength=256) > 0
+        return next((size for size, piece in self._by_size if there[piece].all()), 1)
+
     @cached_property
     def _near(self) -> tuple[np.ndarray, int]:
         """The first key with given upper bits, or -1, and how many keys have the same upper bits at most."""
@@ -114,16 +134,18 @@ class _Lattice:
         layers = int(sizes.max(initial=0)) + 1
         counts = np.searchsorted(-sizes, -np.arange(layers), side="right")
         begin = np.cumsum(counts) - counts
+        powers, inverses = _powers(_BASE, layers), _powers(pow(_BASE, -1, 1 << 64), layers)
+        longest = pieces.longest_in(data)
         hashes = np.zeros(counts.sum(), np.uint64)
         total = np.ones(len(hashes))
         edges = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0), np.zeros(0, np.int64))]
         for layer in range(1, layers):
             some, here = counts[layer], slice(begin[layer], begin[layer] + counts[layer])
             letters = data[starts[:some] + layer - 1].astype(np.uint64) + np.uint64(1)
-            hashes[here] = hashes[begin[layer - 1]:][:some] + letters * _POWERS[layer]
-            low = max(0, layer - pieces.longest)
+            hashes[here] = hashes[begin[layer - 1]:][:some] + letters * powers[layer]
+            low = max(0, layer - longest)
             begun = np.stack([hashes[k:k + some] for k in begin[low:layer]], axis=1)
-            word, column, piece = pieces.find((hashes[here, None] - begun) * _INVERSES[low:layer])
+            word, column, piece = pieces.find((hashes[here, None] - begun) * inverses[low:layer])
             before = begin[low + column] + word
             # Every byte is a piece, so every node has an edge.
             first = np.flatnonzero(np.diff(word, prepend=-1))
@@ -134,10 +156,17 @@ class _Lattice:
             up_to = np.cumsum((share * _ONE).astype(np.int64))
             up_to -= np.concatenate([[0], up_to[first[1:] - 1]])[word]
             up_to[np.append(first[1:], len(word)) - 1] = _ONE
+            if layer % _SCALED == 0:
+                # By powers of two, which change no share.
+                scale = -np.frexp(total[here])[1]
+                for k in begin[max(0, layer + 1 - longest):layer + 1]:
+                    total[k:k + some] = np.ldexp(total[k:k + some], scale)
             edges.append((begin[layer] + word, before, pieces.ids[piece], share, up_to))
         self.node, self.before, self.ids, self.share, self.up_to = map(np.concatenate, zip(*edges, strict=True))
         self.first = np.append(0, np.cumsum(np.bincount(self.node, minlength=len(hashes))))
+        self.most = int(np.diff(self.first).max(initial=1))
         self.layer = np.repeat(np.arange(layers), counts)
+        self.layers = layers
         self.words = len(sizes)
         self.last = begin[sizes] + np.arange(len(sizes))
 
@@ -184,7 +213,7 @@ class _Samples:
     def __init__(self, lattice: _Lattice, word: np.ndarray, counts: np.ndarray, seed: np.ndarray):
         self.lattice, self.word, self.counts = lattice, word, counts
         self.text = np.repeat(np.arange(len(counts)), counts)
-        # Every word draws from a stream of its own; each path takes 256 numbers from it.
+        # Every word draws from a stream of its own; each path takes a range of numbers from it.
         self.seed = _stream(_stream(seed, 0)[self.text], _ramp(counts))
         self.paths: list[dict[str, np.ndarray]] = []
         self.value = -np.log(-np.log(_uniform(seed, 1)))
@@ -197,7 +226,7 @@ class _Samples:
         index = np.flatnonzero(node >= self.lattice.words)
         node, seed = node[index], self.seed[occurrence[index]]
         while len(index):
-            edge = self.lattice.pick(node, _uniform(seed, 256 * len(self.paths) + step))
+            edge = self.lattice.pick(node, _uniform(seed, _PATH * len(self.paths) + step))
             steps.append((index, np.full(len(index), step), edge))
             node = self.lattice.before[edge]
             more = np.flatnonzero(node >= self.lattice.words)
@@ -232,7 +261,7 @@ class _Samples:
         """Value the regions beside the given steps; ``rest`` is the share of the pieces not taken at each step."""
         word = path["occurrence"][steps]
         place = self.lattice.layer[self.lattice.node[path["edge"][steps]]]
-        uniform = _uniform(self.seed[word], 256 * len(self.paths) + _WORD_BYTES + place)
+        uniform = _uniform(self.seed[word], _PATH * len(self.paths) + _REGIONS + place)
         path["region"][steps] = _below(bound[self.text[word]], path["before"][steps] + np.log(rest[steps]), uniform)
 
     def _highest(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -266,11 +295,11 @@ class _Samples:
             shared[text] = at - start
             prefix = np.repeat(start, at - start) + _ramp(at - start)
             node, occurrence = self.lattice.node[path["edge"][at]], path["occurrence"][at]
-            edges = self.lattice.first[node][:, None] + np.arange(_PIECE_BYTES)
+            edges = self.lattice.first[node][:, None] + np.arange(self.lattice.most)
             fits = edges < self.lattice.first[node + 1][:, None]
-            fits &= ~(path["taken"][at, None] >> np.arange(_PIECE_BYTES) & 1).astype(bool)
+            fits &= ~(path["taken"][at, None] >> np.arange(self.lattice.most) & 1).astype(bool)
             free = np.where(fits, self.lattice.share[np.where(fits, edges, 0)], 0)
-            wanted = _uniform(self.seed[occurrence], 256 * len(self.paths) + 255) * (1 - 1e-12) * free.sum(axis=1)
+            wanted = _uniform(self.seed[occurrence], _PATH * len(self.paths) + _SPLIT) * (1 - 1e-12) * free.sum(axis=1)
             choice = np.argmax(np.cumsum(free, axis=1) > wanted[:, None], axis=1)
             path["taken"][at] |= np.int64(1) << choice
             free[np.arange(len(at)), choice] = 0
@@ -287,7 +316,7 @@ class _Samples:
                                     np.concatenate([self.lattice.before[edge], self.lattice.last[self.word[follow]]])))
         occurrence, edge = (np.concatenate(x) for x in zip((np.zeros(0, np.int64),) * 2, *parts, strict=True))
         # Nodes of a word are passed from its end to its beginning.
-        order = np.argsort((occurrence + 1) * 2 * _WORD_BYTES - self.lattice.layer[self.lattice.node[edge]], kind="stable")
+        order = np.argsort((occurrence + 1) * self.lattice.layers - self.lattice.layer[self.lattice.node[edge]], kind="stable")
         self.value = value
         self._add(occurrence[order], edge[order], shared + 1, value)
 
@@ -304,9 +333,6 @@ def _sample(pieces: Pieces, part: pa.Array, seed: np.ndarray, k: int) -> list[tu
     """For each of ``k`` samples: ids, ids per text, log-probability, log of the inclusion probability, and existence."""
     data, text_ends = joined(part, before=b" ", after=b"")
     starts = np.flatnonzero(data == 32)
-    sizes = np.diff(starts, append=len(data))
-    cuts = -(-sizes // _WORD_BYTES)
-    starts = np.repeat(starts, cuts) + _ramp(cuts) * _WORD_BYTES
     ends = np.append(starts[1:], len(data))
     _, counts = owners(starts, text_ends)
     _, first, word = np.unique(StretchHashes(data).of(starts, ends), return_index=True, return_inverse=True)
