@@ -154,7 +154,9 @@ def test_every_piece_of_a_text_can_be_drawn(spark):
     pieces = segmentation.Pieces.load(piece_model())
     known = dict(zip(pieces.ids.tolist(), pieces.probability.tolist(), strict=True))
     chances = {pieces.text[k]: p for k, p in known.items()}
-    texts = ["日本語の文章には空白がありません" * 9, "https://example.com/" + "path/to/the/page" * 99, "x"]
+    longest = max(chances, key=len).decode()
+    texts = ["日本語の文章には空白がありません" * 9, "https://example.com/" + "path/to/the/page" * 99, f"a{' ' * 15}return",
+             f"the {longest.strip()} of", " " * 40, "x"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for r in segmentation.with_samples(docs, pieces).collect():
         data = b" " + r.text.encode()

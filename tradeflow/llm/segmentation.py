@@ -20,8 +20,6 @@ from tradeflow.sources.tables import table
 
 # Texts are encoded in slices of about this size.
 _SLICE = 1 << 19
-# Pieces with more bytes, a few of a vocabulary, are left out of samples; shorter ones spell them.
-_PIECE_BYTES = 16
 # Edges of a node are marked in the bits of a whole number.
 _MOST_BYTES = 62
 # Each path takes its random numbers from a range of its own: for steps, for regions and for the piece after a split.
@@ -67,8 +65,7 @@ class Pieces:
                 text[k] = bytes([int(model.id_to_piece(k)[3:5], 16)])
             elif not (model.is_control(k) or model.is_unknown(k) or model.is_unused(k)):
                 text[k] = model.id_to_piece(k).replace("▁", " ").encode()
-                if b"  " not in text[k] and len(text[k]) <= _PIECE_BYTES:
-                    rank[text[k]] = k, 1 - model.get_score(k)
+                rank[text[k]] = k, 1 - model.get_score(k)
         for k in filter(model.is_byte, range(size)):
             rank.setdefault(text[k], (k, size))
         if any(b" " in piece.lstrip(b" ") or len(piece) > _MOST_BYTES for piece in rank):
@@ -332,7 +329,11 @@ class _Samples:
 def _sample(pieces: Pieces, part: pa.Array, seed: np.ndarray, k: int) -> list[tuple[np.ndarray, ...]]:
     """For each of ``k`` samples: ids, ids per text, log-probability, log of the inclusion probability, and existence."""
     data, text_ends = joined(part, before=b" ", after=b"")
-    starts = np.flatnonzero(data == 32)
+    # A word begins with all spaces before it; no piece goes on beyond a word.
+    begins = data == 32
+    begins[1:] &= data[:-1] != 32
+    begins[np.append(0, text_ends[:-1])] = True
+    starts = np.flatnonzero(begins)
     ends = np.append(starts[1:], len(data))
     _, counts = owners(starts, text_ends)
     _, first, word = np.unique(StretchHashes(data).of(starts, ends), return_index=True, return_inverse=True)
