@@ -126,7 +126,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, *, id_col: str = "vec_id", w
 
     def packed(rows: DataFrame, most: int) -> DataFrame:
         columns = rows.select(F.col(id_col).cast("long").alias("id"), F.col(weights_col).cast("array<bigint>").alias("w"))
-        return columns.dropna().dropDuplicates().mapInArrow(_pack(most), _PACKED)
+        # Full shards and blocks, however many partitions the rows come from.
+        parts = max(1, -(-rows.select(id_col).count() // most))
+        return columns.dropna().dropDuplicates().coalesce(parts).mapInArrow(_pack(most), _PACKED)
 
     shards = packed(vectors, SHARD_ROWS).checkpoint()
     blocks = packed(queries, QUERY_ROWS).toDF("query_ids", "query_terms", "query_weights").checkpoint()
