@@ -97,3 +97,15 @@ def test_incremental_remerge_changes_nothing(spark):
 def test_resume_matches_sql(spark, folder):
     d = tables_dir(folder)
     assert_same_rows(backfill.backfill_cvd_resume_job(spark, d), duck(backfill.BACKFILL_CVD_RESUME_SQL, d), key_len=3)
+
+
+def test_resume_returns_only_files_of_this_run(spark):
+    d = tables_dir("sf0.001")
+    trades, runs = table(spark, d, "market_trades"), table(spark, d, "backfill_runs")
+    root = run_dir(spark, "test_resume_done")
+    done = backfill.done_files(runs).first().file_key
+    backfill.write_backfill(trades.where(F.col("source_file") == done), f"{root}/out")
+    got = backfill.resume_backfill(trades, runs, f"{root}/out", f"{root}/log")
+    assert got.where(F.col("source_file") == done).count() == 0
+    assert_same_rows(got, duck(backfill.BACKFILL_CVD_RESUME_SQL, d), key_len=3)
+    assert backfill.read_backfill(spark, f"{root}/out").where(F.col("source_file") == done).count() > 0

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, tables_dir
 from tradeflow.plans import export
+from tradeflow.sources import csv as csvio
 from tradeflow.sources.tables import run_dir, table
 
 
@@ -75,3 +76,14 @@ def test_read_trades_gzip_with_source_and_inference(spark):
     inferred = csvio.read_trades(spark, f"{uri}/*/*.csv.gz", schema=None)
     types = dict((f.name, f.dataType.simpleString()) for f in inferred.schema.fields)
     assert types["price"] == "double" and types["exchange"] == "string"
+
+
+def test_read_trades_refuses_another_column_order(spark, tmp_path):
+    # Made up for the test.
+    (tmp_path / "good.csv").write_text("exchange,symbol,timestamp,local_timestamp,id,side,price,amount\nv,A,1,2,x,buy,100.0,3.0\n")
+    (tmp_path / "swapped.csv").write_text("exchange,symbol,timestamp,local_timestamp,id,side,amount,price\nv,A,1,2,x,buy,3.0,100.0\n")
+    row = csvio.read_trades(spark, f"{tmp_path}/good.csv").first()
+    assert (row.price, row.amount) == (100.0, 3.0)
+    assert csvio.read_trades(spark, f"{tmp_path}/good.csv").select("amount").first() == (3.0,)
+    with pytest.raises(Exception, match="(?i)header"):
+        csvio.read_trades(spark, f"{tmp_path}/swapped.csv").collect()

@@ -67,3 +67,12 @@ def test_buckets_are_equal_and_keep_all_volume(spark):
     for side in ("buy", "sell"):
         expected = volume.xs(side, level="side")
         assert (abs(groups[f"{side}_volume"].sum()[expected.index] - expected) <= 1e-9 * expected).all()
+
+
+def test_tiny_trades_keep_their_volume(spark):
+    # The second trade is too small to move the running sum.
+    rows = [("v", "A", k * 1000, side, amount) for k, (side, amount) in enumerate([("buy", 1e9), ("sell", 1e-9), ("buy", 1e9)])]
+    trades = spark.createDataFrame(rows, "exchange string, symbol string, timestamp long, side string, amount double")
+    got = volume_bucket_imbalance(trades, per_day=2).collect()
+    assert sum(r.sell_volume for r in got) == 1e-9
+    assert sum(r.buy_volume for r in got) == pytest.approx(2e9)

@@ -5,7 +5,7 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tradeflow.functions.time import format_epoch, parse_millis, round_to_millis
+from tradeflow.functions.time import floor_div, format_epoch, parse_millis, round_to_millis
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -56,3 +56,10 @@ def test_format_epoch_truncates_in_utc(spark, values):
     for r in rows:
         w = EPOCH + dt.timedelta(microseconds=r.us)
         assert r.t == w.strftime("%Y-%m-%d %H:%M:%S.") + f"{w.microsecond // 1000:03d}"
+
+
+def test_floor_div_is_exact_for_every_long(spark):
+    values = [s * (2**k + d) for k in range(50, 63) for d in (-1, 0, 1, 998, 999) for s in (1, -1)] + [-2**63, 2**63 - 1]
+    frame = spark.createDataFrame([(v,) for v in values], "v long")
+    for r in frame.select("v", floor_div("v", 1000).alias("q")).collect():
+        assert r.q == r.v // 1000

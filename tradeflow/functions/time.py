@@ -26,9 +26,9 @@ def _col(c) -> Column:
 
 
 def floor_div(c, n: int) -> Column:
-    """Floor division of a long by a positive constant, exact for |c| < 2**53."""
+    """Floor division of a long by a positive constant, in whole numbers."""
     c = _col(c)
-    return ((c - F.pmod(c, F.lit(n))) / F.lit(n)).cast("bigint")
+    return F.call_function("div", c, F.lit(n)) - F.when(c % n < 0, 1).otherwise(0)
 
 
 def floor_to(c, unit_us: int) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tradeflow.plans.cvd import RESULT_COLUMNS, read_tiered, read_tiered_schema, replace_series, tiered_cvd, tiered_sql
 from tradeflow.plans.rules import AS_WRITTEN, TierRules
+from tradeflow.sources import versioned
 from tradeflow.sources.tables import run_dir, table
 
 BACKFILL_COLUMNS = ["source_file", *RESULT_COLUMNS]
@@ -42,12 +43,6 @@ def write_backfill(trades: DataFrame, uri: str, rules: TierRules = AS_WRITTEN) -
     replace_series(backfill_cvd(trades, rules), trades, uri, "source_file")
 
 
-def _exists(spark: SparkSession, uri: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(uri)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-
-
 def read_backfill_schema() -> T.StructType:
     """Schema of written backfill output: result columns, then source file and tier folders."""
     return read_tiered_schema([("source_file", "string"), ("tier", "int")])
@@ -117,9 +112,11 @@ def resume_backfill(trades: DataFrame, runs: DataFrame, output_uri: str, log_uri
         raise
     done = _attempts(files, runs, "succeeded", None, started, F.current_timestamp())
     done.write.mode("append").parquet(log_uri)
-    if not _exists(spark, output_uri):
+    if not versioned.exists(spark, output_uri):
         return spark.createDataFrame([], read_backfill_schema()).select(*BACKFILL_COLUMNS)
-    return read_backfill(spark, output_uri)
+    # Outputs of earlier runs may lie in the same folder.
+    return read_backfill(spark, output_uri).join(
+        files.withColumnRenamed("file_key", "source_file"), "source_file", "left_semi").select(*BACKFILL_COLUMNS)
 
 
 def run_log(spark: SparkSession, runs: DataFrame, log_uri: str) -> DataFrame:

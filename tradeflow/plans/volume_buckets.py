@@ -46,7 +46,8 @@ def volume_bucket_imbalance(trades: DataFrame, per_day: int = BUCKETS_PER_DAY) -
     low = F.when(F.col("bucket") == 0, F.col("start")).otherwise(F.greatest("start", F.col("bucket")))
     high = F.when(F.col("bucket") == final, F.col("end")).otherwise(F.least("end", F.col("bucket") + 1))
     piece = high - low
-    part = piece / (F.col("end") - F.col("start"))
+    # A tick too small to move the running sum has no length and lies in one bucket.
+    part = F.when(F.col("end") > F.col("start"), piece / (F.col("end") - F.col("start"))).otherwise(1.0)
     counted = F.when(piece > _NEGLIGIBLE, F.col("tick_us"))
     sums = pieces.groupBy(*INSTRUMENT, "bucket", "bucket_volume").agg(
         F.timestamp_micros(F.min(counted)).alias("start_time"), F.timestamp_micros(F.max(counted)).alias("end_time"),

@@ -52,7 +52,9 @@ def read_trades(spark: SparkSession, paths: str | Sequence[str], schema: T.Struc
                 with_source: bool = False, multi_line: bool = False, **options) -> DataFrame:
     """Read header CSV trade files, plain or compressed (the suffix picks the codec).
 
-    ``schema=None`` infers column types from the values (one extra pass).  With
+    ``schema=None`` infers column types from the values (one extra pass).  A file
+    whose header names other columns than ``schema``, or in another order, is
+    refused: its fields would end up in the wrong columns.  With
     ``with_source=True`` each row keeps the path of the file it came from as
     ``source_path``.  Plain files are split across tasks; ``multi_line=True``
     allows quoted line breaks but reads each file in one task.
@@ -61,7 +63,7 @@ def read_trades(spark: SparkSession, paths: str | Sequence[str], schema: T.Struc
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
-        reader = reader.schema(schema)
+        reader = reader.schema(schema).option("enforceSchema", "false")
     df = reader.csv(list(paths) if not isinstance(paths, str) else paths)
     if with_source:
         df = df.select("*", F.col("_metadata.file_path").alias("source_path"))
