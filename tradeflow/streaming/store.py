@@ -17,7 +17,13 @@ from tradeflow.sources import versioned
 def trade_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
                  max_files_per_trigger: int = 1) -> DataFrame:
     """Trade parquet files arriving in ``folder`` (those matching ``glob``) as a stream."""
-    return (spark.readStream.schema(csvio.SOURCED_TRADE_SCHEMA)
+    return table_stream(spark, folder, csvio.SOURCED_TRADE_SCHEMA, glob, max_files_per_trigger)
+
+
+def table_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str = "*.parquet",
+                 max_files_per_trigger: int = 1) -> DataFrame:
+    """Parquet files of any table arriving in ``folder`` as a stream of the columns in ``schema``."""
+    return (spark.readStream.schema(schema)
             .option("pathGlobFilter", glob).option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(folder))
 
