@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +15,12 @@ from tradeflow.sources.tables import table
 
 # Bytes of context, at most.
 ORDER = 3
-# Distinct symbols, at most: the most frequent bytes of the training texts, and one symbol for all others.
-SYMBOLS = 32
 # Training documents of each language, about; they are drawn by a hash of their text.
 DOCUMENTS_PER_LANGUAGE = 2000
 
 UNDETERMINED = "und"
+# Texts are scored in slices of about this many bytes.
+_SLICE = 1 << 20
 
 # Case and everything that isn't a letter say little about the language: letters are lowered, the rest is a space.
 _FOLDED = np.full(256, 32, np.uint8)
@@ -29,29 +28,133 @@ _FOLDED[97:123] = _FOLDED[65:91] = np.arange(97, 123)
 _FOLDED[128:] = np.arange(128, 256)
 
 
-@dataclass
+class _Table:
+    """Numbers by 32-bit keys, for keys that are few among all.
+
+    A key's hash gives its place.  Of keys with one place the first keeps it, and the others move to a further, smaller
+    table with another hash, and so on.
+    """
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.levels, self.kind = [], values.dtype
+        while len(keys):
+            size = (4 * len(keys)).bit_length()
+            multiplier = np.uint32((0x9E3779B1 + 0x3C6EF372 * len(self.levels)) % (1 << 32) | 1)
+            place = keys * multiplier >> np.uint32(32 - size)
+            _, first = np.unique(place, return_index=True)
+            # A free place holds a key that belongs elsewhere, so that no search there finds one.
+            held, found = np.full(1 << size, keys[0], np.uint32), np.zeros(1 << size, values.dtype)
+            held[place[first]], found[place[first]] = keys[first], values[first]
+            self.levels.append((multiplier, np.uint32(32 - size), held, found))
+            left = np.ones(len(keys), np.bool_)
+            left[first] = False
+            keys, values = keys[left], values[left]
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The keys' numbers, anything for unknown ones, and the places of the unknown ones."""
+        out, left = np.zeros(len(keys), self.kind), np.arange(len(keys))
+        for level, (multiplier, shift, held, found) in enumerate(self.levels):
+            place = keys * multiplier >> shift
+            if level:
+                out[left] = found[place]
+            else:
+                out = found[place]
+            missed = np.flatnonzero(held[place] != keys)
+            keys, left = keys[missed], left[missed] if level else missed
+        return out, left
+
+
+def _last(grams: np.ndarray, count: int) -> np.ndarray:
+    """The last bytes of byte sequences."""
+    return grams & np.uint32((1 << 8 * count) - 1)
+
+
+class ByteModel:
+    """Code lengths of bytes after up to ``ORDER`` others in one language, from counts of the sequences that occur.
+
+    A byte seen after some context shares it with one escape, which weighs as much as the context has distinct bytes.  After
+    an escape the next shorter context decides among the bytes not yet ruled out, and at last all 256 are equally likely.
+    """
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+        self.known, self.escapes = [], []
+        before, likely = np.zeros(1, np.uint32), np.full(1, 1 / 256)
+        for order in range(ORDER + 1):
+            keys, own = np.unique(_last(grams, order + 1), return_inverse=True)
+            seen = np.bincount(own, weights=counts)
+            contexts, own = np.unique(keys >> np.uint32(8), return_inverse=True)
+            distinct, total = np.bincount(own), np.bincount(own, weights=seen)
+            # What the shorter context gives to the bytes that this one knows.
+            shorter = likely[np.searchsorted(before, _last(keys, order))]
+            rest = np.maximum(1 - np.bincount(own, weights=shorter), 1e-12)
+            closed = distinct == 256
+            total += np.where(closed, 0, distinct)
+            before, likely = keys, seen / total[own]
+            self.known.append(_Table(keys, -np.log2(likely).astype(np.float32)))
+            self.escapes.append(_Table(contexts, np.where(closed, 0, -np.log2(distinct / total / rest)).astype(np.float32)))
+        # Of single bytes and pairs there are few enough to store all.
+        self.pairs = np.zeros(0, np.float32)
+        self.pairs = self._bits(np.arange(1 << 16, dtype=np.uint32), 1)
+
+    def _bits(self, grams: np.ndarray, order: int) -> np.ndarray:
+        if order < 0:
+            return np.full(len(grams), 8, np.float32)
+        if order == 1 and len(self.pairs):
+            return self.pairs[_last(grams, 2)]
+        bits, left = self.known[order].find(_last(grams, order + 1))
+        if len(left):
+            rest = grams[left]
+            escape, unseen = self.escapes[order].find(_last(rest, order + 1) >> np.uint32(8))
+            # A context that never occurs leaves everything to the shorter one.
+            escape[unseen] = 0
+            bits[left] = escape + self._bits(rest, order - 1)
+        return bits
+
+    def bits(self, grams: np.ndarray) -> np.ndarray:
+        """Bits of the last byte of each sequence of ``ORDER + 1`` bytes, after the others."""
+        return self._bits(grams, ORDER)
+
+
+def _grams(data: np.ndarray) -> np.ndarray:
+    """Each byte with those before it, as one number."""
+    data = _FOLDED[data].astype(np.uint32)
+    out = data[:len(data) - ORDER].copy()
+    for k in range(1, ORDER + 1):
+        out <<= np.uint32(8)
+        out |= data[k:len(data) - ORDER + k]
+    return out
+
+
 class LanguageModel:
-    """Code lengths in bits of every symbol after every context, per language."""
+    """The byte statistics of each language."""
 
-    languages: list[str]
-    symbol: np.ndarray
-    bits: np.ndarray
+    def __init__(self, models: dict[str, ByteModel], grams: np.ndarray):
+        self.languages, self.models = list(models), list(models.values())
+        # All sequences that any language has, and one that no text has.
+        self.grams = np.unique(np.append(grams, np.uint32(0)))
+        self.numbers = _Table(self.grams, np.arange(len(self.grams)))
 
     def lengths(self, column: pa.Array) -> np.ndarray:
         """Bits that each text takes under each language, one row per text."""
         data, ends = joined(column, before=b" " * ORDER, after=b"")
-        symbols = self.symbol[data].astype(np.int64)
-        count = int(self.symbol.max()) + 1
-        place = symbols[:len(symbols) - ORDER]
-        for k in range(1, ORDER + 1):
-            place = place * count + symbols[k:len(symbols) - ORDER + k]
         starts = np.concatenate([[0], ends[:-1]])
         out = np.zeros((len(ends), len(self.languages)))
         full = ends - starts > ORDER
         if full.any():
+            grams = _grams(data[:ends[full][-1]])
             cuts = np.column_stack([starts[full], ends[full] - ORDER]).ravel()[:-1]
-            # Between two texts lie the paddings, whose sums are every second one.
-            out[full] = np.add.reduceat(self.bits[place[:ends[full][-1] - ORDER]], cuts, axis=0, dtype=np.float64)[::2]
+            # Each language gives its bits once for every distinct sequence; only these are then looked up by place.
+            number, new = self.numbers.find(grams)
+            number[new] = 0
+            there = np.flatnonzero(np.bincount(number, minlength=len(self.grams)))
+            place = np.zeros(len(self.grams), np.int32)
+            place[there] = np.arange(len(there))
+            number = place[number]
+            for k, model in enumerate(self.models):
+                bits = model.bits(self.grams[there])[number]
+                bits[new] = model.bits(grams[new])
+                # Between two texts lie the paddings, whose sums are every second one.
+                out[full, k] = np.add.reduceat(bits, cuts, dtype=np.float64)[::2]
         return out
 
 
@@ -62,34 +165,15 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language in languages.unique():
             texts = batch.column(1).filter(pc.equal(languages, language))
             for part in slices(texts):
-                data, _ = joined(part, before=b" " * ORDER, after=b"")
-                data = _FOLDED[data].astype(np.int64)
-                grams = sum(data[k:len(data) - ORDER + k] << 8 * (ORDER - k) for k in range(ORDER + 1))
-                grams, counts = np.unique(grams, return_counts=True)
+                data, ends = joined(part, before=b" " * ORDER, after=b"")
+                # The last ones of a text would reach into the next text.
+                across = (ends[:-1, None] - np.arange(1, ORDER + 1)).ravel()
+                grams, counts = np.unique(np.delete(_grams(data), across), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([language.as_py()] * len(grams), pa.string()), pa.array(grams), pa.array(counts)],
+                    [pa.array([language.as_py()] * len(grams), pa.string()), pa.array(grams.astype(np.int64)), pa.array(counts)],
                     ["language", "gram", "n"])
 
 
-def _probabilities(counts: np.ndarray) -> np.ndarray:
-    """PPM probabilities of each symbol after each context, from counts indexed by context and symbol.
-
-    A symbol seen in a context shares it with one escape, which weighs as much as the context has distinct symbols.
-    After an escape the next shorter context decides among the symbols not yet ruled out.
-    """
-    probability = np.full(counts.shape[-1], 1 / counts.shape[-1])
-    for longer in range(counts.ndim):
-        seen = counts.sum(axis=tuple(range(counts.ndim - 1 - longer)))
-        known = seen > 0
-        distinct = known.sum(-1, keepdims=True)
-        left = 1 - (probability * known).sum(-1, keepdims=True)
-        closed = distinct == counts.shape[-1]
-        total = np.maximum(seen.sum(-1, keepdims=True) + np.where(closed, 0, distinct), 1)
-        escape = np.where(distinct == 0, 1.0, distinct / total) / np.where(closed, 1, np.maximum(left, 1e-12))
-        probability = np.where(known, seen / total, escape * probability)
-    return probability
-
-
 def fit_language_model(docs: DataFrame, *, text_col: str = "text", language_col: str = "lang",
                        documents_per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageModel:
     """Learn the byte statistics of every language in ``docs``; rows without text or language teach nothing.
@@ -100,26 +184,14 @@ def fit_language_model(docs: DataFrame, *, text_col: str = "text", language_col:
     rows = docs.select(F.col(language_col).alias("language"), F.col(text_col).alias("text")).dropna()
     sizes = {language: n for language, n in rows.groupBy("language").count().collect()}
     if not sizes:
-        return LanguageModel([], np.zeros(256, np.uint8), np.zeros((1, 0), np.float32))
+        return LanguageModel({}, np.zeros(0, np.uint32))
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, documents_per_language / n)])
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("language")] * (1 << 20))
+    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 52)) < share[F.col("language")] * (1 << 52))
     grams = (drawn.mapInArrow(_gram_counts, "language string, gram bigint, n bigint")
              .groupBy("language", "gram").agg(F.sum("n").alias("n")).toArrow())
-    gram, n = (grams.column(k).to_numpy() for k in ("gram", "n"))
-    frequency = np.bincount(gram & 255, weights=n, minlength=256)
-    common = [x for x in np.argsort(-frequency, kind="stable")[:SYMBOLS - 1] if frequency[x]]
-    code = np.zeros(256, np.int64)
-    code[common] = np.arange(1, len(common) + 1)
-    count = len(common) + 1
-    place = sum(code[gram >> 8 * (ORDER - k) & 255] * count ** (ORDER - k) for k in range(ORDER + 1))
-    languages = sorted(sizes)
-    bits = np.empty((count ** (ORDER + 1), len(languages)), np.float32)
-    names = grams.column("language").to_numpy()
-    for k, language in enumerate(languages):
-        own = names == language
-        counts = np.bincount(place[own], weights=n[own], minlength=len(bits)).reshape([count] * (ORDER + 1))
-        bits[:, k] = -np.log2(_probabilities(counts)).ravel()
-    return LanguageModel(languages, code[_FOLDED].astype(np.uint8), bits)
+    gram, n, names = (grams.column(k).to_numpy() for k in ("gram", "n", "language"))
+    gram = gram.astype(np.uint32)
+    return LanguageModel({x: ByteModel(gram[names == x], n[names == x]) for x in sorted(sizes)}, gram)
 
 
 def identify_language(spark: SparkSession, model: LanguageModel, text: str | Column) -> Column:
@@ -136,7 +208,7 @@ def identify_language(spark: SparkSession, model: LanguageModel, text: str | Col
         names = np.array([*shared.value.languages, UNDETERMINED], object)
         for column in columns:
             best, score = [], []
-            for part in slices(column):
+            for part in slices(column, _SLICE):
                 bits = shared.value.lengths(part)
                 if not bits.shape[1]:
                     best.append(np.zeros(len(part), np.int64))
