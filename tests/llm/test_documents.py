@@ -170,6 +170,14 @@ def test_every_piece_of_a_text_can_be_drawn(spark):
             assert sample.log_probability == pytest.approx(sum(math.log(known[k]) for k in sample.ids) - total[-1], abs=1e-6)
 
 
+def test_long_words_with_equal_polynomial_hashes_stay_apart(spark):
+    # The two words' letters change places in the order of Thue and Morse, which no polynomial hash can tell apart.
+    word = "".join("ab"[k.bit_count() % 2] for k in range(1024))
+    texts = [f"x {word} y", f"x {word.translate({97: 98, 98: 97})} y"]
+    rows = segmentation.segmentation_samples(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert rows.where("round_trip").count() == 4
+
+
 def test_first_segmentation_has_its_probability(spark):
     pieces = segmentation.Pieces.load(piece_model())
     many = spark.range(20000).select("id", F.lit("the").alias("text"))

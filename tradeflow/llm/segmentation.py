@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeflow.llm.textarrays import StretchHashes, joined, mixed, owners, slices
+from tradeflow.llm.textarrays import joined, mixed, owners, slices
 from tradeflow.llm.tokenizers import piece_model
 from tradeflow.sources.tables import table
 
-# Texts are encoded in slices of about this size.
+# Texts are encoded in slices of about this size; several share the lattice of their words, which mostly recur.
 _SLICE = 1 << 19
+_SHARED = 1 << 22
 # Edges of a node are marked in the bits of a whole number.
 _MOST_BYTES = 62
 # Each path takes its random numbers from a range of its own: for steps, for regions and for the piece after a split.
@@ -87,19 +88,21 @@ class Pieces:
         return next((size for size, piece in self._by_size if there[piece].all()), 1)
 
     @cached_property
-    def _near(self) -> tuple[np.ndarray, int]:
-        """The first key with given upper bits, or -1, and how many keys have the same upper bits at most."""
+    def _near(self) -> tuple[np.ndarray, np.ndarray, int]:
+        """Whether keys have given upper bits, the first of them, and how many have the same upper bits at most."""
         upper, first, counts = np.unique(self.keys >> _NEAR_SHIFT, return_index=True, return_counts=True)
-        near = np.full(1 << 64 - int(_NEAR_SHIFT), -1, np.int32)
-        near[upper] = first
-        return near, int(counts.max())
+        there = np.zeros(1 << 64 - int(_NEAR_SHIFT), np.bool_)
+        near = np.zeros(len(there), np.int32)
+        there[upper], near[upper] = True, first
+        return there, near, int(counts.max())
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row, column and place among the pieces of all hashes in a table that are a piece's."""
-        near, most = self._near
-        place = near[(keys >> _NEAR_SHIFT).view(np.int64)]
-        row, column = np.nonzero(place >= 0)
-        place, keys = place[row, column], keys[row, column]
+        there, near, most = self._near
+        upper = (keys >> _NEAR_SHIFT).view(np.int64)
+        likely = np.flatnonzero(there[upper])
+        row, column = np.divmod(likely, keys.shape[1])
+        place, keys = near[upper.ravel()[likely]], keys.ravel()[likely]
         for _ in range(1, most):
             place += self.keys[place] < keys
             np.minimum(place, len(self.keys) - 1, out=place)
@@ -326,21 +329,28 @@ class _Samples:
         return ids[back], path["sizes"]
 
 
-def _sample(pieces: Pieces, part: pa.Array, seed: np.ndarray, k: int) -> list[tuple[np.ndarray, ...]]:
-    """For each of ``k`` samples: ids, ids per text, log-probability, log of the inclusion probability, and existence."""
-    data, text_ends = joined(part, before=b" ", after=b"")
+def _words(pieces: Pieces, texts: pa.Array) -> tuple[_Lattice, np.ndarray, np.ndarray]:
+    """The lattice of all distinct words of some texts, each word's place in it, and how many words each text has."""
+    data, text_ends = joined(texts, before=b" ", after=b"")
     # A word begins with all spaces before it; no piece goes on beyond a word.
     begins = data == 32
     begins[1:] &= data[:-1] != 32
     begins[np.append(0, text_ends[:-1])] = True
     starts = np.flatnonzero(begins)
-    ends = np.append(starts[1:], len(data))
     _, counts = owners(starts, text_ends)
-    _, first, word = np.unique(StretchHashes(data).of(starts, ends), return_index=True, return_inverse=True)
-    sizes = (ends - starts)[first]
-    order = np.argsort(-sizes, kind="stable")
-    lattice = _Lattice(pieces, data, starts[first[order]], sizes[order])
-    samples = _Samples(lattice, np.argsort(order)[word], counts, seed)
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts), [
+        None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(np.ascontiguousarray(data))]).dictionary_encode()
+    _, offsets, letters = words.dictionary.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[:len(words.dictionary) + 1]
+    order = np.argsort(-np.diff(offsets), kind="stable")
+    lattice = _Lattice(pieces, np.frombuffer(letters, np.uint8)[:offsets[-1]], offsets[:-1][order], np.diff(offsets)[order])
+    return lattice, np.argsort(order)[words.indices.to_numpy()], counts
+
+
+def _sample(lattice: _Lattice, word: np.ndarray, counts: np.ndarray, seed: np.ndarray, k: int
+            ) -> list[tuple[np.ndarray, ...]]:
+    """For each of ``k`` samples: ids, ids per text, log-probability, log of the inclusion probability, and existence."""
+    samples = _Samples(lattice, word, counts, seed)
     values = [samples.value]
     for _ in range(1, k):
         samples.extend()
@@ -377,12 +387,16 @@ def with_samples(docs: DataFrame, pieces: Pieces, out: str = "samples", *, text_
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, at = batch.column(len(columns)).to_numpy().view(np.uint64), 0
-            # Samples take several times the room of their texts, so each slice is a batch of its own.
-            for part in slices(batch.column(place), _SLICE):
-                found = _sample(shared.value, part, keys[at:at + len(part)], samples)
-                rows = batch.slice(at, len(part)).columns[:-1]
-                at += len(part)
-                yield pa.RecordBatch.from_arrays([*rows, _arrow_samples(found, len(part))], [*columns, out])
+            for texts in slices(batch.column(place), _SHARED):
+                lattice, words, counts = _words(shared.value, texts)
+                row = word = 0
+                # Samples take several times the room of their texts, so each slice is a batch of its own.
+                for part in slices(texts, _SLICE):
+                    own = counts[row:row + len(part)]
+                    found = _sample(lattice, words[word:word + own.sum()], own, keys[at:at + len(part)], samples)
+                    rows = batch.slice(at, len(part)).columns[:-1]
+                    row, word, at = row + len(part), word + own.sum(), at + len(part)
+                    yield pa.RecordBatch.from_arrays([*rows, _arrow_samples(found, len(part))], [*columns, out])
 
     schema = T.StructType([*docs.select(columns).schema.fields, T.StructField(out, T.DataType.fromDDL(_SAMPLES))])
     none = F.array(F.struct(F.array().cast("array<int>").alias("ids"), F.lit(0.0).alias("log_probability"),
