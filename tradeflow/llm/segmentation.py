@@ -20,7 +20,7 @@ from tradeflow.sources.tables import table
 
 # Texts are encoded in slices of about this size; several share the lattice of their words, which mostly recur.
 _SLICE = 1 << 19
-_SHARED = 1 << 22
+_SHARED = 1 << 21
 # Edges of a node are marked in the bits of a whole number.
 _MOST_BYTES = 62
 # Each path takes its random numbers from a range of its own: for steps, for regions and for the piece after a split.
@@ -138,7 +138,7 @@ class _Lattice:
         longest = pieces.longest_in(data)
         hashes = np.zeros(counts.sum(), np.uint64)
         total = np.ones(len(hashes))
-        edges = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0), np.zeros(0, np.int64))]
+        edges = [(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0), np.zeros(0, np.int64))]
         for layer in range(1, layers):
             some, here = counts[layer], slice(begin[layer], begin[layer] + counts[layer])
             letters = data[starts[:some] + layer - 1].astype(np.uint64) + np.uint64(1)
@@ -161,7 +161,7 @@ class _Lattice:
                 scale = -np.frexp(total[here])[1]
                 for k in begin[max(0, layer + 1 - longest):layer + 1]:
                     total[k:k + some] = np.ldexp(total[k:k + some], scale)
-            edges.append((begin[layer] + word, before, pieces.ids[piece], share, up_to))
+            edges.append(((begin[layer] + word).astype(np.int32), before.astype(np.int32), pieces.ids[piece], share, up_to))
         self.node, self.before, self.ids, self.share, self.up_to = map(np.concatenate, zip(*edges, strict=True))
         self.first = np.append(0, np.cumsum(np.bincount(self.node, minlength=len(hashes))))
         self.most = int(np.diff(self.first).max(initial=1))
@@ -386,17 +386,23 @@ def with_samples(docs: DataFrame, pieces: Pieces, out: str = "samples", *, text_
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, at = batch.column(len(columns)).to_numpy().view(np.uint64), 0
+            at = 0
             for texts in slices(batch.column(place), _SHARED):
-                lattice, words, counts = _words(shared.value, texts)
-                row = word = 0
-                # Samples take several times the room of their texts, so each slice is a batch of its own.
-                for part in slices(texts, _SLICE):
-                    own = counts[row:row + len(part)]
-                    found = _sample(lattice, words[word:word + own.sum()], own, keys[at:at + len(part)], samples)
-                    rows = batch.slice(at, len(part)).columns[:-1]
-                    row, word, at = row + len(part), word + own.sum(), at + len(part)
-                    yield pa.RecordBatch.from_arrays([*rows, _arrow_samples(found, len(part))], [*columns, out])
+                # A function of its own, so that its lattice is gone before the next one is made.
+                yield from sample_texts(batch.slice(at, len(texts)), texts)
+                at += len(texts)
+
+    def sample_texts(batch: pa.RecordBatch, texts: pa.Array) -> Iterator[pa.RecordBatch]:
+        keys = batch.column(len(columns)).to_numpy().view(np.uint64)
+        lattice, words, counts = _words(shared.value, texts)
+        at = word = 0
+        # Samples take several times the room of their texts, so each slice is a batch of its own.
+        for part in slices(texts, _SLICE):
+            own = counts[at:at + len(part)]
+            found = _sample(lattice, words[word:word + own.sum()], own, keys[at:at + len(part)], samples)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.slice(at, len(part)).columns[:-1], _arrow_samples(found, len(part))], [*columns, out])
+            word, at = word + own.sum(), at + len(part)
 
     schema = T.StructType([*docs.select(columns).schema.fields, T.StructField(out, T.DataType.fromDDL(_SAMPLES))])
     none = F.array(F.struct(F.array().cast("array<int>").alias("ids"), F.lit(0.0).alias("log_probability"),
