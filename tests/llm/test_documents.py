@@ -144,6 +144,9 @@ def test_segmentations_are_distinct_and_decode(spark, docs):
         ids = [tuple(s.ids) for s in samples]
         assert len(set(ids)) == len(ids) and all(s.log_inclusion <= 0 for s in samples)
         assert all(b"".join(pieces.text[i] for i in x).decode().removeprefix(" ") == (text or "") for x in ids)
+    rows = segmentation.with_samples(docs, pieces).select("text", "samples", F.explode("samples.ids").alias("ids"))
+    back = rows.select("text", "samples", segmentation.decoded(spark, pieces, "ids").alias("back")).collect()
+    assert all(r.back == (r.text or "") and all(x.round_trip for x in r.samples) for r in back)
     # The draw depends on the row's key only.
     again = sampled(docs.repartition(2))
     assert all([s.ids for s in found[k][1]] == [s.ids for s in again[k][1]] for k in found)

@@ -109,9 +109,13 @@ class Pieces:
         known = self.keys[place] == keys
         return row[known], column[known], place[known]
 
+    @cached_property
+    def _bytes(self) -> pa.Array:
+        return pa.array(self.text, pa.binary())
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Texts of lists of ids; bytes that are no valid text are replaced."""
-        lists = pa.ListArray.from_arrays(ids.offsets, pa.array(self.text, pa.binary()).take(ids.values),
+        lists = pa.ListArray.from_arrays(ids.offsets, self._bytes.take(ids.values),
                                          mask=ids.is_null())
         texts = pc.binary_join(lists, b"")
         try:
@@ -366,7 +370,7 @@ def _sample(lattice: _Lattice, word: np.ndarray, counts: np.ndarray, seed: np.nd
     return out
 
 
-_SAMPLES = "array<struct<ids:array<int>,log_probability:double,log_inclusion:double>>"
+_SAMPLES = "array<struct<ids:array<int>,log_probability:double,log_inclusion:double,round_trip:boolean>>"
 
 
 def with_samples(docs: DataFrame, pieces: Pieces, out: str = "samples", *, text_col: str = "text",
@@ -375,7 +379,7 @@ def with_samples(docs: DataFrame, pieces: Pieces, out: str = "samples", *, text_
 
     They are drawn without replacement in proportion to their probabilities.  ``log_inclusion`` is the log of the
     probability that a segmentation is among the samples, given the highest value that was left out.  The draw depends only
-    on ``seed`` and the row's key.  All samples decode to the unchanged text.
+    on ``seed`` and the row's key.  ``round_trip`` tells whether decoding the ids gave the unchanged text back.
 
     Null and empty texts have one segmentation, without pieces.  A text with fewer segmentations has fewer samples.  An
     existing column named ``out`` is replaced.
@@ -401,28 +405,29 @@ def with_samples(docs: DataFrame, pieces: Pieces, out: str = "samples", *, text_
             own = counts[at:at + len(part)]
             found = _sample(lattice, words[word:word + own.sum()], own, keys[at:at + len(part)], samples)
             yield pa.RecordBatch.from_arrays(
-                [*batch.slice(at, len(part)).columns[:-1], _arrow_samples(found, len(part))], [*columns, out])
+                [*batch.slice(at, len(part)).columns[:-1], _arrow_samples(shared.value, found, part)], [*columns, out])
             word, at = word + own.sum(), at + len(part)
 
     schema = T.StructType([*docs.select(columns).schema.fields, T.StructField(out, T.DataType.fromDDL(_SAMPLES))])
     none = F.array(F.struct(F.array().cast("array<int>").alias("ids"), F.lit(0.0).alias("log_probability"),
-                            F.lit(0.0).alias("log_inclusion")))
+                            F.lit(0.0).alias("log_inclusion"), F.lit(True).alias("round_trip")))
     return (docs.select(*columns, F.xxhash64(F.lit(seed), key_col).alias("__key")).mapInArrow(sample, schema)
             .withColumn(out, F.when(F.length(text_col) > 0, F.col(out)).otherwise(none)))
 
 
-def _arrow_samples(found: list[tuple[np.ndarray, ...]], texts: int) -> pa.Array:
+def _arrow_samples(pieces: Pieces, found: list[tuple[np.ndarray, ...]], texts: pa.Array) -> pa.Array:
     """Samples by text, from arrays by sample."""
-    lists = []
+    lists, texts = [], texts.cast(pa.string())
     for ids, sizes, log, inclusion, _ in found:
         offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        ids = pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
         lists.append(pa.StructArray.from_arrays(
-            [pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32())), pa.array(log), pa.array(inclusion)],
-            ["ids", "log_probability", "log_inclusion"]))
+            [ids, pa.array(log), pa.array(inclusion), pc.equal(pieces.decode(ids), texts)],
+            ["ids", "log_probability", "log_inclusion", "round_trip"]))
     there = np.column_stack([x[-1] for x in found])
     text, sample = np.nonzero(there)
     offsets = np.concatenate([[0], np.cumsum(there.sum(axis=1))]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.concat_arrays(lists).take(pa.array(sample * texts + text)))
+    return pa.ListArray.from_arrays(offsets, pa.concat_arrays(lists).take(pa.array(sample * len(texts) + text)))
 
 
 def decoded(spark: SparkSession, pieces: Pieces, ids: str | Column) -> Column:
@@ -443,13 +448,10 @@ def segmentation_samples(docs: DataFrame, model_file: str | None = None, *, samp
     Columns: ``doc_id``, ``sample`` (from 1), ``n_pieces``, ``ids_hash``, ``log_probability``, ``log_inclusion`` and
     ``round_trip``.
     """
-    spark = docs.sparkSession
-    pieces = Pieces.load(model_file or piece_model())
-    found = with_samples(docs.select("doc_id", "text"), pieces, samples=samples)
-    rows = found.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.posexplode("samples").alias("k", "x"))
+    found = with_samples(docs.select("doc_id", "text"), Pieces.load(model_file or piece_model()), samples=samples)
+    rows = found.select("doc_id", F.posexplode("samples").alias("k", "x"))
     return rows.select("doc_id", (F.col("k") + 1).alias("sample"), F.size("x.ids").cast("long").alias("n_pieces"),
-                       F.xxhash64("x.ids").alias("ids_hash"), "x.log_probability", "x.log_inclusion",
-                       (decoded(spark, pieces, "x.ids") == F.col("text")).alias("round_trip"))
+                       F.xxhash64("x.ids").alias("ids_hash"), "x.log_probability", "x.log_inclusion", "x.round_trip")
 
 
 def segmentation_job(spark: SparkSession, sf_dir: str) -> DataFrame:
