@@ -38,7 +38,9 @@ def test_template_that_rewrites_history_is_detected():
     assert rewriting == [1, 2] and spans == []
 
 
-def test_nearest_equals_brute_force(spark):
+@pytest.mark.parametrize("numbers", [1 << 20, 40])
+def test_nearest_equals_brute_force(spark, monkeypatch, numbers):
+    monkeypatch.setattr(vector_search, "QUERY_NUMBERS", numbers)
     draw = np.random.default_rng(0)
     vectors = [draw.normal(size=12).tolist() for _ in range(3000)]
     vectors[5], vectors[6], vectors[7], vectors[8] = None, [None] * 12, [float("nan")] * 12, vectors[9]

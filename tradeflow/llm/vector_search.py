@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradeflow.sources.tables import shared_dir, table
+from tradeflow.sources.tables import run_dir, shared_dir, table
 
-# Vectors of one shard, and queries of one block.
+# Vectors of one shard, and numbers in the queries that are sent to the shards at a time.
 SHARD_ROWS = 8192
-QUERY_ROWS = 512
+QUERY_NUMBERS = 1 << 20
 # Vectors whose postings are traversed before the bar is raised.
 _STEP = 1024
 
@@ -78,30 +79,34 @@ def max_score(query: np.ndarray, postings: np.ndarray, ids: np.ndarray, k: int,
     return best_ids, best
 
 
-def _search(k: int):
+def _search(shared: Broadcast, k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each shard's best vectors for every query of a piece."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(len(batch)):
-                ids, terms, weights, query_ids, query_terms, query_weights = (
-                    column[row].values.to_numpy() if pa.types.is_list(column.type) else column[row].as_py()
-                    for column in batch.columns)
-                shared = min(terms, query_terms)  # a term that one side lacks adds nothing
-                postings = np.ascontiguousarray(weights.reshape(len(ids), terms)[:, :shared].T)
-                found = []
-                for query_id, query in zip(query_ids, query_weights.reshape(len(query_ids), query_terms), strict=True):
-                    if shared:
-                        others, scores = max_score(query[:shared], postings, ids, k, query_id)
+            for ids, terms, weights in zip(*batch.columns, strict=True):
+                ids, weights = ids.values.to_numpy(), weights.values.to_numpy()
+                postings, found = np.ascontiguousarray(weights.reshape(len(ids), terms.as_py()).T), []
+                for query_id, vector, query in shared.value:
+                    both = min(len(query), len(postings))  # a term that one side lacks adds nothing
+                    if both:
+                        others, scores = max_score(query[:both], postings[:both], ids, k, query_id)
                     else:
                         others = ids[ids != query_id]
                         others, scores = _best(others, np.zeros(len(others), np.int64), k)
-                    # Tells apart the vectors of one query id.
-                    vector = int.from_bytes(blake2b(query.tobytes(), digest_size=8).digest(), "little", signed=True)
                     found.append((np.full(len(others), query_id), np.full(len(others), vector), others, scores))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64())
-                                                  for x in zip(*found, strict=True)], ["query_id", "vector", "vec_id", "score"])
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in zip(*found, strict=True)],
+                                                     ["query_id", "vector", "vec_id", "score"])
     return search
 
 
+def _piece(rows: pa.Table) -> list[tuple[int, int, np.ndarray]]:
+    """Queries with a number that tells apart the vectors of one id."""
+    vectors = [x.values.to_numpy() for x in rows.column("w")]
+    numbers = [int.from_bytes(blake2b(x.tobytes(), digest_size=8).digest(), "little", signed=True) for x in vectors]
+    return list(zip(rows.column("id").to_pylist(), numbers, vectors, strict=True))
+
+
 def quantised(vector: str | Column, scale: int = 256) -> Column:
     """Components as whole numbers, floor(scale * x); null if the vector or a component is null or not finite."""
     vector = F.col(vector) if isinstance(vector, str) else vector
@@ -119,22 +124,27 @@ def nearest(vectors: DataFrame, queries: DataFrame, *, id_col: str = "vec_id", w
     Repeated rows, with the same id and array, count once.  An id with several arrays stands for several vectors: each can
     be a result, and each is a query with ranks of its own.
 
-    The vectors are packed into shards and the stated queries into blocks.  Every block meets every shard, which
-    returns its best; the best of all shards are merged.
+    The vectors are packed into shards, which stay where they are.  The stated queries come to them in pieces of bounded
+    size, each with a pass over the shards.  A shard returns only its best, and the best of all shards are merged.
     """
-    shared_dir(vectors.sparkSession)
-
-    def packed(rows: DataFrame, most: int) -> DataFrame:
-        columns = rows.select(F.col(id_col).cast("long").alias("id"), F.col(weights_col).cast("array<bigint>").alias("w"))
-        # Full shards and blocks, however many partitions the rows come from.
-        parts = max(1, -(-rows.select(id_col).count() // most))
-        return columns.dropna().dropDuplicates().coalesce(parts).mapInArrow(_pack(most), _PACKED)
-
-    shards = packed(vectors, SHARD_ROWS).checkpoint()
-    blocks = packed(queries, QUERY_ROWS).toDF("query_ids", "query_terms", "query_weights").checkpoint()
-    # Whole blocks against whole shards: the product has few rows, and each is one piece of work.
-    work = shards.crossJoin(blocks).repartition(max(1, shards.count() * blocks.count()))
-    found = work.mapInArrow(_search(k), "query_id bigint, vector bigint, vec_id bigint, score bigint")
+    spark = vectors.sparkSession
+    shared_dir(spark)
+
+    def distinct(rows: DataFrame) -> DataFrame:
+        return rows.select(F.col(id_col).cast("long").alias("id"), F.col(weights_col).cast("array<bigint>").alias("w")
+                           ).dropna().dropDuplicates()
+
+    # Full shards, however many partitions the rows come from.
+    count = max(1, -(-vectors.select(id_col).count() // SHARD_ROWS))
+    shards = distinct(vectors).coalesce(count).mapInArrow(_pack(SHARD_ROWS), _PACKED).checkpoint()
+    asked = distinct(queries).checkpoint()
+    pieces, folder = -(-(asked.agg(F.sum(F.size("w"))).first()[0] or 1) // QUERY_NUMBERS), run_dir(spark, "nearest")
+    for piece in range(pieces):
+        rows = asked.where(F.pmod(F.xxhash64("id"), F.lit(pieces)) == piece).toArrow()
+        found = shards.mapInArrow(_search(spark.sparkContext.broadcast(_piece(rows)), k),
+                                  "query_id bigint, vector bigint, vec_id bigint, score bigint")
+        found.write.mode("append").parquet(folder)
+    found = spark.read.parquet(folder)
     order = Window.partitionBy("query_id", "vector").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
