@@ -1,6 +1,7 @@
 """Chat formatting by exact round trips, and vector search against brute force."""
 
 import numpy as np
+import pytest
 
 from tradeflow.llm import chat, vector_search
 
