@@ -91,7 +91,8 @@ class ByteModel:
             total += np.where(closed, 0, distinct)
             before, likely = keys, seen / total[own]
             self.known.append(_Table(keys, -np.log2(likely).astype(np.float32)))
-            self.escapes.append(_Table(contexts, np.where(closed, 0, -np.log2(distinct / total / rest)).astype(np.float32)))
+            escape = np.where(closed, 0, -np.log2(distinct / total / rest))
+            self.escapes.append(_Table(contexts, escape.astype(np.float32)))
         # Of single bytes and pairs there are few enough to store all.
         self.pairs = np.zeros(0, np.float32)
         self.pairs = self._bits(np.arange(1 << 16, dtype=np.uint32), 1)
