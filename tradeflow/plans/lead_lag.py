@@ -35,16 +35,16 @@ class _Path:
         self.ending = np.append(0.0, moves)[own]
         self.beginning = np.append(moves, 0.0)[own]
 
-    def product(self, other: _Path, shift: int) -> float:
-        """Own moves times the other's moves that overlap them, once the own ones are put later by ``shift``.
+    def products(self, other: _Path, shifts: np.ndarray) -> list[float]:
+        """Own moves times the other's moves that overlap them, once the own ones are put later by each of the shifts.
 
         The overlapping moves lead from the other's last price before a move begins to its first one after the end, so
         each own time adds two prices, whatever the lengths of the moves that meet there.
         """
-        times, last = self.own + shift, len(other.log) - 1
+        times, last = self.own + shifts[:, None], len(other.log) - 1
         after = other.log[np.minimum(np.searchsorted(other.times, times, side="left"), last)]
         before = other.log[np.maximum(np.searchsorted(other.times, times, side="right") - 1, 0)]
-        return float(self.ending @ after - self.beginning @ before)
+        return (after @ self.ending - before @ self.beginning).tolist()
 
 
 def _block_sums(lags: range, block_us: int) -> Callable[[tuple, pa.Table], pa.Table]:
@@ -57,8 +57,10 @@ def _block_sums(lags: range, block_us: int) -> Callable[[tuple, pa.Table], pa.Ta
         out = []
         for a, path in paths.items():
             out.append((base, quote, a, a, 0, float(path.ending @ path.ending)))
-            out += [(base, quote, a, b, lag, path.product(other, lag * US_PER_SECOND))
-                    for b, other in paths.items() if a < b for lag in lags]
+            for b, other in paths.items():
+                if a < b and len(path.own):
+                    found = path.products(other, np.array(lags) * US_PER_SECOND)
+                    out += [(base, quote, a, b, lag, x) for lag, x in zip(lags, found, strict=True)]
         return pa.Table.from_pylist([dict(zip(_SCHEMA.names, x, strict=True)) for x in out], _SCHEMA)
     return sums
 
