@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions.time import US_PER_HOUR, US_PER_SECOND, floor_div
 from tradeflow.plans.instruments import listed_trades
-from tradeflow.sources.tables import table
+from tradeflow.sources.tables import shared_dir, table
 
 _ASSETS = ["base_asset", "quote_asset"]
 _SUMS = "base_asset string, quote_asset string, exchange_a string, exchange_b string, lag_seconds int, total double"
@@ -76,6 +76,7 @@ def venue_lead_lag(trades: DataFrame, instruments: DataFrame, lags: range = rang
     A pair's trades are compared in blocks of time.  Each block also gets the trades just outside it, up to the longest
     lag, and each venue's next trade on either side, however far away.
     """
+    shared_dir(trades.sparkSession)
     reach = max(abs(x) for x in lags) * US_PER_SECOND
     if reach * 2 >= block_us:
         raise ValueError("blocks must be longer than twice the longest lag")
@@ -93,7 +94,7 @@ def venue_lead_lag(trades: DataFrame, instruments: DataFrame, lags: range = rang
     at, back = F.struct("timestamp", "price"), F.struct((-time).alias("back"), "price")
     ends = listed.groupBy(*_ASSETS, "exchange", block.alias("block")).agg(
         F.max(at).alias("last"), F.max(F.when(place < block_us - reach, at)).alias("last_far"),
-        F.max(back).alias("first"), F.max(F.when(place >= reach, back)).alias("first_far"))
+        F.max(back).alias("first"), F.max(F.when(place >= reach, back)).alias("first_far")).checkpoint()
     grid = ends.select(*_ASSETS, "block").distinct().join(ends.select(*_ASSETS, "exchange").distinct(), _ASSETS)
     order = Window.partitionBy(*_ASSETS, "exchange").orderBy("block")
     around = grid.join(ends, [*_ASSETS, "exchange", "block"], "left").select(
@@ -107,7 +108,7 @@ def venue_lead_lag(trades: DataFrame, instruments: DataFrame, lags: range = rang
         *_ASSETS, "exchange", "x.timestamp", "x.price", "block").where("timestamp is not null")
 
     sums = near.unionByName(outside).groupBy(*_ASSETS, "block").applyInArrow(_block_sums(lags, block_us), _SUMS).groupBy(
-        *_ASSETS, "exchange_a", "exchange_b", "lag_seconds").agg(F.sum("total").alias("total"))
+        *_ASSETS, "exchange_a", "exchange_b", "lag_seconds").agg(F.sum("total").alias("total")).checkpoint()
     moving = ends.groupBy(*_ASSETS, "exchange").agg(
         F.min(-F.col("first.back")).alias("begin"), F.max("last.timestamp").alias("end")).where("begin < end")
     squares = sums.where("exchange_a = exchange_b").join(
