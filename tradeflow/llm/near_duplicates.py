@@ -19,6 +19,8 @@ _SEED = 42
 # Bits of each quarter of a fingerprint.  A tile holds fingerprints that agree in the number of ones of every quarter.
 _QUARTERS = [0xFFFF << shift for shift in (0, 16, 32, 48)]
 TILE_ROWS = 2048
+# Parts of a crowded tile that one join key brings together with as many parts of another.
+GROUP_PARTS = 8
 
 
 def _shingle_hashes(text: bytes, words: int) -> list[int]:
@@ -98,7 +100,8 @@ def fingerprint_links(prints: DataFrame, radius: int, tile_rows: int = TILE_ROWS
     ``prints`` has the bigint columns ``fingerprint`` (each once) and ``id``.  Fingerprints are packed into tiles by the
     number of ones in each quarter.  Flipping a bit changes one of these counts by one, so tile pairs whose counts
     differ by more than ``radius`` in sum are never formed; all others are compared completely.  A crowded
-    tile is cut into parts of about ``tile_rows``.  Of the links found in a tile pair a spanning forest is returned.
+    tile is cut into parts of about ``tile_rows``, and its pairs of parts are spread over join keys of at most
+    ``GROUP_PARTS`` squared pairs.  Of the links found in a pair of parts a spanning forest is returned.
     """
     ones = [F.bit_count(F.col("fingerprint").bitwiseAND(F.lit(q if q < 1 << 63 else q - (1 << 64)))) for q in _QUARTERS]
     tile = sum((x * 32 ** i for i, x in enumerate(ones)), F.lit(0)).cast("int")
@@ -109,10 +112,24 @@ def fingerprint_links(prints: DataFrame, radius: int, tile_rows: int = TILE_ROWS
              .agg(F.collect_list(F.struct("fingerprint", "id")).alias("rows")))
     shared_dir(prints.sparkSession)
     tiles = tiles.checkpoint()
-    steps = F.array(*[F.lit(sum(d * 32 ** i for i, d in enumerate(x))) for x in _offsets(radius)])
-    near = tiles.select(F.explode(steps).alias("step"), "tile", F.col("part").alias("own_part"),
-                        F.col("rows").alias("own")).withColumn("tile", F.col("tile") + F.col("step"))
-    pairs = near.join(tiles, "tile").where("step <> 0 or own_part <= part").select("own", "rows")
+    # At most 17^4 tiles exist, so their sizes can go to every task.
+    groups = F.broadcast(tiles.groupBy("tile").agg((F.floor(F.max("part") / GROUP_PARTS) + 1).alias("other_groups"))
+                         .withColumnRenamed("tile", "other"))
+    steps = [sum(d * 32 ** i for i, d in enumerate(x)) for x in _offsets(radius)]
+    group = F.floor(F.col("part") / GROUP_PARTS)
+
+    def side(sign: int) -> DataFrame:
+        """Every part once for each tile it may have links with and each group of parts there."""
+        near = tiles.select("tile", "part", "rows", F.explode(F.array(*map(F.lit, steps))).alias("step"))
+        near = near.withColumn("other", F.col("tile") + sign * F.col("step")).join(groups, "other")
+        return near.withColumn("other_group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("other_groups") - 1)))
+
+    own = side(1).select(F.col("tile").alias("low"), "step", group.alias("own_group"), "other_group",
+                         F.col("part").alias("own_part"), F.col("rows").alias("own"))
+    other = side(-1).select(F.col("other").alias("low"), "step", F.col("other_group").alias("own_group"),
+                            group.alias("other_group"), "part", "rows")
+    pairs = (own.join(other, ["low", "step", "own_group", "other_group"]).where("step <> 0 or own_part <= part")
+             .select("own", "rows"))
     return pairs.mapInArrow(_tile_links(radius), "a bigint, b bigint")
 
 
