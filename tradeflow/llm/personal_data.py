@@ -95,6 +95,11 @@ def _evidence(text: str, spans: list[Span]) -> tuple[list[str], dict[str, int]]:
     return sorted(values), terms
 
 
+def _row_key(id_col: str, text_col: str) -> Column:
+    """Tells rows apart by their id and a checksum of id and text; repeated rows have one key."""
+    return F.concat_ws(":", F.xxhash64(id_col, text_col), F.col(id_col).cast("string"))
+
+
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
 _FOUND = f"struct<spans:{_SPANS},values:array<string>,terms:map<string,bigint>>"
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
@@ -149,8 +154,8 @@ def _occurrences(wanted: Broadcast | None):
     return find
 
 
-def _occurrence_batch(rows: list[tuple[int, str, int, int]]) -> pa.RecordBatch:
-    types = [pa.int64(), pa.string(), pa.int32(), pa.int32()]
+def _occurrence_batch(rows: list[tuple[str, str, int, int]]) -> pa.RecordBatch:
+    types = [pa.string(), pa.string(), pa.int32(), pa.int32()]
     return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), types, strict=True)],
                                       ["key", "term", "start", "end"])
 
@@ -187,12 +192,12 @@ def personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
 
     Spans have a kind, a start and an end in code points.  A word that gives away at least the share ``remove_at`` of some
     personal data's information is a ``term`` to remove; from ``generalise_at`` on it is one to replace by its ``shape``.
-    Such words are listed wherever they stand, also in documents without the data.  ``key`` is a checksum of id and text.
+    Such words are listed wherever they stand, also in documents without the data.  ``key`` holds the id and a checksum of the row.
     Null texts count as empty; repeated rows get equal results.
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    key = F.xxhash64(id_col, text_col).alias("key")
+    key = _row_key(id_col, text_col).alias("key")
     found = docs.select(F.col(id_col).alias("id"), key, F.arrow_udf(_scan, _FOUND)(text_col).alias("found")).select(
         "id", "key", "found.*").checkpoint()
     strong = (disclosing_terms(found, docs.select(text_col), support).where(F.col("disclosed") >= generalise_at)
@@ -201,7 +206,7 @@ def personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
     if strong.count() <= _FEW_ROWS:
         wanted = spark.sparkContext.broadcast(frozenset(x.term for x in strong.select("term").collect()))
     span = F.struct(F.when(F.col("disclosed") >= remove_at, TERM).otherwise(SHAPE).alias("kind"), "start", "end")
-    terms = (docs.select(key, text_col).mapInArrow(_occurrences(wanted), "key bigint, term string, start int, end int")
+    terms = (docs.select(key, text_col).mapInArrow(_occurrences(wanted), "key string, term string, start int, end int")
              .join(F.broadcast(strong) if wanted else strong, "term")
              .groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("terms")))
     return (found.select("id", "key", "spans").join(terms, "key", "left")
@@ -237,7 +242,7 @@ def sanitise(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
     found = personal_data(docs, id_col=id_col, text_col=text_col, **options)
     spans = (found.select(F.col("key").alias("__key"), F.concat("spans", "terms").alias("__spans"))
              .where(F.size("__spans") > 0).dropDuplicates(["__key"]))
-    joined = docs.withColumn("__key", F.xxhash64(id_col, text_col)).join(spans, "__key", "left")
+    joined = docs.withColumn("__key", _row_key(id_col, text_col)).join(spans, "__key", "left")
     return joined.withColumn(text_col, F.when(F.col("__spans").isNull(), F.col(text_col)).otherwise(
         F.arrow_udf(_replaced, "string")(text_col, "__spans"))).select(docs.columns)
 
