@@ -59,8 +59,7 @@ def test_repeated_passages(docs, rows):
         assert (r.n_words, r.n_removed, bytes(r.kept).decode()) == (len(words), len(gone), kept)
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 24, 60])
-def test_benchmark_hits(spark, docs, rows, block_bytes):
+def test_benchmark_hits(spark, docs, rows):
     def words_of(text):
         lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
@@ -73,7 +72,7 @@ def test_benchmark_hits(spark, docs, rows, block_bytes):
         size = min(10, len(words))
         for k in range(len(words) - size + 1 if size else 0):
             windows.setdefault(tuple(words[k:k + size]), set()).add(item)
-    found = decontamination.with_benchmark_hits(docs, table, block_bytes=block_bytes)
+    found = decontamination.with_benchmark_hits(docs, table)
     assert found.columns == [*docs.columns, "benchmark_hits"]
     for r in found.collect():
         words, hits, met = words_of(r.text), set(), set()
@@ -83,7 +82,11 @@ def test_benchmark_hits(spark, docs, rows, block_bytes):
                     hits.update(range(k, k + len(window)))
                     met |= ids
         got = r.benchmark_hits
-        assert (got.n_words, got.hits, set(got["items"])) == (len(words), sorted(hits), met)
+        assert (got.n_words, got.hits, got["items"]) == (len(words), sorted(hits), sorted(met))
+    clean = {r.doc_id for r in found.where(F.size("benchmark_hits.hits") == 0).collect()}
+    kept = decontamination.drop_contaminated(docs, table)
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == clean != set()
 
 
 def test_near_duplicates(docs, rows):
@@ -111,13 +114,17 @@ def test_one_row_of_each_group_is_kept(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == [(1, "a b c d"), (3, "i j k l"), (None, "e f g h")]
 
 
-def test_tiles_cut_into_parts_lose_no_link(spark):
+@pytest.mark.parametrize("group_parts", [1, 8])
+def test_tiles_cut_into_parts_lose_no_link(spark, monkeypatch, group_parts):
+    monkeypatch.setattr(near_duplicates, "GROUP_PARTS", group_parts)
     draw = random.Random(1)
     base = [draw.getrandbits(63) for _ in range(20)]
     prints = sorted({b ^ (1 << draw.randrange(62)) ^ (1 << draw.randrange(62)) for b in base for _ in range(12)})
     table = spark.createDataFrame(list(enumerate(prints)), "id long, fingerprint long")
     found = smallest_reachable(near_duplicates.fingerprint_links(table, 2, tile_rows=2))
-    whole = smallest_reachable(near_duplicates.fingerprint_links(table, 2))
+    pairs = [(a, b) for a, b in itertools.combinations(range(len(prints)), 2)
+             if (prints[a] ^ prints[b]).bit_count() <= 2]
+    whole = smallest_reachable(spark.createDataFrame(pairs, "a long, b long"))
     assert sorted(found.collect()) == sorted(whole.collect()) != []
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +21,8 @@ _LOWER[65:91] += 32
 _IS_WORD = np.zeros(256, np.bool_)
 _IS_WORD[48:58] = _IS_WORD[97:123] = _IS_WORD[128:] = True
 
-# Benchmark text that one pass over the documents compares with; a larger benchmark takes further passes.
-BLOCK_BYTES = 16 << 20
+# Size of the largest filter of benchmark fingerprints, as a power of two: 32 MB.
+FILTER_BITS = 28
 
 
 @dataclass
@@ -62,164 +63,139 @@ class _Texts:
                                words - gram + 1)
 
 
+def _item_windows(window: int, gram: int):
+    """All windows of benchmark items with their fingerprints; an item of fewer words is a window of its own."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, at = batch.column(0).to_numpy(), 0
+            for part in slices(batch.column(1)):
+                block = _Texts.of(part)
+                hashes, raw = StretchHashes(block.data), block.data.tobytes()
+                lengths = np.minimum(block.counts, window)
+                for words in np.unique(lengths[lengths > 0]).tolist():
+                    first = block.windows(words)
+                    first = first[lengths[block.text[first]] == words]
+                    prints = block.fingerprints(words, gram if words == window else words, hashes)[first]
+                    texts = [raw[a:b] for a, b in zip(block.starts[first].tolist(),
+                                                      block.ends[first + words - 1].tolist(), strict=True)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(prints.view(np.int64)), pa.array([words] * len(first), pa.int32()),
+                         pa.array(texts, pa.binary()), pa.array(ids[at + block.text[first]])],
+                        ["print", "words", "window", "item"])
+                at += len(part)
+    return cut
+
+
 @dataclass
-class BenchmarkIndex:
-    """Windows of one block of benchmark items, by length in words, with their winnowed fingerprints."""
-
-    window: int
-    gram: int
-    windows: dict[bytes, list[int]] = field(default_factory=lambda: defaultdict(list))
-    fingerprints: dict[int, np.ndarray] = field(default_factory=dict)
-
-    def gram_of(self, words: int) -> int:
-        return self.gram if words == self.window else words
-
-    def add(self, ids: list, texts: list) -> None:
-        """Index items; one with fewer words than a window is a window of its own, one without words is none."""
-        found = defaultdict(list)
-        for part_ids, part in _with_ids(ids, pa.array(texts, pa.large_binary())):
-            block = _Texts.of(part)
-            hashes, raw = StretchHashes(block.data), block.data.tobytes()
-            lengths = np.minimum(block.counts, self.window)
-            for words in np.unique(lengths[lengths > 0]).tolist():
-                first = block.windows(words)
-                first = first[lengths[block.text[first]] == words]
-                found[words].append(block.fingerprints(words, self.gram_of(words), hashes)[first])
-                for i in first.tolist():
-                    items = self.windows[raw[block.starts[i]:block.ends[i + words - 1]]]
-                    if not items or items[-1] != part_ids[block.text[i]]:
-                        items.append(part_ids[block.text[i]])
-        for words, values in found.items():
-            self.fingerprints[words] = np.unique(np.concatenate(values))
-
-    def filters(self) -> dict[int, tuple[np.ndarray, np.uint64]]:
-        """Per window length, a bitmap over the leading bits of its fingerprints, 16 to 128 times as long as they."""
-        out = {}
-        for words, values in self.fingerprints.items():
-            bits = min(28, max(16, len(values).bit_length() + 6))
-            shift = np.uint64(64 - bits)
-            bitmap = np.zeros(1 << bits, np.bool_)
-            bitmap[values >> shift] = True
-            out[words] = bitmap, shift
-        return out
-
-
-def _with_ids(ids: list, column: pa.Array) -> Iterator[tuple[list, pa.Array]]:
-    at = 0
-    for part in slices(column):
-        yield ids[at:at + len(part)], part
-        at += len(part)
-
-
-def _compare(part: pa.Array, index: BenchmarkIndex, filters: dict) -> tuple[np.ndarray, pa.Array, list[list[int]]]:
-    """Number of words, positions of hit words and items met, for each text of a slice."""
-    block = _Texts.of(part)
-    hashes, raw = StretchHashes(block.data), None
-    depth = np.zeros(len(block.starts) + 1, np.int64)
-    met: list[set[int]] = [set() for _ in range(len(part))]
-    for words, (bitmap, shift) in filters.items():
-        prints = block.fingerprints(words, index.gram_of(words), hashes)
-        near = np.flatnonzero(bitmap[prints >> shift])
-        near = near[block.text[near] == block.text[near + words - 1]]
-        known = index.fingerprints[words]
-        at = np.minimum(np.searchsorted(known, prints[near]), len(known) - 1)
-        near = near[known[at] == prints[near]]
-        if len(near) and raw is None:
-            raw = block.data.tobytes()
-        hit = []
-        for i, start, end, text in zip(near.tolist(), block.starts[near].tolist(), block.ends[near + words - 1].tolist(),
-                                       block.text[near].tolist(), strict=True):
-            if items := index.windows.get(raw[start:end]):
-                hit.append(i)
-                met[text].update(items)
-        hit = np.asarray(hit, np.int64)
-        depth += np.bincount(hit, minlength=len(depth)) - np.bincount(hit + words, minlength=len(depth))
-    covered = np.flatnonzero(np.cumsum(depth[:-1]))
-    text = block.text[covered]
-    offsets = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=len(part)))]).astype(np.int32)
-    first = np.cumsum(block.counts) - block.counts
-    return (block.counts, pa.ListArray.from_arrays(offsets, (covered - first[text]).astype(np.int32)),
-            [list(x) for x in met])
-
-
-def _blocks(items: DataFrame, id_col: str, text_col: str, window: int, gram: int,
-            block_bytes: int) -> Iterator[BenchmarkIndex]:
-    """Indexes of consecutive items, each over at most ``block_bytes`` of text or one item."""
-    ids, texts, size = [], [], 0
-
-    def index() -> BenchmarkIndex:
-        made = BenchmarkIndex(window, gram)
-        made.add(ids, texts)
-        made.windows = dict(made.windows)
-        return made
-
-    rows = items.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary"))
-    for item, text in rows.where(F.col(text_col).isNotNull() & F.col(id_col).isNotNull()).toLocalIterator():
-        if texts and size + len(text) > block_bytes:
-            yield index()
-            ids, texts, size = [], [], 0
-        ids.append(item)
-        texts.append(bytes(text))
-        size += len(text)
-    if texts:
-        yield index()
-
-
-def _matcher(spark: SparkSession, index: BenchmarkIndex) -> Column:
-    shared = spark.sparkContext.broadcast(index)
-
-    @F.arrow_udf("struct<n_words:bigint,hits:array<int>,items:array<bigint>>")
-    def match(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+class _Filter:
+    """A bitmap over the leading bits of all benchmark fingerprints, and the lengths of their windows in words."""
+
+    bits: int
+    lengths: list[int]
+    bitmap: np.ndarray
+
+    @classmethod
+    def of(cls, known: DataFrame) -> _Filter:
+        found = known.agg(F.count("*").alias("n"), F.array_sort(F.collect_set("words")).alias("lengths")).first()
+        # 64 to 128 bits for a window, until the bitmap has its full size; a fuller one lets more candidates pass.
+        bits = min(FILTER_BITS, max(16, found.n.bit_length() + 6))
+        slot = F.shiftrightunsigned("print", 64 - bits) + 1
+        parts = known.groupBy(F.bitmap_bucket_number(slot)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)))
+        bitmap = np.zeros((max(1, (1 << bits) >> 15), 1 << 12), np.uint8)
+        for bucket, part in parts.toLocalIterator():
+            bitmap[bucket - 1] = np.frombuffer(part, np.uint8)
+        return cls(bits, found.lengths, bitmap.ravel())
+
+    def has(self, prints: np.ndarray) -> np.ndarray:
+        slot = prints >> np.uint64(64 - self.bits)
+        return (self.bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(np.bool_)
+
+
+def _candidates(shared: Broadcast, window: int, gram: int):
+    """Windows of texts whose fingerprints pass the filter, each with all its places in the text."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        filters = known.filters()
-        for column in columns:
-            counts, hits, items = [], [], []
-            for part in slices(column):
-                n_words, words_hit, met = _compare(part, known, filters)
-                counts.append(n_words)
-                hits.append(words_hit)
-                items += met
-            yield pa.StructArray.from_arrays(
-                [pa.array(np.concatenate([np.zeros(0, np.int64), *counts]), pa.int64()),
-                 pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *hits]), pa.array(items, pa.list_(pa.int64()))],
-                ["n_words", "hits", "items"])
-
-    return match
+        for batch in batches:
+            at = 0
+            for part in slices(batch.column(1)):
+                block = _Texts.of(part)
+                hashes, raw = StretchHashes(block.data), None
+                before = np.cumsum(block.counts) - block.counts
+                for words in known.lengths:
+                    prints = block.fingerprints(words, gram if words == window else words, hashes)
+                    near = np.flatnonzero(known.has(prints))
+                    near = near[block.text[near] == block.text[near + words - 1]]
+                    if not len(near):
+                        continue
+                    raw = raw or block.data.tobytes()
+                    places: dict[tuple[int, bytes, int], list[int]] = defaultdict(list)
+                    text = block.text[near]
+                    for row, start, end, value, place in zip(
+                            text.tolist(), block.starts[near].tolist(), block.ends[near + words - 1].tolist(),
+                            prints[near].view(np.int64).tolist(), (near - before[text]).tolist(), strict=True):
+                        places[row, raw[start:end], value].append(place)
+                    rows, texts, values = zip(*places, strict=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).slice(at).take(pa.array(rows, pa.int64())),
+                         pa.array(values, pa.int64()), pa.array(texts, pa.binary()),
+                         pa.array([words] * len(rows), pa.int32()), pa.array(places.values(), pa.list_(pa.int32()))],
+                        ["text", "print", "window", "words", "places"])
+                at += len(part)
+    return search
+
+
+def _text_key(text_col: str) -> Column:
+    return F.md5(F.col(text_col).cast("binary"))
+
+
+def shared_windows(docs: DataFrame, items: DataFrame, *, text_col: str = "text", item_id_col: str = "item_id",
+                   item_text_col: str = "text", window: int = 10, gram: int = 5) -> DataFrame:
+    """Per different text that shares a window with a benchmark item: ``text`` (its MD5), ``hits`` and ``items``.
+
+    Each window is known by its smallest ``gram``-word hash, so a shared window has the same fingerprint on both sides.
+    Fingerprints of the texts are joined with those of the benchmark, together with the words of the window, which
+    decide.  A bitmap of at most 32 MB over the benchmark's fingerprints keeps most other windows out of that join.
+    """
+    spark = docs.sparkSession
+    shared_dir(spark)
+    rows = items.select(F.col(item_id_col).cast("long").alias("item"), F.col(item_text_col).cast("binary").alias("text"))
+    known = (rows.dropna().mapInArrow(_item_windows(window, gram), "print bigint, words int, window binary, item bigint")
+             .groupBy("print", "words", "window").agg(F.collect_set("item").alias("items")).checkpoint())
+    shared = spark.sparkContext.broadcast(_Filter.of(known))
+    near = docs.select(_text_key(text_col).alias("key"), F.col(text_col).cast("binary").alias("text")).dropna().mapInArrow(
+        _candidates(shared, window, gram), "text string, print bigint, window binary, words int, places array<int>")
+    covered = F.flatten(F.transform("places", lambda x: F.sequence(x, x + F.col("words") - 1)))
+    # Copies of a text have the same windows at the same places, of which one is kept before texts are put together.
+    met = (near.join(known.drop("words"), ["print", "window"])
+           .groupBy("text", "print", "window").agg(F.first(F.struct(covered.alias("hits"), "items")).alias("met")))
+    return met.groupBy("text").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("met.hits")))).alias("hits"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("met.items")))).alias("items"))
+
+
+def _word_count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for column in columns:
+        yield pa.array(np.concatenate([np.zeros(0, np.int64), *(_Texts.of(x).counts for x in slices(column))]), pa.int64())
 
 
 def with_benchmark_hits(docs: DataFrame, items: DataFrame, out: str = "benchmark_hits", *, text_col: str = "text",
-                        item_id_col: str = "item_id", item_text_col: str = "text", window: int = 10, gram: int = 5,
-                        block_bytes: int = BLOCK_BYTES) -> DataFrame:
+                        **options) -> DataFrame:
     """Add a struct column: ``n_words``, ``hits`` (positions of the words in shared windows) and ``items`` met.
 
     Words are runs of letters, digits and characters beyond ASCII, compared without ASCII case.  A window is
-    ``window`` consecutive words of an item; an item with fewer words is one window.  Each window is known by its
-    smallest ``gram``-word hash, so every shared window meets a fingerprint of the benchmark; the texts of the
-    windows around a met fingerprint then decide.
-
-    The benchmark is read in blocks of ``block_bytes``.  Each block's index goes to every task, and a further block is
-    a further pass over the documents, whose hits are merged row by row; no document is shuffled.
+    ``window`` consecutive words of an item, 10 by default; an item with fewer words is one window.  ``options`` are
+    those of ``shared_windows``.
 
     Null and empty texts have no words.  An item without words, text or id is never met; items that share an id are one
     item.  An existing column named ``out`` is replaced; all other columns stay.
     """
-    spark = docs.sparkSession
-    shared_dir(spark)
-    result = None
-    for index in _blocks(items, item_id_col, item_text_col, window, gram, block_bytes):
-        match = _matcher(spark, index)
-        if result is None:
-            result = docs.withColumn(out, match(F.col(text_col)))
-            continue
-        old, new = F.col(out), F.col("__further")
-        # One block's index at a time is in memory: the rows are written before the next pass.
-        result = result.checkpoint().withColumn("__further", match(F.col(text_col))).withColumn(out, F.struct(
-            old.n_words.alias("n_words"), F.array_sort(F.array_union(old.hits, new.hits)).alias("hits"),
-            F.array_union(old["items"], new["items"]).alias("items"))).drop("__further")
-    if result is None:
-        match = _matcher(spark, BenchmarkIndex(window, gram))
-        result = docs.withColumn(out, match(F.col(text_col)))
-    return result
+    met = shared_windows(docs, items, text_col=text_col, **options).select(
+        F.col("text").alias("__text_key"), F.struct("hits", "items").alias("__met"))
+    joined = docs.withColumn("__text_key", _text_key(text_col)).join(met, "__text_key", "left")
+    return joined.withColumn(out, F.struct(
+        F.arrow_udf(_word_count, "bigint")(text_col).alias("n_words"),
+        F.coalesce("__met.hits", F.array().cast("array<int>")).alias("hits"),
+        F.coalesce("__met.items", F.array().cast("array<bigint>")).alias("items"))).drop("__text_key", "__met")
 
 
 def benchmark_overlap_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -234,7 +210,7 @@ def benchmark_overlap_job(spark: SparkSession, sf_dir: str) -> DataFrame:
                         (F.size(hits.hits) > 0).alias("contaminated"))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
+def drop_contaminated(docs: DataFrame, items: DataFrame, *, text_col: str = "text", **options) -> DataFrame:
     """Documents that share no window with a benchmark item, with their columns unchanged."""
-    hits = "__benchmark_hits"
-    return with_benchmark_hits(docs, items, hits, **options).where(F.size(F.col(hits).hits) == 0).drop(hits)
+    met = shared_windows(docs, items, text_col=text_col, **options).select(F.col("text").alias("__text_key"))
+    return docs.withColumn("__text_key", _text_key(text_col)).join(met, "__text_key", "left_anti").drop("__text_key")
