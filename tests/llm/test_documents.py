@@ -59,7 +59,10 @@ def test_repeated_passages(docs, rows):
         assert (r.n_words, r.n_removed, bytes(r.kept).decode()) == (len(words), len(gone), kept)
 
 
-def test_benchmark_hits(spark, docs, rows):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 23, 0])
+def test_benchmark_hits(spark, docs, rows, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast_bytes)
+
     def words_of(text):
         lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)

@@ -23,6 +23,8 @@ _IS_WORD[48:58] = _IS_WORD[97:123] = _IS_WORD[128:] = True
 
 # Size of the largest filter of benchmark fingerprints, as a power of two: 32 MB.
 FILTER_BITS = 28
+# What is known of contaminated texts goes to all tasks up to this size; beyond it the documents are shuffled.
+BROADCAST_BYTES = 8 << 20
 
 
 @dataclass
@@ -173,6 +175,13 @@ def shared_windows(docs: DataFrame, items: DataFrame, *, text_col: str = "text",
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("met.items")))).alias("items"))
 
 
+def _sent_if_small(met: DataFrame) -> DataFrame:
+    met = met.checkpoint()
+    arrays = [F.size(name) for name, kind in met.dtypes if kind.startswith("array")]
+    size = met.agg(F.sum(64 + 8 * sum(arrays, F.lit(0)))).first()[0] or 0
+    return F.broadcast(met) if size <= BROADCAST_BYTES else met
+
+
 def _word_count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for column in columns:
         yield pa.array(np.concatenate([np.zeros(0, np.int64), *(_Texts.of(x).counts for x in slices(column))]), pa.int64())
@@ -189,13 +198,15 @@ def with_benchmark_hits(docs: DataFrame, items: DataFrame, out: str = "benchmark
     Null and empty texts have no words.  An item without words, text or id is never met; items that share an id are one
     item.  An existing column named ``out`` is replaced; all other columns stay.
     """
-    met = shared_windows(docs, items, text_col=text_col, **options).select(
-        F.col("text").alias("__text_key"), F.struct("hits", "items").alias("__met"))
-    joined = docs.withColumn("__text_key", _text_key(text_col)).join(met, "__text_key", "left")
-    return joined.withColumn(out, F.struct(
-        F.arrow_udf(_word_count, "bigint")(text_col).alias("n_words"),
-        F.coalesce("__met.hits", F.array().cast("array<int>")).alias("hits"),
-        F.coalesce("__met.items", F.array().cast("array<bigint>")).alias("items"))).drop("__text_key", "__met")
+    met = _sent_if_small(shared_windows(docs, items, text_col=text_col, **options)).select(
+        F.col("text").alias("__text_key"), F.col("hits").alias("__hits"), F.col("items").alias("__items"))
+    # Words are counted before the join, so that a caller who drops the text doesn't shuffle it.
+    counted = docs.withColumns({"__text_key": _text_key(text_col),
+                                "__n_words": F.arrow_udf(_word_count, "bigint")(text_col)})
+    return counted.join(met, "__text_key", "left").withColumn(out, F.struct(
+        F.col("__n_words").alias("n_words"), F.coalesce("__hits", F.array().cast("array<int>")).alias("hits"),
+        F.coalesce("__items", F.array().cast("array<bigint>")).alias("items"))).drop(
+        "__text_key", "__n_words", "__hits", "__items")
 
 
 def benchmark_overlap_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -212,5 +223,6 @@ def benchmark_overlap_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, *, text_col: str = "text", **options) -> DataFrame:
     """Documents that share no window with a benchmark item, with their columns unchanged."""
-    met = shared_windows(docs, items, text_col=text_col, **options).select(F.col("text").alias("__text_key"))
+    met = _sent_if_small(shared_windows(docs, items, text_col=text_col, **options).select(
+        F.col("text").alias("__text_key")))
     return docs.withColumn("__text_key", _text_key(text_col)).join(met, "__text_key", "left_anti").drop("__text_key")
