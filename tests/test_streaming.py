@@ -8,6 +8,7 @@ from tradeflow.plans import dedupe, flow, reports, ticks
 from tradeflow.plans.cvd import tiered_cvd_job
 from tradeflow.sources.tables import table
 from tradeflow.streaming import jobs
+from tradeflow.streaming.store import run_to_end, trade_stream
 
 
 CASES = {
@@ -102,7 +103,6 @@ def test_automatic_compaction_in_stream(spark, tmp_path):
 
     from tradeflow.plans.incremental import combine_partials
     from tradeflow.sources import versioned
-    from tradeflow.streaming.store import run_to_end
     trades = table(spark, tables_dir("sf0.001"), "market_trades")
     files = [r[0] for r in trades.select("source_file").distinct().orderBy("source_file").collect()]
     landing = tmp_path / "landing"
@@ -123,3 +123,20 @@ def test_trade_table_stored_as_a_folder(spark, tmp_path):
     trades.repartition(5).write.parquet(str(tmp_path / "market_trades.parquet"))
     assert_same_rows(jobs.stream_late_trade_monitor_job(spark, str(tmp_path)),
                      reports.late_trades_report_job(spark, tables_dir("sf0.001")), key_len=1)
+
+
+def test_waiting_files_share_micro_batches(spark, tmp_path):
+    trades = table(spark, tables_dir("sf0.001"), "market_trades")
+    trades.repartition(12).write.parquet(str(tmp_path / "market_trades.parquet"))
+    total = sum(f.stat().st_size for f in (tmp_path / "market_trades.parquet").glob("*.parquet"))
+
+    def batches(name, **options):
+        sizes = []
+        stream = trade_stream(spark, str(tmp_path / "market_trades.parquet"), **options)
+        run_to_end(stream, lambda batch, _: sizes.append(batch.count()), str(tmp_path / name))
+        assert sum(sizes) == trades.count()
+        return len(sizes)
+
+    assert batches("all") == 1
+    assert 3 <= batches("thirds", max_bytes_per_trigger=total // 3) <= 6
+    assert batches("single", max_bytes_per_trigger=1) == 12

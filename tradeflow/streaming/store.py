@@ -14,17 +14,24 @@ from tradeflow.sources import csv as csvio
 from tradeflow.sources import versioned
 
 
+# Input of one micro-batch.  Each has a fixed cost, so a backlog of many files is taken in few, large ones.
+BATCH_BYTES = 512 << 20
+
+
 def trade_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
-                 max_files_per_trigger: int = 1) -> DataFrame:
+                 max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """Trade parquet files arriving in ``folder`` (those matching ``glob``) as a stream."""
-    return table_stream(spark, folder, csvio.SOURCED_TRADE_SCHEMA, glob, max_files_per_trigger)
+    return table_stream(spark, folder, csvio.SOURCED_TRADE_SCHEMA, glob, max_bytes_per_trigger)
 
 
 def table_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str = "*.parquet",
-                 max_files_per_trigger: int = 1) -> DataFrame:
-    """Parquet files of any table arriving in ``folder`` as a stream of the columns in ``schema``."""
+                 max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    """Parquet files of any table arriving in ``folder`` as a stream of the columns in ``schema``.
+
+    A micro-batch takes as many waiting files as fit into ``max_bytes_per_trigger``, one at least.
+    """
     return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", glob).option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("pathGlobFilter", glob).option("maxBytesPerTrigger", max_bytes_per_trigger)
             .parquet(folder))
 
 
