@@ -13,6 +13,7 @@ from tests.conftest import assert_same_rows, tables_dir
 from tests.test_market_measures import us
 from tradeflow.plans import forecast, index_prices, latency, lookup
 from tradeflow.plans.consolidate import consolidate_trades_job
+from tradeflow.sources import versioned
 from tradeflow.sources.tables import run_dir, table
 from tradeflow.streaming import monitors
 from tradeflow.streaming.store import table_stream, trade_stream
@@ -95,6 +96,16 @@ def test_feed_outages_are_reported_and_corrected(spark, tmp_path):
     assert {(r[0], r[1], us(r[2]), us(r[3]), us(r[4])) for r in job.collect()} == silences(seen)
 
 
+def test_feed_outages_merge_what_reports_read(spark, tmp_path):
+    trades = table(spark, tables_dir("odd"), "market_trades")
+    trades.repartition(monitors.COMPACT_EVERY + 1).write.parquet(f"{tmp_path}/in")
+    one_by_one = trade_stream(spark, f"{tmp_path}/in", max_bytes_per_trigger=1)
+    got = monitors.stream_feed_outages(one_by_one, f"{tmp_path}/store", f"{tmp_path}/ckpt")
+    seen = trades.select("exchange", "symbol", "local_timestamp").collect()
+    assert {(r[0], r[1], us(r[2]), us(r[3]), us(r[4])) for r in got.collect()} == silences(seen)
+    assert len(versioned.versions(spark, monitors.receipt_store(f"{tmp_path}/store").compacted_uri)) == 1
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_deliveries_find_their_runs(spark, folder, tmp_path):
     d = tables_dir(folder)

@@ -16,6 +16,8 @@ from tradeflow.sources.tables import run_dir
 from tradeflow.streaming.store import PartialStore, run_to_end, table_stream, trade_stream
 
 SILENCE_US = 10 * US_PER_MINUTE
+# Every report reads all receipts kept so far, so these are merged after so many micro-batches.
+COMPACT_EVERY = 8
 INSTRUMENT = ["exchange", "symbol"]
 
 DELIVERY_SCHEMA = T.StructType([T.StructField("file_key", T.StringType()), T.StructField("listed_at", T.TimestampType())])
@@ -34,7 +36,7 @@ def _merged_receipts(parts: DataFrame) -> DataFrame:
 
 def receipt_store(uri: str) -> PartialStore:
     """The partial store of receipt times at ``uri``."""
-    return PartialStore(uri, _receipts, _merged_receipts)
+    return PartialStore(uri, _receipts, _merged_receipts, compact_every=COMPACT_EVERY)
 
 
 def silences(receipts: DataFrame) -> DataFrame:
