@@ -35,6 +35,12 @@ def test_csv_round_trip_awkward_text(spark, tmp_path):
     assert got == sorted(map(repr, df.collect()))
 
 
+def test_csv_export_bounds_its_files(spark, tmp_path):
+    trades = table(spark, tables_dir("sf0.001"), "market_trades").coalesce(1)
+    _exact(spark, export.export_trades_csv(trades, str(tmp_path / "out"), rows_per_file=1000), trades)
+    assert len(list((tmp_path / "out").glob("*.csv"))) == -(-trades.count() // 1000) > 1
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_gzip_by_file_round_trip(spark, folder):
     trades = table(spark, tables_dir(folder), "market_trades")

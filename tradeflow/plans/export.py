@@ -9,11 +9,13 @@ from tradeflow.sources import csv as csvio
 from tradeflow.sources.tables import run_dir, table
 
 TRADE_COLUMNS = csvio.SOURCED_TRADE_SCHEMA.names
+# Text may hold line breaks, so one task reads a file back as a whole: about 60 MB at this size.
+ROWS_PER_FILE = 500_000
 
 
-def export_trades_csv(trades: DataFrame, uri: str) -> DataFrame:
+def export_trades_csv(trades: DataFrame, uri: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Write trades as header CSV to ``uri`` (replacing its content) and read them back typed."""
-    csvio.write_csv(trades.select(*TRADE_COLUMNS), uri)
+    csvio.write_csv(trades.select(*TRADE_COLUMNS), uri, rows_per_file=rows_per_file)
     return csvio.read_csv(trades.sparkSession, uri, csvio.SOURCED_TRADE_SCHEMA)
 
 

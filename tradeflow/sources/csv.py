@@ -71,18 +71,22 @@ def read_trades(spark: SparkSession, paths: str | Sequence[str], schema: T.Struc
 
 
 def write_csv(df: DataFrame, uri: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = (),
-              replace: str = "all", compression: str | None = None) -> None:
+              replace: str = "all", compression: str | None = None, rows_per_file: int | None = None) -> None:
     """Write ``df`` as header CSV under ``uri``.
 
     ``partition_by`` gives one folder per value combination.  ``sort_by`` orders
     rows within each written file.  ``replace="all"`` replaces everything under
     ``uri``; ``replace="partitions"`` replaces only the folders this write
-    produces, leaving other partitions' earlier output in place.
+    produces, leaving other partitions' earlier output in place;
+    ``replace="nothing"`` adds to what is there.  A file holds at most
+    ``rows_per_file`` rows, if given; further rows go to further files.
     """
     out = df
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
-    writer = out.write.options(**_CSV_OPTIONS).mode("overwrite")
+    writer = out.write.options(**_CSV_OPTIONS).mode("append" if replace == "nothing" else "overwrite")
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
     if replace == "partitions":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if compression:
