@@ -46,6 +46,17 @@ def test_backfill_rerun_replaces_only_its_file(spark):
     assert backfill.read_backfill(spark, uri).count() == first
 
 
+def test_backfill_writes_all_tiers_of_a_file_in_one_task(spark, tmp_path):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        backfill.write_backfill(table(spark, tables_dir("sf0.001"), "market_trades"), str(tmp_path / "out"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    folders = list((tmp_path / "out").glob("source_file=*"))
+    assert any(len(list(x.glob("tier=*"))) > 1 for x in folders)
+    assert all(len({f.name.split("-")[1] for f in x.glob("tier=*/*.csv")}) == 1 for x in folders)
+
+
 def test_backfill_rerun_leaves_no_rows_of_a_tier_that_became_empty(spark):
     trades = table(spark, tables_dir("sf0.001"), "market_trades")
     uri = run_dir(spark, "test_rerun_tier")

@@ -64,12 +64,13 @@ def write_tiered(result: DataFrame, uri: str, partition_by: Sequence[str] = ("ti
     Range partitioning on (partition keys, tick time) gives each task one
     contiguous stretch of one series, so part files of a folder, taken in
     name order, are in tick order, and no series has to fit in one task.
-    ``bounded=True`` says each folder's rows come from one source or staged
-    file, which one task read anyway: each folder is then
-    hash-placed in one task and sorted there, which spares the range sampling.
+    ``bounded=True`` says that all rows with one value of the first partition key
+    come from one source or staged file, which one task read anyway: they are then
+    hash-placed in one task and sorted there, which spares the range sampling and
+    lets Spark's commit move the value's folders together.
     """
     cols = [c for c in result.columns if c != TICK_US]
-    placed = result.repartition(*partition_by) if bounded else result.repartitionByRange(*partition_by, TICK_US)
+    placed = result.repartition(partition_by[0]) if bounded else result.repartitionByRange(*partition_by, TICK_US)
     ordered = placed.sortWithinPartitions(*partition_by, TICK_US)
     csvio.write_csv(ordered.select(*cols), uri, partition_by, replace=replace)
 
@@ -81,13 +82,14 @@ def replace_series(result: DataFrame, runs: DataFrame, uri: str, key: str) -> No
     rows; the write itself replaces only folders it has rows for.
     """
     spark, keys = result.sparkSession, [(key, "string"), ("tier", "int")]
-    stale = []
-    if versioned.exists(spark, uri):
+    stale, written = [], versioned.exists(spark, uri)
+    if written:
         folder = F.regexp_replace(F.regexp_replace("_metadata.file_path", "/[^/]*$", ""), r"\\+", "%2B")
         old = read_tiered(spark, uri, (), keys).select(key, "tier", F.url_decode(folder).alias("folder")).distinct()
         stale = (old.join(runs.select(key).distinct(), key, "left_semi")
                  .join(result.select(key, "tier").distinct(), [key, "tier"], "left_anti").collect())
-    write_tiered(result, uri, [key, "tier"], replace="partitions", bounded=True)
+    # The first output has no folders to replace, and is spared their replacement one by one.
+    write_tiered(result, uri, [key, "tier"], replace="partitions" if written else "nothing", bounded=True)
     for row in stale:
         csvio.write_csv(spark.createDataFrame([], T.StructType(_result_fields())), row.folder)
 
