@@ -7,7 +7,8 @@ from tests.conftest import assert_same_rows, tables_dir
 from tradeflow.plans import dedupe, flow, reports, ticks
 from tradeflow.plans.cvd import tiered_cvd_job
 from tradeflow.sources.tables import table
-from tradeflow.streaming import jobs
+from tradeflow.streaming import jobs, monitors
+from tradeflow.streaming import store as store_module
 from tradeflow.streaming.store import run_to_end, trade_stream
 
 
@@ -140,3 +141,20 @@ def test_waiting_files_share_micro_batches(spark, tmp_path):
     assert batches("all") == 1
     assert 3 <= batches("thirds", max_bytes_per_trigger=total // 3) <= 6
     assert batches("single", max_bytes_per_trigger=1) == 12
+
+
+NEEDED = {
+    "minute_bars": ["exchange", "symbol", "timestamp", "side", "price", "amount"],
+    "late_trade_monitor": ["source_file", "timestamp"],
+    "feed_outages": ["exchange", "symbol", "local_timestamp"],
+}
+
+
+@pytest.mark.parametrize("name", sorted(NEEDED))
+def test_streams_read_only_needed_columns(spark, tmp_path, monkeypatch, name):
+    read = []
+    monkeypatch.setattr(store_module, "run_to_end", lambda stream, write, checkpoint: read.append(stream.columns))
+    (tmp_path / "in").mkdir()
+    run = getattr(monitors if name == "feed_outages" else jobs, f"stream_{name}")
+    assert run(trade_stream(spark, str(tmp_path / "in")), str(tmp_path / "store"), str(tmp_path / "ckpt")).count() == 0
+    assert read == [NEEDED[name]]

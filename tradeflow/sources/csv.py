@@ -48,6 +48,11 @@ _CSV_OPTIONS = {
 }
 
 
+def trade_columns(*names: str) -> T.StructType:
+    """Schema of these columns of the trade table."""
+    return T.StructType([SOURCED_TRADE_SCHEMA[n] for n in names])
+
+
 def read_trades(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType | None = TRADE_SCHEMA,
                 with_source: bool = False, multi_line: bool = False, **options) -> DataFrame:
     """Read header CSV trade files, plain or compressed (the suffix picks the codec).

@@ -23,6 +23,7 @@ from tradeflow.plans.ingest import parse_lines, read_staged, write_staged
 from tradeflow.plans.reports import file_date
 from tradeflow.plans.rules import AS_WRITTEN
 from tradeflow.plans.ticks import TICK_COLUMNS, TICK_US
+from tradeflow.sources.csv import trade_columns
 from tradeflow.sources.rawlines import number_lines, with_split
 from tradeflow.sources.tables import run_dir
 from tradeflow.streaming.store import PartialStore, run_to_end, trade_stream
@@ -30,7 +31,7 @@ from tradeflow.streaming.store import PartialStore, run_to_end, trade_stream
 
 def _run(stream: DataFrame, store: PartialStore, checkpoint: str) -> DataFrame:
     """Run the stream into the store; returns the store's current partial rows."""
-    run_to_end(stream, store.writer(), checkpoint)
+    store.run(stream, checkpoint)
     return store.partials(stream.sparkSession)
 
 
@@ -96,7 +97,8 @@ def merge_minute_partials(p: DataFrame) -> DataFrame:
 
 def minute_store(uri: str) -> PartialStore:
     """The partial store of the minute bars at ``uri``."""
-    return PartialStore(uri, minute_partials, merge_minute_partials)
+    needed = trade_columns("exchange", "symbol", "timestamp", "side", "price", "amount")
+    return PartialStore(uri, minute_partials, merge_minute_partials, needed)
 
 
 def combine_minutes(p: DataFrame) -> DataFrame:
@@ -185,7 +187,7 @@ def merge_late_partials(p: DataFrame) -> DataFrame:
 
 def late_store(uri: str) -> PartialStore:
     """The partial store of the late-trade counts at ``uri``."""
-    return PartialStore(uri, late_partials, merge_late_partials)
+    return PartialStore(uri, late_partials, merge_late_partials, trade_columns("source_file", "timestamp"))
 
 
 def stream_late_trade_monitor(stream: DataFrame, store: str, checkpoint: str) -> DataFrame:

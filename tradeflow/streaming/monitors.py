@@ -12,8 +12,9 @@ from pyspark.sql import types as T
 from tradeflow.functions.time import US_PER_MINUTE, floor_to
 from tradeflow.plans.backfill import RUN_LOG_SCHEMA
 from tradeflow.sources import versioned
+from tradeflow.sources.csv import trade_columns
 from tradeflow.sources.tables import run_dir
-from tradeflow.streaming.store import PartialStore, run_to_end, table_stream, trade_stream
+from tradeflow.streaming.store import PartialStore, table_stream, trade_stream
 
 SILENCE_US = 10 * US_PER_MINUTE
 # Every report reads all receipts kept so far, so these are merged after so many micro-batches.
@@ -36,7 +37,8 @@ def _merged_receipts(parts: DataFrame) -> DataFrame:
 
 def receipt_store(uri: str) -> PartialStore:
     """The partial store of receipt times at ``uri``."""
-    return PartialStore(uri, _receipts, _merged_receipts, compact_every=COMPACT_EVERY)
+    return PartialStore(uri, _receipts, _merged_receipts, trade_columns(*INSTRUMENT, "local_timestamp"),
+                        compact_every=COMPACT_EVERY)
 
 
 def silences(receipts: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ def stream_feed_outages(stream: DataFrame, store: str, checkpoint: str) -> DataF
         keep(batch, batch_id)
         versioned.write_next(silences(_merged_receipts(receipts.partials(batch.sparkSession))), report)
 
-    run_to_end(stream, write, checkpoint)
+    receipts.run(stream, checkpoint, write)
     latest = versioned.latest(stream.sparkSession, report)
     if latest is None:
         return silences(_merged_receipts(receipts.partials(stream.sparkSession)))
@@ -96,8 +98,8 @@ def stream_delivery_to_run(deliveries: DataFrame, runs: DataFrame, store: str, c
     """
     spark = deliveries.sparkSession
     listed, done = delivery_store(f"{store}/deliveries"), success_store(f"{store}/runs")
-    run_to_end(deliveries, listed.writer(), f"{checkpoint}/deliveries")
-    run_to_end(runs, done.writer(), f"{checkpoint}/runs")
+    listed.run(deliveries, f"{checkpoint}/deliveries")
+    done.run(runs, f"{checkpoint}/runs")
     waiting = listed.partials(spark).distinct()
     after = waiting.join(done.partials(spark), "file_key").where("started_at >= listed_at")
     first = after.groupBy("file_key", "listed_at").agg(F.min(F.struct("started_at", "run_id")).alias("run"))

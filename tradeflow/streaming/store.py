@@ -50,7 +50,8 @@ def run_to_end(stream: DataFrame, write: Callable[[DataFrame, int], None], check
 class PartialStore:
     """A table of partial aggregates, one partition per micro-batch, plus compacted versions.
 
-    ``reduce`` turns a batch of input rows into partial rows; ``merge`` turns
+    ``input_schema`` names the input columns that ``reduce`` needs (see
+    :meth:`run`).  ``reduce`` turns a batch of input rows into partial rows; ``merge`` turns
     partial rows into fewer partial rows of the same schema (for example sums
     of sums), so it can be applied any number of times.  Layout:
     ``{uri}/batches/batch=<id>/…`` and ``{uri}/compacted/v=<n>/…``.  A
@@ -93,6 +94,15 @@ class PartialStore:
                 self.compact(batch.sparkSession)
         return write
 
+    def run(self, stream: DataFrame, checkpoint: str,
+            write: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+        """Take everything available in ``stream`` into the store, by ``write`` if it does more than :meth:`writer`.
+
+        Spark reads every column of a stream before it hands a micro-batch to
+        ``foreachBatch``, so the columns that aren't needed are dropped here.
+        """
+        return run_to_end(stream.select(*self.input_schema.names), write or self.writer(), checkpoint)
+
     def _batch_ids(self, spark: SparkSession) -> list[int]:
         jvm = spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.batches_uri)
