@@ -146,6 +146,7 @@ def test_waiting_files_share_micro_batches(spark, tmp_path):
 NEEDED = {
     "minute_bars": ["exchange", "symbol", "timestamp", "side", "price", "amount"],
     "late_trade_monitor": ["source_file", "timestamp"],
+    "tiered_cvd": ["timestamp", "side", "price", "amount"],
     "feed_outages": ["exchange", "symbol", "local_timestamp"],
 }
 

@@ -45,7 +45,8 @@ def merge_tick_partials(p: DataFrame) -> DataFrame:
 
 def tick_store(uri: str) -> PartialStore:
     """The partial store of the tick table at ``uri``."""
-    return PartialStore(uri, incremental.tick_partials, merge_tick_partials, partition_by=("tick_date",))
+    return PartialStore(uri, incremental.tick_partials, merge_tick_partials,
+                        trade_columns("timestamp", "side", "price", "amount"), partition_by=("tick_date",))
 
 
 # Tick bars ------------------------------------------------------------------
