@@ -147,6 +147,7 @@ NEEDED = {
     "minute_bars": ["exchange", "symbol", "timestamp", "side", "price", "amount"],
     "late_trade_monitor": ["source_file", "timestamp"],
     "tiered_cvd": ["timestamp", "side", "price", "amount"],
+    "tick_bars": ["timestamp", "side", "price", "amount"],
     "feed_outages": ["exchange", "symbol", "local_timestamp"],
 }
 
