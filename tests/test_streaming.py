@@ -148,6 +148,7 @@ NEEDED = {
     "late_trade_monitor": ["source_file", "timestamp"],
     "tiered_cvd": ["timestamp", "side", "price", "amount"],
     "tick_bars": ["timestamp", "side", "price", "amount"],
+    "signed_cvd": ["exchange", "symbol", "timestamp", "side", "amount"],
     "feed_outages": ["exchange", "symbol", "local_timestamp"],
 }
 

@@ -139,7 +139,8 @@ def merge_signed_partials(p: DataFrame) -> DataFrame:
 
 def signed_store(uri: str) -> PartialStore:
     """The partial store of the signed flow at ``uri``."""
-    return PartialStore(uri, signed_partials, merge_signed_partials)
+    needed = trade_columns("exchange", "symbol", "timestamp", "side", "amount")
+    return PartialStore(uri, signed_partials, merge_signed_partials, needed)
 
 
 def stream_signed_cvd(stream: DataFrame, store: str, checkpoint: str) -> DataFrame:
