@@ -92,6 +92,19 @@ def test_benchmark_hits(spark, docs, rows, monkeypatch, broadcast_bytes):
     assert {r.doc_id for r in kept.collect()} == clean != set()
 
 
+def test_links_are_found_before_they_are_joined(docs, monkeypatch):
+    """A task that did both would keep two Python workers in memory."""
+    plans = []
+
+    def reachable(links):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return smallest_reachable(links)
+
+    monkeypatch.setattr(near_duplicates, "smallest_reachable", reachable)
+    near_duplicates.near_duplicate_groups(docs)
+    assert len(plans) == 1 and "InArrow" not in plans[0]
+
+
 def test_near_duplicates(docs, rows):
     prints = {}
     for i, text in rows:

@@ -146,7 +146,8 @@ def near_duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col:
               .select(F.col(id_col).cast("long").alias("id"), simhash(text_col, shingle_words).alias("fingerprint"))
               .checkpoint())
     distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("id")).checkpoint()
-    found = smallest_reachable(fingerprint_links(distinct, radius))
+    # A task that finds links and also joins them to components would keep two Python workers in memory.
+    found = smallest_reachable(fingerprint_links(distinct, radius).checkpoint())
     component = (distinct.join(found.withColumnRenamed("node", "id"), "id", "left")
                  .select("fingerprint", F.coalesce("component", "id").alias("component")))
     return prints.join(component, "fingerprint").select("id", "fingerprint", "component")
