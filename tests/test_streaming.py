@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same_rows, tables_dir
 from tradeflow.plans import dedupe, flow, reports, ticks
 from tradeflow.plans.cvd import tiered_cvd_job
+from tradeflow.sources import csv as csvio
 from tradeflow.sources.tables import table
 from tradeflow.streaming import jobs, monitors
 from tradeflow.streaming import store as store_module
@@ -119,6 +120,16 @@ def test_automatic_compaction_in_stream(spark, tmp_path):
     assert_same_rows(got, ticks.tick_bars_job(spark, tables_dir("sf0.001")), key_len=1)
 
 
+def test_files_of_tick_store_do_not_grow_with_days(spark, tmp_path):
+    day = 86_400_000_000
+    rows = [("x", "y", k * day // 4, None, str(k), "buy", 2.0, 3.0, "f") for k in range(400)]
+    spark.createDataFrame(rows, csvio.SOURCED_TRADE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "in"))
+    store = tmp_path / "store"
+    bars = jobs.stream_tick_bars(trade_stream(spark, str(tmp_path / "in")), str(store), str(tmp_path / "ckpt"))
+    assert bars.count() == 400
+    assert len(list(store.rglob("*.parquet"))) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_trade_table_stored_as_a_folder(spark, tmp_path):
     trades = table(spark, tables_dir("sf0.001"), "market_trades")
     trades.repartition(5).write.parquet(str(tmp_path / "market_trades.parquet"))

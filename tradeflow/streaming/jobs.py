@@ -44,9 +44,12 @@ def merge_tick_partials(p: DataFrame) -> DataFrame:
 
 
 def tick_store(uri: str) -> PartialStore:
-    """The partial store of the tick table at ``uri``."""
+    """The partial store of the tick table at ``uri``.
+
+    It has no folders by day: every task of a micro-batch would write a file for each day it meets.
+    """
     return PartialStore(uri, incremental.tick_partials, merge_tick_partials,
-                        trade_columns("timestamp", "side", "price", "amount"), partition_by=("tick_date",))
+                        trade_columns("timestamp", "side", "price", "amount"))
 
 
 # Tick bars ------------------------------------------------------------------
